@@ -1,0 +1,192 @@
+"""The command line. Run ``python -m bidloom --help`` for the list of jobs."""
+
+import argparse
+import inspect
+import json
+import signal
+import threading
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from bidloom.catalog import ready_made_queries
+from bidloom.operators.cleaning import clean
+from bidloom.plans import daily_table, etl, extract, ingest, upserts, validation
+from bidloom.session import build_session
+from bidloom.sources.csv_files import publish_csv, read_csv
+from bidloom.sources.jdbc import Database
+from bidloom.sources.json_files import read_json_documents, read_json_lines
+from bidloom.sources.parquet_files import read_parquet, write_parquet
+from bidloom.sources.synthetic import synthetic_bids
+from bidloom.sources.xml_files import read_xml_documents
+from bidloom.streaming.counts import start_landing, start_running_count
+
+_READERS = {
+    "json": read_json_documents,
+    "jsonl": read_json_lines,
+    "xml": read_xml_documents,
+    "csv": read_csv,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
+    arguments = vars(_parser().parse_args(argv))
+    job = arguments.pop("job")
+    job(build_session(), **arguments)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="bidloom", description="Bid analytics on Apache Spark.")
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+
+    def add(name: str, job: Callable, *positionals: str) -> argparse.ArgumentParser:
+        summary = _summary(job)
+        command = jobs.add_parser(
+            name, help=summary, description=summary, argument_default=argparse.SUPPRESS
+        )
+        command.set_defaults(job=job)
+        for positional in positionals:
+            command.add_argument(positional, **_POSITIONALS.get(positional, {}))
+        return command
+
+    add("top-exchanges", etl.report_top_exchanges, "json_folder").add_argument("--limit", type=int)
+    add("summary-to-parquet", etl.summary_to_parquet, "json_folder", "target")
+    command = add("summary-to-database", etl.summary_to_database, "json_folder", "database")
+    command.add_argument("--table")
+    add("query-to-table", etl.query_to_table, "database", "sql", "table")
+    command = add("extract", extract.extract_new_rows, "database", "table", "path")
+    command.add_argument("--column")
+    command.add_argument("--slices", type=int)
+
+    command = add("ingest", _ingest, "target")
+    for source in _READERS:
+        command.add_argument(f"--{source}", metavar="FOLDER")
+    add("migrate", ingest.migrate_archive, "archive", "target")
+    add("validate", _validate, "records", "clean_path", "quarantine_path")
+    add("store-by-day", _store_by_day, "records", "path")
+    add("backfill", _backfill, "records", "path", "first_day", "last_day")
+    add("merge-summary", _merge_summary, "records", "path")
+    add("merge-directory", _merge_directory, "records", "path")
+
+    every = {"metavar": "INTERVAL", "help": "keep running, with a batch every '10 seconds' or so"}
+    command = add("running-count", _running_count, "folder")
+    command.add_argument("--path", help="a table for the counts, instead of the console")
+    command.add_argument("--every", **every)
+    add("land", _land, "folder", "path").add_argument("--every", **every)
+    command = add("generate", _generate, "folder", "rows")
+    command.add_argument("--files", type=int)
+    command.add_argument("--seed", type=int)
+
+    queries = ready_made_queries()
+    command = add("query", _query)
+    command.add_argument("name", choices=queries, metavar="name")
+    command.add_argument("data_dir")
+    command.add_argument("--output", metavar="FOLDER")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name:26} {_summary(query)}" for name, query in queries.items())
+    return parser
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
+def _file_text(path: str) -> str:
+    try:
+        return Path(path).read_text(encoding="utf-8")
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _database(path: str) -> Database:
+    return Database(**json.loads(_file_text(path)))
+
+
+# The positional arguments that are more than plain text.
+_POSITIONALS = {
+    "database": {"type": _database, "help": 'a JSON file with "url" and optional "properties"'},
+    "sql": {"type": _file_text, "help": "a file with the query, in the database's dialect"},
+    "records": {"help": "Parquet files of raw or clean bid records"},
+    "first_day": {"type": date.fromisoformat},
+    "last_day": {"type": date.fromisoformat},
+    "rows": {"type": int},
+}
+
+
+def _clean_records(spark: SparkSession, path: str) -> DataFrame:
+    return clean(read_parquet(spark, path))
+
+
+def _ingest(spark: SparkSession, target: str, **folders: str) -> None:
+    """Load folders of deliveries into one typed table and print its control totals."""
+    sources = {source: _READERS[source](spark, folder) for source, folder in folders.items()}
+    ingest.ingest(sources, target).orderBy("source", "day").show(1000)
+
+
+def _validate(spark: SparkSession, records: str, clean_path: str, quarantine_path: str) -> None:
+    """Split raw records into a clean table and a quarantine that gives the reasons."""
+    validation.validate(read_parquet(spark, records), clean_path, quarantine_path)
+
+
+def _store_by_day(spark: SparkSession, records: str, path: str) -> None:
+    """Store records, cleaned, in one folder per day."""
+    daily_table.store_by_day(_clean_records(spark, records), path)
+
+
+def _backfill(
+    spark: SparkSession, records: str, path: str, first_day: date, last_day: date
+) -> None:
+    """Rebuild a range of days in a table that is stored by day."""
+    daily_table.backfill(_clean_records(spark, records), path, first_day, last_day)
+
+
+def _merge_summary(spark: SparkSession, records: str, path: str) -> None:
+    """Merge records into the stored daily summary; the same input path counts only once."""
+    upserts.merge_into_summary(_clean_records(spark, records), path, increment=records)
+
+
+def _merge_directory(spark: SparkSession, records: str, path: str) -> None:
+    """Merge records into the trader directory; the same input path counts only once."""
+    upserts.merge_into_directory(_clean_records(spark, records), path, increment=records)
+
+
+def _running_count(spark: SparkSession, **arguments: str) -> None:
+    """Keep a count of records per exchange over the CSV files that arrive in a folder."""
+    _run_until_stopped(start_running_count(spark, **arguments))
+
+
+def _land(spark: SparkSession, **arguments: str) -> None:
+    """Land the CSV files that arrive in a folder in a typed Parquet table."""
+    _run_until_stopped(start_landing(spark, **arguments))
+
+
+def _generate(spark: SparkSession, folder: str, rows: int, files: int = 10, seed: int = 0) -> None:
+    """Publish synthetic records as CSV files, for instance into a watched folder."""
+    publish_csv(synthetic_bids(spark, rows, seed), folder, files)
+
+
+def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
+    """Run a ready-made query on a data folder; show its first rows or store it as Parquet."""
+    result = ready_made_queries()[name](spark, data_dir)
+    if output is None:
+        result.show(50, truncate=40)
+    else:
+        write_parquet(result, output)
+
+
+def _run_until_stopped(query: StreamingQuery) -> None:
+    """Wait for a stream to end, and stop it on an interrupt or a termination signal."""
+    requested = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    earlier = {each: signal.signal(each, lambda *_: requested.set()) for each in signals}
+    try:
+        while not query.awaitTermination(1):
+            if requested.is_set():
+                query.stop()
+    finally:
+        for each, handler in earlier.items():
+            signal.signal(each, handler)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidloom.models.forecast import forecast_week
 from bidloom.models.revenue import fit_revenue
 from bidloom.models.segments import segment_traders
-from bidloom.models.timeout_risk import fit_timeout_risk, score_timeout_risk, usable_records
+from bidloom.models.timeout_risk import fit_timeout_risk, usable_records
 from bidloom.operators.relational import where_parsed
 from bidloom.tables import load_clean_bids
 
@@ -32,7 +32,7 @@ def timeout_risk(
     )
     earlier = F.col("datetime") < learn_before
     model = fit_timeout_risk(where_parsed(records, earlier))
-    return score_timeout_risk(model, where_parsed(records, ~earlier))
+    return where_parsed(records, ~earlier).withColumn("p_timeout", model.chance())
 
 
 def daily_bids_forecast(

@@ -1,27 +1,50 @@
-"""The chance that a request times out, given exchange, device and response time."""
+"""The chance that a request times out, given exchange, device and response time.
 
+The model is a logistic regression. Its log odds are an intercept, plus an effect for the exchange
+and for the device, plus a piecewise linear function of the logarithm of the response time.
+"""
+
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.operators.ranking import largest_first
 from bidloom.storage import checkpoint
 
-# Response times are banded on a log scale. Outside this range, in ms, they count as its ends.
-_FASTEST, _SLOWEST = 1.0, 60_000.0
-_BANDS_PER_DOUBLING = 4
+_CATEGORIES = ("exchange", "device")
+
+# The response times, in ms, at which the risk may bend. It is flat beyond the first and the last.
+_BENDS = (1, 64, 256, 1024, 4096, 65536)
+_TYPICAL_TIME = 256
+_BANDS_PER_DOUBLING = 8
+
+# The weight, in requests, of the prior that pulls thinly supported effects towards zero.
+_PRIOR_STRENGTH = 20
+_MAX_LOG_ODDS = 15.0
+
 
-# The risk is piecewise linear in the band and may bend at each of these response times, in ms.
-_BENDS = (64, 256, 1024, 4096)
-_LATENCY_FEATURES = ("latency_unknown", *(f"latency_{i}" for i in range(len(_BENDS) + 1)))
+@dataclass(frozen=True)
+class TimeoutRisk:
+    """A fitted model. It is plain data, and scores with built-in expressions only."""
 
-_HASHED_FEATURES = 2**14
-_PENALTY = 1e-4
-_CERTAINTY_MARGIN = 1e-6
+    intercept: float
+    effects: Mapping[str, Mapping[str, float]]
+    time_slopes: Sequence[float]
+
+    def chance(self) -> Column:
+        """The chance for a record, strictly between 0 and 1. Unknown categories have no effect."""
+        terms = zip(self.time_slopes, _time_features(_band()), strict=True)
+        log_odds = sum((slope * feature for slope, feature in terms), F.lit(self.intercept))
+        for column, effects in self.effects.items():
+            position = F.array_position(_texts(effects), F.col(column)).cast("int")
+            log_odds += F.zeroifnull(F.get(F.lit([0.0, *effects.values()]), position))
+        return 1 / (1 + F.exp(-_clamp(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
 
 
 def usable_records(bids: DataFrame) -> DataFrame:
@@ -29,64 +52,66 @@ def usable_records(bids: DataFrame) -> DataFrame:
     return bids.where((F.col("requests") > 0) & F.col("timeouts").between(0, F.col("requests")))
 
 
-def fit_timeout_risk(records: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to ``usable_records``, counting each request as one trial.
+def fit_timeout_risk(records: DataFrame, max_effects: int = 128) -> TimeoutRisk:
+    """Fit the model to ``usable_records``, counting each request as one trial.
 
-    The records are read once and reduced to counts per exchange, device and response-time band.
-    The solver iterates over those weighted cells, whose number does not grow with the records.
-    Exchanges and devices are hashed, so the model has a fixed size and unseen ones have no effect.
+    The records are read once and reduced to counts per exchange, device and response-time band;
+    the solver iterates over those cells. All records count, but only the ``max_effects`` busiest
+    exchanges and devices get an effect of their own, which bounds the size of the model.
     """
-    cells = records.groupBy("exchange", "device", _band(F.col("avg_time")).alias("band")).agg(
-        F.sum("timeouts").alias("timed_out"),
-        F.sum(F.col("requests") - F.col("timeouts")).alias("answered"),
+    cells = checkpoint(
+        records.groupBy(*_CATEGORIES, _band().alias("band")).agg(
+            F.sum("requests").alias("requests"), F.sum("timeouts").alias("timeouts")
+        )
     )
+    known = {column: _busiest(cells, column, max_effects) for column in _CATEGORIES}
+    indicators = (_one_hot(column, values) for column, values in known.items())
+    features = array_to_vector(F.concat(*indicators, F.array(*_time_features(F.col("band")))))
+
     # One imagined request of each outcome keeps the fit defined when the records lack either.
-    prior = records.sparkSession.sql("SELECT 1L AS timed_out, 1L AS answered")
-    outcomes = F.explode(F.create_map(F.lit(1.0), "timed_out", F.lit(0.0), "answered"))
+    prior = records.sparkSession.sql("SELECT 2L AS requests, 1L AS timeouts")
     trials = cells.unionByName(prior, allowMissingColumns=True).select(
-        "exchange", "device", "band", outcomes.alias("label", "weight")
+        features.alias("features"), (F.col("timeouts") / F.col("requests")).alias("label"), "requests"
     )
+    penalty = _PRIOR_STRENGTH / trials.agg(F.sum("requests")).first()[0]
+    fitted = GeneralizedLinearRegression(
+        family="binomial", weightCol="requests", regParam=penalty, tol=1e-4
+    ).fit(trials)
 
-    hasher = FeatureHasher(
-        inputCols=["exchange", "device", *_LATENCY_FEATURES],
-        outputCol="features",
-        numFeatures=_HASHED_FEATURES,
-    )
-    regression = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY, standardization=False, maxIter=50, tol=1e-5
-    )
-    return Pipeline(stages=[hasher, regression]).fit(checkpoint(_with_latency_features(trials)))
+    weights = iter(fitted.coefficients.toArray().tolist())
+    effects = {column: {value: next(weights) for value in known[column]} for column in known}
+    return TimeoutRisk(fitted.intercept, effects, tuple(weights))
 
 
-def score_timeout_risk(model: PipelineModel, records: DataFrame) -> DataFrame:
-    """Add ``p_timeout``, strictly between 0 and 1, to every record."""
-    banded = records.withColumn("band", _band(F.col("avg_time")))
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(_with_latency_features(banded)).select(
-        *records.columns,
-        _clamp(chance, F.lit(_CERTAINTY_MARGIN), F.lit(1 - _CERTAINTY_MARGIN)).alias("p_timeout"),
-    )
+def _busiest(cells: DataFrame, column: str, limit: int) -> list[str]:
+    totals = cells.dropna(subset=[column]).groupBy(column).agg(F.sum("requests").alias("requests"))
+    return [row[0] for row in totals.orderBy(*largest_first("requests", column)).take(limit)]
+
 
+def _one_hot(column: str, values: Sequence[str]) -> Column:
+    return F.transform(_texts(values), lambda value: value.eqNullSafe(F.col(column)).cast("double"))
 
-def _band(milliseconds: Column) -> Column:
-    """The base-2 logarithm of a response time, to the nearest band; null if it is unknown."""
-    doublings = F.log2(_clamp(milliseconds, F.lit(_FASTEST), F.lit(_SLOWEST)))
-    banded = F.rint(doublings * _BANDS_PER_DOUBLING) / _BANDS_PER_DOUBLING
-    return F.when(milliseconds.isNotNull() & ~F.isnan(milliseconds), banded)
 
+def _band() -> Column:
+    """The base-2 logarithm of the response time, to the nearest band; null if it is unknown."""
+    time = F.col("avg_time")
+    bands = F.rint(F.log2(_clamp(time, _BENDS[0], _BENDS[-1])) * _BANDS_PER_DOUBLING)
+    return F.when(time.isNotNull() & ~F.isnan(time), bands / _BANDS_PER_DOUBLING)
 
-def _with_latency_features(banded: DataFrame) -> DataFrame:
-    """Add how far the band reaches into each stretch between two bends, and whether it is known."""
-    band = F.col("band")
-    edges = [_band(F.lit(edge)) for edge in (_FASTEST, *_BENDS, _SLOWEST)]
-    typical = edges[len(edges) // 2 - 1]
+
+def _time_features(band: Column) -> list[Column]:
+    """Whether the band is unknown, and its distance from the typical one within each stretch."""
+    typical = F.lit(math.log2(_TYPICAL_TIME))
     stretches = (
         _clamp(F.coalesce(band, typical), low, high) - _clamp(typical, low, high)
-        for low, high in pairwise(edges)
+        for low, high in pairwise(map(math.log2, _BENDS))
     )
-    features = (band.isNull().cast("double"), *stretches)
-    return banded.withColumns(dict(zip(_LATENCY_FEATURES, features, strict=True)))
+    return [band.isNull().cast("double"), *stretches]
+
+
+def _texts(values: Iterable[str]) -> Column:
+    return F.lit(list(values)).cast("array<string>")
 
 
-def _clamp(value: Column, low: Column, high: Column) -> Column:
-    return F.least(F.greatest(value, low), high)
+def _clamp(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField
 from bidloom.functions.parsing import parse_currency, parse_integer, parse_number, parse_timestamp
 from bidloom.schema import BID_SCHEMA, TYPE_DEFAULTS
 
-FIELD_PARSERS = {
+_PARSERS = {
     "datetime": parse_timestamp,
     "traderid": parse_integer,
     "requests": parse_integer,
@@ -18,21 +18,15 @@ FIELD_PARSERS = {
 }
 
 
-def clean_value(raw: DataFrame, field: str) -> Column:
-    """A field's clean value: parsed if it stands for a time or number and is still text."""
-    is_text = any(name.lower() == field and kind == "string" for name, kind in raw.dtypes)
-    if is_text and field in FIELD_PARSERS:
-        return FIELD_PARSERS[field](F.col(field))
-    return F.col(field)
-
-
 def clean(raw: DataFrame) -> DataFrame:
     """Parse the times, amounts and numbers of raw records; unreadable values become null.
 
     Fields that already have their type, and columns that are no bid fields, pass through.
     """
-    present = {name.lower() for name in raw.columns}
-    return raw.withColumns({f: clean_value(raw, f) for f in FIELD_PARSERS if f in present})
+    texts = {name.lower() for name, kind in raw.dtypes if kind == "string"}
+    return raw.withColumns(
+        {field: parse(F.col(field)) for field, parse in _PARSERS.items() if field in texts}
+    )
 
 
 def conform(records: DataFrame) -> DataFrame:

@@ -18,10 +18,8 @@ def first_deliveries(
     This is an aggregation and not a window, so each task folds its own copies before the shuffle
     and a record that was sent a billion times costs no more than any other.
     """
-    # Spark sorts to aggregate a struct. A leading hash settles nearly every comparison at once.
-    sort_prefix = F.xxhash64(*fields).alias("_hash")
     return (
-        records.groupBy(sort_prefix, *fields)
+        records.groupBy(*fields)
         .agg(F.min(F.struct(*arrival)).alias("_first"), F.count("*").alias("copies"))
         .select(*fields, "_first.*", "copies")
     )

@@ -1,6 +1,6 @@
 """Clean bid records stored in one folder per UTC day, and the rebuilding of chosen days."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from bidloom.functions.periods import day_label
 from bidloom.storage import Folder
 
+_NULL_DAY = "day=__HIVE_DEFAULT_PARTITION__"
+
 
 def store_by_day(records: DataFrame, path: str) -> None:
     """Write a new table. Records without a time go to the folder of the null day."""
-    _arranged(_with_day(records)).write.partitionBy("day").parquet(path)
+    _by_day(records).write.partitionBy("day").parquet(path)
+    if not _day_folders(records.sparkSession, path):
+        # Without a single file, the table would have no schema and could not be read.
+        records.limit(0).write.parquet(f"{path}/{_NULL_DAY}")
 
 
 def read_by_day(spark: SparkSession, path: str) -> DataFrame:
@@ -25,11 +30,15 @@ def backfill(records: DataFrame, path: str, first_day: date, last_day: date) ->
     The files of all other days stay untouched, and repeating a backfill changes nothing.
     """
     spark = records.sparkSession
-    first, last = first_day.isoformat(), last_day.isoformat()
-    in_range = (name for name in Folder(spark, path).names() if _is_day_within(name, first, last))
-    earlier_files = {name: Folder(spark, f"{path}/{name}").names() for name in in_range}
-
-    rebuilt = _arranged(_with_day(records).where(F.col("day").between(first, last)))
+    earlier_files = {
+        name: Folder(spark, f"{path}/{name}").names()
+        for name in _day_folders(spark, path)
+        if f"day={first_day}" <= name <= f"day={last_day}"
+    }
+
+    start = datetime.combine(first_day, time.min, UTC)
+    end = datetime.combine(last_day, time.max, UTC)
+    rebuilt = _by_day(records.where(F.col("datetime").between(start, end)))
     writer = rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day").parquet(path)
 
@@ -39,14 +48,10 @@ def backfill(records: DataFrame, path: str, first_day: date, last_day: date) ->
             rebuilt.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/{name}")
 
 
-def _is_day_within(folder_name: str, first: str, last: str) -> bool:
-    return f"day={first}" <= folder_name <= f"day={last}"
-
-
-def _with_day(records: DataFrame) -> DataFrame:
-    return records.withColumn("day", day_label(F.col("datetime")))
+def _day_folders(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in Folder(spark, path).names() if name.startswith("day=")]
 
 
-def _arranged(records: DataFrame) -> DataFrame:
+def _by_day(records: DataFrame) -> DataFrame:
     """Gather each day's rows into few files, while a large day is still split between tasks."""
-    return records.hint("rebalance", F.col("day"))
+    return records.withColumn("day", day_label(F.col("datetime"))).hint("rebalance", F.col("day"))

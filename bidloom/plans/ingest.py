@@ -15,9 +15,15 @@ from bidloom.sources.parquet_files import read_parquet, write_parquet
 def ingest(sources: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Store the records of all named sources as one new typed table with a ``source`` column.
 
-    Returns control totals per source and day, taken from the written table.
+    Broken lines, which a reader marks in ``corrupt_record``, are no records. Returns control totals
+    per source and day, taken from the written table.
     """
-    typed = (conform(records).withColumn("source", F.lit(name)) for name, records in sources.items())
+    if not sources:
+        raise ValueError("at least one source is needed")
+    typed = (
+        conform(_intact(records)).withColumn("source", F.lit(name))
+        for name, records in sources.items()
+    )
     table = write_parquet(reduce(DataFrame.unionByName, typed), target)
     totals = control_totals(table, "source", utc_date(F.col("datetime")).alias("day"))
     return totals.withColumn("day", F.col("day").cast("string"))
@@ -29,3 +35,9 @@ def migrate_archive(spark: SparkSession, archive: str, target: str) -> DataFrame
     Binary text is decoded and fields that the archive never had take the record's defaults.
     """
     return write_parquet(conform(read_parquet(spark, archive)), target)
+
+
+def _intact(records: DataFrame) -> DataFrame:
+    if "corrupt_record" not in records.columns:
+        return records
+    return records.where(F.col("corrupt_record").isNull())

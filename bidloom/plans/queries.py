@@ -28,10 +28,9 @@ def ingest_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     def landed(name: str) -> DataFrame:
         return load_table(spark, data_dir, name)
 
-    json_lines = parse_json_lines(landed("bid_json_lines"), "line_text")
     sources = {
         "json": parse_json_documents(landed("bid_json_files"), "file_text"),
-        "jsonl": json_lines.where(F.col("corrupt_record").isNull()),
+        "jsonl": parse_json_lines(landed("bid_json_lines"), "line_text"),
         "xml": parse_xml_documents(landed("bid_xml_files"), "file_text"),
         "csv": parse_csv_lines(landed("bid_csv_lines"), "line_text"),
     }

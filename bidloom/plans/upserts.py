@@ -4,6 +4,8 @@ Each increment has a name. Merging a name a second time changes nothing, and a m
 stopped publishes nothing, so it can simply be run again.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def merge_into_summary(
     merge_no = F.lit(_merges(table) + 1)
     totals = subtotals(records, spec).withColumns({"first_merge": merge_no, "last_merge": merge_no})
     history = [F.min("first_merge").alias("first_merge"), F.max("last_merge").alias("last_merge")]
-    table.accumulate(totals, [*added_up(spec), *history], increment)
+    table.accumulate(totals, [*added_up(spec), *history], _label(increment))
 
 
 def read_summary(spark: SparkSession, path: str, spec: SummarySpec = DAILY_SUMMARY) -> DataFrame:
@@ -56,7 +58,7 @@ def merge_into_directory(records: DataFrame, path: str, increment: str) -> None:
     ]
     named = spellings.withColumn("name", F.when(F.col("trader") != "", newest_first))
     table = VersionedTable(records.sparkSession, path, ["traderid"])
-    table.accumulate(named.groupBy("traderid").agg(*combine), combine, increment)
+    table.accumulate(named.groupBy("traderid").agg(*combine), combine, _label(increment))
 
 
 def read_directory(spark: SparkSession, path: str) -> DataFrame:
@@ -65,5 +67,10 @@ def read_directory(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("traderid", "name.trader", "first_seen", "last_seen", "records")
 
 
+def _label(increment: str) -> str:
+    """A short stand-in for a name, which may be as long as a path."""
+    return sha256(increment.encode()).hexdigest()
+
+
 def _merges(table: VersionedTable) -> int:
     return len({commit.label for commit in table.commits()})

@@ -4,21 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.parsing import is_finite
-from bidloom.operators.cleaning import clean, clean_value
+from bidloom.operators.cleaning import clean
+from bidloom.operators.relational import where_parsed
 from bidloom.sources.parquet_files import write_parquet
 
 
-def failure_reasons(raw: DataFrame) -> Column:
-    """The rules that a record breaks, joined by commas; empty text if it breaks none."""
-    requests, bids, timeouts = (clean_value(raw, name) for name in ("requests", "bids", "timeouts"))
+def failure_reasons() -> Column:
+    """The rules that a clean record breaks, joined by commas; empty text if it breaks none."""
+    requests, bids, timeouts = F.col("requests"), F.col("bids"), F.col("timeouts")
 
     def unless(requirement: Column) -> Column:
         return ~requirement.eqNullSafe(True)
 
     failures = {
-        "bad_time": clean_value(raw, "datetime").isNull(),
-        "bad_revenue": unless(is_finite(clean_value(raw, "revenue"))),
-        "bad_avg_time": unless(is_finite(clean_value(raw, "avg_time"))),
+        "bad_time": F.col("datetime").isNull(),
+        "bad_revenue": unless(is_finite(F.col("revenue"))),
+        "bad_avg_time": unless(is_finite(F.col("avg_time"))),
         "no_exchange": unless(F.col("exchange") != ""),
         "bad_count": unless((requests >= 0) & (bids >= 0) & (timeouts >= 0)),
         "over_requests": (bids > requests) | (timeouts > requests),
@@ -31,7 +32,9 @@ def validate(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame
 
     The input is scanned once per output, which costs less than caching a large table would.
     """
-    checked = raw.withColumn("reasons", failure_reasons(raw))
+    originals = {f"_raw_{name}": F.col(name) for name in raw.columns}
+    checked = clean(raw.withColumns(originals)).withColumn("reasons", failure_reasons())
     passed = F.col("reasons") == ""
-    write_parquet(clean(checked.where(passed).drop("reasons")), clean_path)
-    return write_parquet(checked.where(~passed), quarantine_path)
+    write_parquet(where_parsed(checked, passed).select(*raw.columns), clean_path)
+    failed = where_parsed(checked, ~passed).select(*originals, "reasons")
+    return write_parquet(failed.toDF(*raw.columns, "reasons"), quarantine_path)

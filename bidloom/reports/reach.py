@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.periods import DAYS_PER_WEEK, utc_date
+from bidloom.operators.frequent import frequent_values
 
 # 2^14 registers: at most about 8 kB per sketch, and a standard error below 1%.
 _HLL_PRECISION = 14
 
-# The frequent-items sketch is off by at most 3.5 / slots of the rows; this leaves room to spare.
-_SLOTS_PER_ERROR = 8
-_MERGE_LANES = 256
-
 
 def daily_trader_sketches(bids: DataFrame) -> DataFrame:
     """Per UTC ``day`` and exchange, the ``records`` and a HyperLogLog ``sketch`` of the traders."""
@@ -54,27 +51,6 @@ def heavy_traders(bids: DataFrame, min_share: float = 0.005, error: float = 0.00
     """The traders that send at least ``min_share`` of the records, with estimated counts.
 
     None below ``min_share - error`` is reported, and counts are off by less than ``error`` of all
-    records. Only sketches are shuffled, however many traders there are; they are merged in two
-    levels, so the last task sees a fixed number of them.
+    records that have a trader.
     """
-    if not 0 < error < min_share:
-        raise ValueError("error must be positive and below min_share")
-    slots = round(_SLOTS_PER_ERROR / error)
-    cutoff = min_share - error / 2
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {slots}), {int(1 / cutoff) + 1})"
-    lanes = (
-        bids.where(F.col("traderid").isNotNull())
-        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
-        .groupBy("lane")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(traderid, {slots})").alias("sketch"),
-            F.count("*").alias("records"),
-        )
-    )
-    # With a constant group, an empty input gives no row instead of a merge of no sketches.
-    merged = lanes.groupBy(F.lit("all")).agg(
-        F.expr(top).alias("top"), F.sum("records").alias("total_records")
-    )
-    return merged.select(
-        F.inline("top").alias("traderid", "estimated_records"), "total_records"
-    ).where(F.col("estimated_records") >= cutoff * F.col("total_records"))
+    return frequent_values(bids, "traderid", min_share, error)

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the legacy default, these timestamps have statistics by which scans skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep this many sketches per task in memory before sorting the input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

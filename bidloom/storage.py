@@ -9,11 +9,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder on whichever file system its path names."""
@@ -46,16 +49,19 @@ class Folder:
         """Whether this very object created the entry."""
         return name in self._made
 
-    def remove(self, name: str, *, on_exit: bool = False) -> None:
-        """Remove an entry that this object created, now or when the application ends."""
+    def remove(self, name: str) -> None:
+        """Remove an entry that this object created. Any other is refused."""
         if not self.made(name):
             raise ValueError(f"refusing to remove {self.path}/{name}: it was made elsewhere")
+        self._files.delete(self._entry(name), True)
         self._made.remove(name)
-        if on_exit:
-            self._files.mkdirs(self._entry(name))
-            self._files.deleteOnExit(self._entry(name))
-        else:
-            self._files.delete(self._entry(name), True)
+
+    def temporary_subfolder(self, prefix: str) -> str:
+        """Create a subfolder that is removed when Spark exits, and return its path."""
+        name = self.new_name(prefix)
+        self._files.mkdirs(self._entry(name))
+        self._files.deleteOnExit(self._entry(name))
+        return f"{self.path}/{name}"
 
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)
@@ -78,11 +84,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that does not exist yet and is removed when Spark exits."""
-    folder = Folder(spark, shared_folder(spark))
-    parent = folder.new_name("bidloom")
-    folder.remove(parent, on_exit=True)
-    return f"{folder.path}/{parent}/{name}"
+    """A path in the shared folder that does not exist yet.
+
+    It is removed when the enclosing ``scratch_scope`` ends, or else when Spark exits.
+    """
+    if (scope := _SCOPE.get()) is not None:
+        return f"{scope}/{name}-{uuid.uuid4().hex}"
+    return f"{Folder(spark, shared_folder(spark)).temporary_subfolder('bidloom')}/{name}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch paths made inside a ``with`` block at its end, as a stream must."""
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.new_name("bidloom")
+    outer = _SCOPE.set(f"{shared.path}/{name}")
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        shared.remove(name)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from bidloom.reports.exchanges import (
     timeout_totals,
 )
 from bidloom.reports.traders import trader_totals
-from bidloom.storage import checkpoint, scratch_table
+from bidloom.storage import scratch_table
 from bidloom.streaming.sinks import publish_complete
 
 
@@ -40,7 +40,7 @@ def start_timeout_alerts(
 
     def alerts(hours: DataFrame) -> DataFrame:
         # Spark skips a join with an empty side, but the batch must run to update the state.
-        compared = checkpoint(hours).join(baselines, "exchange")
+        compared = scratch_table(hours, "hours").join(baselines, "exchange")
         return hours_above_baseline(compared, factor, min_requests)
 
     return publish_complete(hourly_timeouts(feed), path, prepare=alerts, every=every)

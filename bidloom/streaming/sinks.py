@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidloom.session import session_settings
 from bidloom.sources.versioned import VersionedTable
-from bidloom.storage import scratch_path
+from bidloom.storage import scratch_path, scratch_scope
 
 BatchStep = Callable[[DataFrame], DataFrame]
 
@@ -85,7 +85,8 @@ def commit_batches(
             # Replayed after a crash. It is in the table, but must run to rebuild Spark's state.
             batch.write.format("noop").mode("append").save()
         else:
-            commit(batch, label)
+            with scratch_scope(table.spark):
+                commit(batch, label)
             table.expire(_GRACE_COMMITS)
 
     spark = rows.sparkSession

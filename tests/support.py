@@ -1,14 +1,18 @@
 """Helpers for comparing results and for building small inputs."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.schema import FEED_SCHEMA
+from bidloom.storage import Folder
 
 RAW_SCHEMA = (
     "load_id long, arrived_at timestamp, datetime string, exchange string, trader string, "
@@ -70,6 +74,14 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def interrupted_commit() -> Iterator[None]:
+    """Stop a job after it has written a commit's data but before it publishes it."""
+    with patch.object(Folder, "touch", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            yield
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table of a data folder."""
     connection = duckdb.connect()
