@@ -39,7 +39,10 @@ def segment_traders(
         .sortWithinPartitions("traderid")
         .withColumn("features", features)
     )
-    kmeans = KMeans(k=segments, initSteps=segments, maxIter=100, tol=1e-3, predictionCol="segment")
+    # The block solver fails on fewer distinct points than segments.
+    kmeans = KMeans(
+        k=segments, initSteps=segments, maxIter=100, tol=1e-3, solver="row", predictionCol="segment"
+    )
     models = [kmeans.setSeed(seed * starts + start).fit(points) for start in range(starts)]
     best = min(models, key=lambda model: round(model.summary.trainingCost / overall.traders, 9))
     return best.transform(points).drop("features")

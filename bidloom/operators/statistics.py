@@ -55,9 +55,11 @@ def sigma_clip(
     high = F.least("largest", F.col("mean") + reach)
     has_outliers = (low > F.col("smallest")) | (high < F.col("largest"))
 
-    history = latest = _moments(values, keys, passes=0)
+    history = latest = _moments(values.withColumn("centre", F.lit(0.0)), keys, passes=0)
     for passes in range(1, max_passes + 1):
-        limits = latest.where(has_outliers).select(*keys, low.alias("low"), high.alias("high"))
+        limits = latest.where(has_outliers).select(
+            *keys, low.alias("low"), high.alias("high"), F.col("mean").alias("centre")
+        )
         if limits.isEmpty():
             break
         kept = join_groups(values, limits, keys).where(
@@ -84,16 +86,17 @@ def _frequencies(frame: DataFrame, keys: Sequence[str], column: str) -> DataFram
 
 def _moments(values: DataFrame, keys: Sequence[str], passes: int) -> DataFrame:
     value, frequency = F.col("value"), F.col("frequency")
+    offset = value - F.col("centre")
     kept = F.sum(frequency)
-    mean = F.sum(value * frequency) / kept
-    # The weighted sum of squared deviations, written in Spark's running covariances. Subtracting
-    # the squared mean from the mean square would lose twice as many digits.
-    spread = F.covar_pop(value * frequency, value) - mean * F.covar_pop(frequency, value)
+    # The weighted sum of squared deviations, written in Spark's running covariances of the offsets
+    # from a nearby centre. Subtracting the squared mean from the mean square would lose digits.
+    drift = F.sum(offset * frequency) / kept
+    spread = F.covar_pop(offset * frequency, offset) - drift * F.covar_pop(frequency, offset)
     variance = F.greatest(spread * F.count("*") / kept, F.lit(0.0))
     moments = values.groupBy(*keys).agg(
         F.lit(passes).alias("passes"),
         kept.alias("kept"),
-        mean.alias("mean"),
+        (F.sum(value * frequency) / kept).alias("mean"),
         F.sqrt(variance).alias("stddev"),
         F.min(value).alias("smallest"),
         F.max(value).alias("largest"),

@@ -11,8 +11,11 @@ from bidloom.functions.parsing import is_blank, parse_integer, parse_number, par
 from bidloom.schema import BID_SCHEMA, TYPED_FIELDS
 
 _DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "header": "false"}
+# Left to guess the line ending, Spark would take a carriage return within quotes for it.
+_MULTI_LINE = {**_DIALECT, "multiLine": "true", "lineSep": "\n"}
 _WRITE_OPTIONS = {
     **_DIALECT,
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -33,10 +36,11 @@ _PARSERS = {
 def read_csv(spark: SparkSession, folder: str, *, multi_line: bool = False) -> DataFrame:
     """Read a folder of CSV files as typed records.
 
-    ``multi_line`` allows line breaks within quotes, but files can then no longer be split.
+    ``multi_line`` allows line breaks within quotes. Records must then end in a plain line feed, as
+    ``publish_csv`` ends them, and a file can no longer be split between tasks.
     """
-    reader = spark.read.schema(_TEXT_SCHEMA).options(**_DIALECT, multiLine=multi_line)
-    return _typed(reader.csv(folder))
+    options = _MULTI_LINE if multi_line else _DIALECT
+    return _typed(spark.read.schema(_TEXT_SCHEMA).options(**options).csv(folder))
 
 
 def stream_csv(
@@ -47,7 +51,8 @@ def stream_csv(
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """The typed records of the CSV files that are in a folder or arrive there later."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_DIALECT, multiLine=multi_line)
+    options = _MULTI_LINE if multi_line else _DIALECT
+    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**options)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _typed(reader.csv(folder))

@@ -2,29 +2,39 @@
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bidloom.functions.parsing import decode_utf8
+from bidloom.session import session_settings
 
 
 def read_parquet(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
-    """Read Parquet files whose columns differ as one table, with binary columns as text.
+    """Read Parquet files whose columns differ as one table, with binary columns as UTF-8 text.
 
-    Columns are matched by name and are null for files that lack them. A column may be binary
-    under one path and text under another, but must have one type within a path.
+    Columns are matched by name and are null for files that lack them.
     """
-    parts = (
-        binary_as_text(spark.read.option("mergeSchema", True).parquet(each))
-        for each in (path, *more_paths)
-    )
+    parts = (_read_as_text(spark, each) for each in (path, *more_paths))
     return reduce(lambda table, part: table.unionByName(part, allowMissingColumns=True), parts)
 
 
-def binary_as_text(frame: DataFrame) -> DataFrame:
-    """Decode every top-level binary column as UTF-8."""
-    binary = (name for name, kind in frame.dtypes if kind == "binary")
-    return frame.withColumns({name: decode_utf8(frame[f"`{name}`"]) for name in binary})
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.option("mergeSchema", True)
+    try:
+        return _decoded(reader.parquet(path), "binary")
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    # A column may be bytes in some files and text in others. Every text must then be validated,
+    # which keeps filters on it from reaching the scan, so this is not the first choice.
+    with session_settings(spark, {"spark.sql.parquet.binaryAsString": "true"}):
+        return _decoded(reader.parquet(path), "binary", "string")
+
+
+def _decoded(frame: DataFrame, *kinds: str) -> DataFrame:
+    names = (name for name, kind in frame.dtypes if kind in kinds)
+    return frame.withColumns({name: decode_utf8(frame[f"`{name}`"]) for name in names})
 
 
 def stream_parquet(

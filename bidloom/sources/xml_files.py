@@ -13,7 +13,6 @@ from bidloom.schema import DELIVERED_SCHEMA, RAW_FIELDS
 
 _MALFORMED = "_malformed"
 _ROW_SCHEMA = StructType([*DELIVERED_SCHEMA, StructField(_MALFORMED, StringType())])
-_OPTIONS = {"rowTag": "row", "columnNameOfCorruptRecord": _MALFORMED}
 
 # A complete row element in group 1. Comments and CDATA are matched too, to skip rows within them.
 _OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
@@ -23,16 +22,18 @@ _ROW = rf"(?s){_OPAQUE}|({_START_TAG}(?:/>|>(?:[^<]++|{_OPAQUE}|<(?!/row\s*>))*+
 
 def read_xml_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of XML files as clean records."""
-    return _clean_rows(spark.read.schema(_ROW_SCHEMA).options(**_OPTIONS).xml(folder))
+    reader = spark.read.schema(DELIVERED_SCHEMA).options(rowTag="row", mode="DROPMALFORMED")
+    return _clean_rows(reader.xml(folder))
 
 
 def parse_xml_documents(documents: DataFrame, column: str) -> DataFrame:
     """Read clean records from a landing table that holds each file's text in ``column``."""
     elements = F.array_remove(F.regexp_extract_all(column, F.lit(_ROW), 1), "")
-    rows = documents.select(F.explode(elements).alias("element"))
-    return _clean_rows(rows.select(F.inline(F.array(F.from_xml("element", _ROW_SCHEMA, _OPTIONS)))))
+    row = F.from_xml("element", _ROW_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED})
+    rows = documents.select(F.explode(elements).alias("element")).select(F.inline(F.array(row)))
+    return _clean_rows(rows.where(F.col(_MALFORMED).isNull()))
 
 
 def _clean_rows(rows: DataFrame) -> DataFrame:
     fields = (F.nullif(F.col(name), F.lit("")) for name in DELIVERED_SCHEMA.names)
-    return clean(rows.where(F.col(_MALFORMED).isNull()).select(*fields).toDF(*RAW_FIELDS))
+    return clean(rows.select(*fields).toDF(*RAW_FIELDS))
