@@ -1,67 +1,97 @@
-"""Repeatable stratified sampling."""
+"""Repeatable stratified sampling.
+
+Think of a stratum's rows as lined up by a hash of their content. The sample is the rows at some
+random positions of that line. The line is never built: counting the rows per stretch of hash values
+shows which few stretches hold a drawn position, and only the rows in those are shuffled and sorted.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.operators.ranking import ascending, first_rows_per_group
 from bidloom.operators.relational import join_groups
 from bidloom.storage import scratch_table
 
-_DRAW_RANGE = 2**52
+# Each count divides a stretch into 2 ** this many shorter ones.
+_BITS_PER_COUNT = 12
 
 
 def stratified_sample(
-    frame: DataFrame, strata: Sequence[str], size: int, seed: int = 0
+    frame: DataFrame, strata: Sequence[str], size: int, seed: int = 0, sort_rows: int = 100_000
 ) -> DataFrame:
     """Draw ``size`` rows of each stratum, or all it has, with equal chance and no replacement.
 
     ``weight`` is the number of rows that a drawn row stands for. The sample depends on the rows'
-    content and the seed, not on their order or partitioning. The draw is made on fingerprints, so
-    whole rows are never shuffled; a second scan fetches the ones that were drawn.
+    content and the seed, not on their order or partitioning. Stretches are shortened, at one scan
+    each time, until at most about ``sort_rows`` different rows are left in one; that does not
+    affect which rows are drawn.
     """
-    rows = frame.withColumn("_fingerprint", _fingerprint(frame.columns, seed))
-    candidates = rows.groupBy(*strata, "_fingerprint").agg(F.count("*").alias("_copies"))
-    weights = frame.groupBy(*strata).agg(
-        F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight")
-    )
-    drawn = scratch_table(join_groups(_draw(candidates, strata, size), weights, strata), "drawn")
-    return (
-        join_groups(rows, drawn, [*strata, "_fingerprint"])
-        .distinct()
-        .select(*frame.columns, F.explode(F.array_repeat("weight", "_times")).alias("weight"))
-    )
+    if size < 1:
+        raise ValueError(f"size must be at least 1, not {size}")
+    rows = frame.withColumn("_hash", F.xxhash64(*frame.columns))
+    candidates = rows.withColumn("_stretch", F.lit(0))
+    draws = _draw_positions(frame, strata, size, seed).withColumn("_stretch", F.lit(0))
 
+    all_rows, bits = frame.count(), 0
+    while all_rows >> bits > sort_rows:
+        bits += _BITS_PER_COUNT
+        stretch = F.shiftrightunsigned("_hash", 64 - bits)
+        draws = scratch_table(_locate(draws, candidates, strata, stretch), "draws")
+        candidates = join_groups(
+            rows.withColumn("_stretch", stretch), draws, [*strata, "_stretch"], "left_semi"
+        )
 
-def _fingerprint(columns: Sequence[str], seed: int) -> Column:
-    """128 bits that stand for a row. Hashes skip nulls, so their positions are added."""
-    content = [*map(F.col, columns), *(F.col(name).isNull() for name in columns)]
-    high = F.xxhash64(F.lit(seed), *content)
-    low = F.xxhash64(*reversed(content))
-    return F.struct(high.alias("high"), low.alias("low"))
+    whole_row = F.struct(F.shiftrightunsigned("_hash", 1).alias("_order"), *frame.columns)
+    drawn = _locate(draws, candidates, strata, whole_row)
+    return drawn.select("_stretch.*", "weight").drop("_order")
 
 
-def _draw(candidates: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
-    """How many ``_times`` each distinct row is drawn.
+def _draw_positions(frame: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+    """One row per draw: its stratum, its ``_position`` among that one's rows and its ``weight``."""
+    rows = F.col("_rows")
 
-    Every copy of every row gets an exponential waiting time and the shortest win. The copies are
-    never listed: the gaps between the successive shortest of n waiting times are themselves
-    exponential, with rates n, n - 1 and so on, and no row can win more than ``size`` times.
-    """
-    gap = -F.log((F.pmod(F.xxhash64("_fingerprint", "_turn"), _DRAW_RANGE) + 0.5) / _DRAW_RANGE) / (
-        F.col("_copies") - F.col("_turn")
+    def random(purpose: str, number: Column) -> Column:
+        return F.xxhash64(F.lit(f"{seed}:{purpose}"), *strata, number)
+
+    # A small stratum offers all its positions. A large one offers so many random ones that enough
+    # of them differ, except with a chance far below that of a hardware fault.
+    tries = 4 * size + 64
+    offered = F.transform(
+        F.sequence(F.lit(0), F.least(rows, F.lit(tries)) - 1),
+        lambda turn: F.when(rows <= tries, turn).otherwise(F.pmod(random("offer", turn), rows)),
+    )
+    lots = F.transform(
+        F.array_distinct(offered),
+        lambda position: F.struct(random("lot", position), position.alias("position")),
+    )
+    winners = F.slice(F.sort_array(lots), 1, size)["position"]
+    weight = F.greatest(rows / size, F.lit(1.0))
+    sizes = frame.groupBy(*strata).agg(F.count("*").alias("_rows"))
+    return sizes.select(*strata, F.explode(winners).alias("_position"), weight.alias("weight"))
+
+
+def _locate(draws: DataFrame, rows: DataFrame, strata: Sequence[str], part: Column) -> DataFrame:
+    """Narrow each draw's ``_stretch`` to the ``part`` of it that holds the draw's position."""
+    stretch = Window.partitionBy(*strata, "_stretch")
+    start = F.sum("_rows").over(stretch.orderBy("_part")) - F.col("_rows")
+    parts = (
+        rows.groupBy(*strata, "_stretch", part.alias("_part"))
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_position", start)
+        .select(*strata, "_stretch", "_position", F.struct("_position", "_part").alias("_home"))
     )
-    order = ascending("_wait", "_fingerprint", "_turn")
-    firsts = candidates.withColumn("_turn", F.lit(0).cast("bigint")).withColumn("_wait", gap)
-    finalists = first_rows_per_group(firsts, strata, order, size, "_place")
-
-    turns = F.sequence(F.col("_turn"), F.least("_copies", F.lit(size)) - 1)
-    of_row = Window.partitionBy(*strata, "_fingerprint").orderBy("_turn")
-    copies = finalists.withColumn("_turn", F.explode(turns))
-    copies = copies.withColumn("_wait", F.sum(gap).over(of_row))
+    # Sorted in among the starts of the parts, a draw comes right behind the start of its own.
+    is_draw = F.col("weight").isNotNull()
+    home = F.last("_home", ignorenulls=True).over(stretch.orderBy("_position", is_draw))
     return (
-        first_rows_per_group(copies, strata, order, size, "_place")
-        .groupBy(*strata, "_fingerprint")
-        .agg(F.count("*").cast("int").alias("_times"))
+        parts.unionByName(draws, allowMissingColumns=True)
+        .withColumn("_home", home)
+        .where(is_draw)
+        .select(
+            *strata,
+            F.col("_home._part").alias("_stretch"),
+            (F.col("_position") - F.col("_home._position")).alias("_position"),
+            "weight",
+        )
     )

@@ -198,6 +198,13 @@ def test_sample_sizes_weights_and_repeatability(spark):
     assert Counter(rows_of(stratified_sample(frame, ["stratum"], 50, seed=1))) != Counter(sample)
 
 
+def test_shorter_stretches_draw_the_same_sample(spark):
+    frame = spark.range(30_000).select((F.col("id") % 3 > 0).alias("stratum"), F.col("id") % 20_000)
+    frame = frame.toDF("stratum", "value")
+    sample = stratified_sample(frame, ["stratum"], 40)
+    assert_rows(stratified_sample(frame, ["stratum"], 40, sort_rows=1), sample)
+
+
 def test_every_copy_of_a_row_has_the_same_chance_as_a_single_row(spark):
     strata, rows, copies, size = 600, 30, 10, 6
     frame = spark.range(strata * rows).select(
