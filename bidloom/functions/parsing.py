@@ -43,7 +43,9 @@ def _is_plain_utc_time(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read a decimal number, ``NaN`` or ``Infinity``. Commas and units are unreadable."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # Nearly all numbers are just digits and a point, which is cheaper to see than the pattern.
+    plain = F.ltrim(text, F.lit(".0123456789")) == ""
+    return F.when(plain | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:

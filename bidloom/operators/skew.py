@@ -43,29 +43,25 @@ def with_running_totals(
     size; each slice sums its own rows and starts from the total of the slices before it. Without
     ``keys`` the whole frame is one group, and still no task sees more than its slices.
     """
-    # Slice bounds are sampled, so they are fixed here before two branches depend on them.
+    # Slice bounds are sampled, so they are fixed here before two branches depend on them. With the
+    # group and the slice in one column, the join and the window below share a single shuffle.
     sliced = checkpoint(
         frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    ).withColumn("_part", F.struct(*keys, "_slice"))
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     starts = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
         .select(
-            *keys,
-            "_slice",
+            F.struct(*keys, "_slice").alias("_part"),
             *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in totals),
             *(F.sum(name).over(group).alias(f"overall_{name}") for name in totals),
         )
     )
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
         f"running_{name}": F.col(f"running_{name}") + F.zeroifnull(F.sum(value).over(so_far))
         for name, value in totals.items()
     }
-    return join_groups(sliced, starts, [*keys, "_slice"]).withColumns(running).drop("_slice")
+    return sliced.join(starts, "_part").withColumns(running).drop("_part", "_slice")

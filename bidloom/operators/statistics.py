@@ -5,8 +5,9 @@ makes far smaller than the records. Null, NaN and infinite values are left out.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.parsing import is_finite
@@ -50,27 +51,26 @@ def sigma_clip(
     taking part once nothing lies outside them.
     """
     values = scratch_table(_frequencies(frame, keys, column), "values")
-    reach = F.col("stddev") * (sigmas * _LIMIT_TOLERANCE)
-    low = F.greatest("smallest", F.col("mean") - reach)
-    high = F.least("largest", F.col("mean") + reach)
-    has_outliers = (low > F.col("smallest")) | (high < F.col("largest"))
-
-    history = latest = _moments(values.withColumn("centre", F.lit(0.0)), keys, passes=0)
-    for passes in range(1, max_passes + 1):
-        limits = latest.where(has_outliers).select(
-            *keys, low.alias("low"), high.alias("high"), F.col("mean").alias("centre")
-        )
-        if limits.isEmpty():
+    moments, limits = _moments(), _limits(sigmas)
+    has_outliers = (F.col("low") > F.col("smallest")) | (F.col("high") < F.col("largest"))
+    within_limits = F.col("value").between(F.col("low"), F.col("high"))
+
+    def describe(kept: DataFrame) -> DataFrame:
+        return scratch_table(kept.groupBy(*keys).agg(*moments).withColumns(limits), "moments")
+
+    history = [describe(values.withColumn("centre", F.lit(0.0)))]
+    for _ in range(max_passes):
+        unsettled = history[-1].where(has_outliers)
+        if unsettled.isEmpty():
             break
-        kept = join_groups(values, limits, keys).where(
-            F.col("value").between(F.col("low"), F.col("high"))
-        )
-        latest = _moments(kept, keys, passes)
-        history = history.unionByName(latest)
+        ranges = unsettled.select(*keys, "low", "high", F.col("mean").alias("centre"))
+        history.append(describe(join_groups(values, ranges, keys).where(within_limits)))
 
+    numbered = (each.withColumn("passes", F.lit(passes)) for passes, each in enumerate(history))
     final = F.max(F.struct("passes", "kept", "mean", "stddev"))
     return (
-        history.groupBy(*keys)
+        reduce(DataFrame.unionByName, numbered)
+        .groupBy(*keys)
         .agg(F.max("kept").alias("records"), final.alias("final"))
         .select(*keys, "records", "final.kept", "final.passes", "final.mean", "final.stddev")
     )
@@ -84,21 +84,29 @@ def _frequencies(frame: DataFrame, keys: Sequence[str], column: str) -> DataFram
     )
 
 
-def _moments(values: DataFrame, keys: Sequence[str], passes: int) -> DataFrame:
+def _moments() -> list[Column]:
+    """The aggregates that describe values with a ``frequency``, given a nearby ``centre``."""
     value, frequency = F.col("value"), F.col("frequency")
     offset = value - F.col("centre")
     kept = F.sum(frequency)
-    # The weighted sum of squared deviations, written in Spark's running covariances of the offsets
-    # from a nearby centre. Subtracting the squared mean from the mean square would lose digits.
+    # The weighted sum of squared deviations, written in Spark's running covariances of the offsets.
+    # Subtracting the squared mean from the mean square would lose digits.
     drift = F.sum(offset * frequency) / kept
     spread = F.covar_pop(offset * frequency, offset) - drift * F.covar_pop(frequency, offset)
     variance = F.greatest(spread * F.count("*") / kept, F.lit(0.0))
-    moments = values.groupBy(*keys).agg(
-        F.lit(passes).alias("passes"),
+    return [
         kept.alias("kept"),
         (F.sum(value * frequency) / kept).alias("mean"),
         F.sqrt(variance).alias("stddev"),
         F.min(value).alias("smallest"),
         F.max(value).alias("largest"),
-    )
-    return scratch_table(moments, "moments")
+    ]
+
+
+def _limits(sigmas: float) -> dict[str, Column]:
+    """The range of the values that stay. It never widens, so a removed value cannot return."""
+    reach = F.col("stddev") * (sigmas * _LIMIT_TOLERANCE)
+    return {
+        "low": F.greatest("smallest", F.least(F.col("mean") - reach, "largest")),
+        "high": F.least("largest", F.greatest(F.col("mean") + reach, "smallest")),
+    }

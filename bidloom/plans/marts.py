@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.operators.relational import where_parsed
+from bidloom.operators.star import Star
 from bidloom.operators.summary import DAILY_SUMMARY, SummarySpec, finish, roll_up, subtotals
 from bidloom.reports.reach import daily_trader_sketches
-from bidloom.reports.star import Star, yearly_growth
+from bidloom.reports.star import yearly_growth
 from bidloom.sources.versioned import VersionedTable
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.json_text import json_field_kinds
+from bidloom.functions.json_text import json_shape, shape_fields
 from bidloom.functions.periods import SECONDS_PER_DAY, add_seconds, period_start, utc_date
 from bidloom.operators.cleaning import clean
 from bidloom.operators.relational import where_parsed
@@ -74,13 +74,18 @@ def delivered_fields(lines: DataFrame, column: str) -> DataFrame:
 
     ``expected`` tells whether the field belongs to the bid record. Other lines are ignored.
     """
+    shapes = lines.groupBy(json_shape(F.col(column)).alias("shape")).agg(
+        F.count("*").alias("records"),
+        F.min("arrived_at").alias("first_seen"),
+        F.max("arrived_at").alias("last_seen"),
+    )
     return (
-        lines.select("arrived_at", F.inline(json_field_kinds(F.col(column))))
+        shapes.select("*", F.inline(shape_fields(F.col("shape"))))
         .groupBy("field", "kind")
         .agg(
-            F.count("*").alias("records"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("expected", F.col("field").isin(*DELIVERED_FIELDS))
     )

@@ -49,6 +49,13 @@ DELIVERED_FIELDS = tuple(_DELIVERED_SPELLING.get(name, name) for name in RAW_FIE
 # Every delivered value is read as text first, so that one bad value cannot spoil its record.
 DELIVERED_SCHEMA = StructType([StructField(name, StringType()) for name in DELIVERED_FIELDS])
 
+# A record of the hourly loads: the load that brought it, when that arrived, and the raw fields.
+RAW_SCHEMA = (
+    "load_id bigint, arrived_at timestamp, datetime string, exchange string, trader string, "
+    "traderid bigint, domain string, country string, device string, requests bigint, bids bigint, "
+    "timeouts bigint, revenue string, avg_time string"
+)
+
 # A record of the live feed: the delivery that brought it, when that arrived, and the typed fields.
 FEED_SCHEMA = StructType(
     [StructField("file_id", LongType()), StructField("arrived_at", TimestampType()), *BID_SCHEMA]

@@ -3,7 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.operators.cleaning import clean
-from bidloom.reports.star import Star
+from bidloom.operators.star import Star
+from bidloom.schema import FEED_SCHEMA, RAW_SCHEMA
+
+_LANDED_FILES = "file_id bigint, file_name string, arrived_at timestamp, file_text string"
+_LANDED_LINES = "file_id bigint, line_no bigint, arrived_at timestamp, line_text string"
+
+# Declared schemas fix the types that queries rely on, and spare each read a job to discover them.
+# The old ``bid_archive`` has none: its columns are taken from its files.
+TABLE_SCHEMAS = {
+    "bid_records": RAW_SCHEMA,
+    "bid_feed": FEED_SCHEMA,
+    "bid_json_files": _LANDED_FILES,
+    "bid_xml_files": _LANDED_FILES,
+    "bid_json_lines": _LANDED_LINES,
+    "bid_csv_lines": _LANDED_LINES,
+    "lineorder": (
+        "lo_orderkey bigint, lo_linenumber int, lo_orderdate bigint, lo_partkey bigint, "
+        "lo_suppkey bigint, lo_quantity int, lo_revenue bigint"
+    ),
+    "dwdate": "d_datekey bigint, d_date date, d_year int",
+    "star_part": "p_partkey bigint, p_name string, p_category string, p_brand1 string",
+    "star_supplier": "s_suppkey bigint, s_name string, s_region string",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,8 +34,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one of the ``TABLE_SCHEMAS`` from a data folder."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def load_clean_bids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from xml.sax.saxutils import escape
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.schema import DELIVERED_FIELDS, FEED_SCHEMA, RAW_FIELDS
-from tests.support import RAW_SCHEMA, utc
+from bidloom.schema import DELIVERED_FIELDS, FEED_SCHEMA, RAW_FIELDS, RAW_SCHEMA
+from tests.support import utc
 
 _SHARED_CHOICES = {
     "exchange": ["ALPHA"] * 6 + ["BETA"] * 3 + ["alpha", "ALPHA ", "A,B", "É", "𝔸", "ｚ", "", None],

@@ -11,15 +11,9 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.schema import FEED_SCHEMA
+from bidloom.schema import FEED_SCHEMA, RAW_SCHEMA
 from bidloom.storage import Folder
 
-RAW_SCHEMA = (
-    "load_id long, arrived_at timestamp, datetime string, exchange string, trader string, "
-    "traderid long, domain string, country string, device string, requests long, bids long, "
-    "timeouts long, revenue string, avg_time string"
-)
-
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 

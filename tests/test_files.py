@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from bidloom.functions.json_text import json_field_kinds
+from bidloom.functions.json_text import json_shape, shape_fields
 from bidloom.schema import TYPED_FIELDS
 from bidloom.sources import synthetic
 from bidloom.sources.csv_files import parse_csv_lines, publish_csv, read_csv
@@ -67,7 +67,8 @@ def test_broken_json_lines_are_kept_and_do_not_affect_others(spark, tmp_path):
 
 def test_json_field_kinds_use_the_last_of_repeated_names(spark):
     line = r'{"a": 1, "b": "1", "a": {"c": 1, "c": 2}, "\"d\\": [], "e": null, "f": true, "": ""}'
-    kinds = column_of(spark, [line, "[1]", '{"g": 1']).select(F.inline(json_field_kinds("text")))
+    fields = F.inline(shape_fields(json_shape(F.col("text"))))
+    kinds = column_of(spark, [line, "[1]", '{"g": 1']).select(fields)
     expected = {"a": "object", "b": "string", '"d\\': "array", "e": "null", "f": "boolean"}
     assert_rows(kinds, [*expected.items(), ("", "string")])
 
