@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidloom.operators.relational import where_parsed
 from bidloom.operators.summary import DAILY_SUMMARY, SummarySpec, added_up, finish, subtotals
-from bidloom.sources.versioned import VersionedTable
+from bidloom.sources.versioned import VersionedTable, read_versioned
 
 
 def merge_into_summary(
@@ -27,7 +27,7 @@ def merge_into_summary(
 
 def read_summary(spark: SparkSession, path: str, spec: SummarySpec = DAILY_SUMMARY) -> DataFrame:
     """The summary. ``status`` tells whether the latest merge inserted, updated or kept a row."""
-    table = VersionedTable(spark, path, spec.keys)
+    table = VersionedTable(spark, path)
     latest = _merges(table)
     status = (
         F.when(F.col("first_merge") == latest, "inserted")
@@ -63,7 +63,7 @@ def merge_into_directory(records: DataFrame, path: str, increment: str) -> None:
 
 def read_directory(spark: SparkSession, path: str) -> DataFrame:
     """One row per trader id: its current name, first and last activity and number of records."""
-    rows = VersionedTable(spark, path, ["traderid"]).read()
+    rows = read_versioned(spark, path)
     return rows.select("traderid", "name.trader", "first_seen", "last_seen", "records")
 
 

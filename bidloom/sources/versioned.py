@@ -7,6 +7,7 @@ The marker carries the writer's label, by which a repeated increment or a replay
 recognised. A table must have one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -20,6 +21,8 @@ from bidloom.storage import Folder, scratch_table
 DELETED = "_deleted"
 _NUMBER = "_commit"
 
+_LOG = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     """One published change; ``kind`` is ``replace``, ``append`` or ``upsert``."""
@@ -40,10 +43,10 @@ class Commit(NamedTuple):
 
 
 class VersionedTable:
-    """The table at ``path``. ``keys`` identify a row and are needed for upserts only.
+    """The table at ``path``. ``keys`` identify a row; only a writer of upserts needs them.
 
     An upsert writes just the changed rows. After ``compact_after`` of them the table is rewritten
-    whole, which bounds the work that reading it takes.
+    in key order, which bounds the work of reading it and lets filters on the first key skip files.
     """
 
     def __init__(
@@ -75,9 +78,10 @@ class VersionedTable:
             return rows
 
         changes = self._scan(upserts)
-        unchanged = join_groups(rows, changes.select(*self._keys()), self.keys, "left_anti")
+        keys = changes.schema[_NUMBER].metadata["keys"]
+        unchanged = join_groups(rows, changes.select(*keys), keys, "left_anti")
         if len(upserts) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_NUMBER))
+            newest_first = Window.partitionBy(*keys).orderBy(F.desc(_NUMBER))
             changes = changes.withColumn(_NUMBER, F.row_number().over(newest_first))
             changes = changes.where(F.col(_NUMBER) == 1)
         return unchanged.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, _NUMBER))
@@ -94,16 +98,18 @@ class VersionedTable:
 
     def upsert(self, changes: DataFrame, label: str = "") -> None:
         """Insert or replace one row per key; a true ``DELETED`` column removes the key instead."""
-        self._keys()
+        if not self.keys:
+            raise ValueError(f"the keys of {self.path} are needed to upsert rows")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         live = _since_last_replace(self.commits())
         if not live:
             self.replace(changes.where(~F.col(DELETED)).drop(DELETED), label)
             return
-        self._commit("upsert", changes.withColumn(_NUMBER, F.lit(live[-1].number + 1)), label)
+        number = F.lit(live[-1].number + 1).alias(_NUMBER, metadata={"keys": list(self.keys)})
+        self._commit("upsert", changes.select("*", number), label)
         if len(live) >= self._compact_after:
-            self.replace(self.read().hint("rebalance"), label)
+            self.replace(self.read().orderBy(*self.keys), label)
 
     def accumulate(self, increment: DataFrame, combine: Sequence[Column], label: str) -> None:
         """Fold an increment with one row per key into the table, unless ``label`` already was.
@@ -111,10 +117,11 @@ class VersionedTable:
         ``combine`` holds the aggregates that turn a stored row and a new one into one.
         """
         if self.has(label):
+            _LOG.info("%s already holds the increment %s", self.path, label)
             return
         if self.commits():
             increment = scratch_table(increment, "increment")
-            stored = join_groups(self.read(), increment, self._keys(), "left_semi")
+            stored = join_groups(self.read(), increment, self.keys, "left_semi")
             increment = stored.unionByName(increment).groupBy(*self.keys).agg(*combine)
         self.upsert(increment, label)
 
@@ -129,11 +136,6 @@ class VersionedTable:
                 self._markers.remove(commit.marker)
                 self._data.remove(commit.folder)
 
-    def _keys(self) -> tuple[str, ...]:
-        if not self.keys:
-            raise ValueError(f"the keys of {self.path} are needed to write or read upserts")
-        return self.keys
-
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         return self.spark.read.parquet(*(f"{self._data.path}/{c.folder}" for c in commits))
 
@@ -145,6 +147,12 @@ class VersionedTable:
         if self.commits() != earlier:
             raise RuntimeError(f"another writer changed {self.path}; nothing was published")
         self._markers.touch(commit.marker)
+        _LOG.info("published commit %d (%s) of %s", number, kind, self.path)
+
+
+def read_versioned(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the versioned table at ``path``."""
+    return VersionedTable(spark, path).read()
 
 
 def _since_last_replace(commits: Sequence[Commit]) -> Sequence[Commit]:

@@ -23,7 +23,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop_path = self._gateway.jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._made: set[str] = set()
@@ -32,7 +33,13 @@ class Folder:
         """The sorted names of the folder's entries; none if the folder does not exist."""
         if not self._files.exists(self._root):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        # The paths leave the JVM as one text, since a call per entry is slow for large folders.
+        jvm = self._gateway.jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
+        objects = self._gateway.new_array(jvm.java.lang.Object, len(paths))
+        jvm.java.lang.System.arraycopy(paths, 0, objects, 0, len(paths))
+        listing = jvm.org.apache.commons.lang3.StringUtils.joinWith("\0", objects)
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def new_name(self, prefix: str) -> str:
         """A name that no entry has or will be given."""

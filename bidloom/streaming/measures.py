@@ -1,4 +1,4 @@
-"""Live totals of the bid feed by period.
+"""Live totals of the bid feed by period, each kept in a versioned table.
 
 None of them uses a watermark, which would drop records depending on how the feed happened to be
 cut into batches. Their state is one row per period and group, whatever the number of records.
@@ -6,18 +6,14 @@ cut into batches. Their state is one row per period and group, whatever the numb
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidloom.functions.periods import SECONDS_PER_HOUR, add_seconds, period_start
 from bidloom.operators.summary import DAILY_SUMMARY, SummarySpec, summarize
-from bidloom.sources.versioned import VersionedTable
 from bidloom.streaming.sinks import append_to_parquet, upsert_changes
 
-_HOUR_KEYS = ("hour_start", "exchange")
-_WINDOW_KEYS = ("window_start", "exchange")
-
 
 def start_summary(
     feed: DataFrame, path: str, spec: SummarySpec = DAILY_SUMMARY, *, every: str | None = None
@@ -27,11 +23,6 @@ def start_summary(
     return upsert_changes(summary, path, spec.keys, every=every)
 
 
-def read_summary(spark: SparkSession, path: str, spec: SummarySpec = DAILY_SUMMARY) -> DataFrame:
-    """The table that ``start_summary`` keeps."""
-    return VersionedTable(spark, path, spec.keys).read()
-
-
 def start_hourly_totals(
     feed: DataFrame,
     path: str,
@@ -54,16 +45,11 @@ def start_hourly_totals(
         .agg(*_records_and_sums("requests", "bids", "timeouts", "revenue"))
     )
     return (
-        upsert_changes(totals, path, _HOUR_KEYS, every=every),
+        upsert_changes(totals, path, ["hour_start", "exchange"], every=every),
         append_to_parquet(feed.where(~in_time), set_aside_path, every=every),
     )
 
 
-def read_hourly_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The totals that ``start_hourly_totals`` keeps."""
-    return VersionedTable(spark, path, _HOUR_KEYS).read()
-
-
 def start_sliding_load(
     feed: DataFrame,
     path: str,
@@ -75,15 +61,10 @@ def start_sliding_load(
     """Keep each exchange's load in windows of ``length`` that start every ``slide``."""
     load = (
         feed.withColumn("window_start", F.window("datetime", length, slide)["start"])
-        .groupBy(*_WINDOW_KEYS)
+        .groupBy("window_start", "exchange")
         .agg(*_records_and_sums("requests", "bids", "timeouts"))
     )
-    return upsert_changes(load, path, _WINDOW_KEYS, every=every)
-
-
-def read_sliding_load(spark: SparkSession, path: str) -> DataFrame:
-    """The table that ``start_sliding_load`` keeps."""
-    return VersionedTable(spark, path, _WINDOW_KEYS).read()
+    return upsert_changes(load, path, ["window_start", "exchange"], every=every)
 
 
 def _records_and_sums(*measures: str) -> list[Column]:

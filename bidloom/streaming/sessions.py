@@ -7,7 +7,7 @@ state and a batch rewrites just the sessions that it touches.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,14 +16,15 @@ from bidloom.sources.versioned import DELETED, VersionedTable
 from bidloom.storage import scratch_table
 from bidloom.streaming.sinks import commit_batches
 
-_KEYS = ("traderid", "first_seen")
+# Time comes first, so that old sessions end up in files that a batch can skip.
+_KEYS = ("first_seen", "traderid")
 _SUMS = ("records", "bids", "revenue")
 
 
 def start_sessions(
     feed: DataFrame, path: str, gap: timedelta = timedelta(minutes=30), *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of sessions; a pause of more than ``gap`` starts a new one."""
+    """Keep a versioned table of sessions; a pause of more than ``gap`` starts a new one."""
     table = VersionedTable(feed.sparkSession, path, _KEYS)
 
     def extend(batch: DataFrame, label: str) -> None:
@@ -37,11 +38,6 @@ def start_sessions(
     return commit_batches(feed, table, extend, every=every)
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """The sessions that ``start_sessions`` keeps, open ones included."""
-    return VersionedTable(spark, path, _KEYS).read()
-
-
 def _spans(records: DataFrame, gap: timedelta) -> DataFrame:
     """Fold the records of each trader into one row per ``gap`` of clock time.
 
@@ -76,7 +72,8 @@ def _within_reach(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> Data
         F.col("last_seen") >= F.col("reach_from"),
         F.col("first_seen") <= F.col("reach_to"),
     ]
-    return sessions.join(reach, touches, "left_semi")
+    recent = sessions.where(F.col("last_seen") >= reach.agg(F.min("reach_from")).scalar())
+    return recent.join(reach, touches, "left_semi")
 
 
 def _session_changes(spans: DataFrame, gap: timedelta) -> DataFrame:
@@ -93,5 +90,5 @@ def _session_changes(spans: DataFrame, gap: timedelta) -> DataFrame:
         .withColumn("last_seen", F.max("last_seen").over(session))
         .withColumns({name: F.sum(name).over(session) for name in _SUMS})
         .where(F.col("opens") | absorbed)
-        .select(*_KEYS, "last_seen", *_SUMS, absorbed.alias(DELETED))
+        .select("traderid", "first_seen", "last_seen", *_SUMS, absorbed.alias(DELETED))
     )

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from bidloom.sources.versioned import DELETED, VersionedTable
+from bidloom.sources.versioned import DELETED, VersionedTable, read_versioned
 from bidloom.storage import Folder, cached, scratch_scope, scratch_table, shared_folder
 from tests.support import assert_rows, interrupted_commit
 
@@ -32,6 +32,14 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outside.count() == 3
 
 
+def test_a_folder_lists_any_names(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).names() == []
+    names = ["a, b", "c\nd", "e%20f", "é"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert Folder(spark, str(tmp_path)).names() == names
+
+
 def test_a_folder_refuses_to_remove_what_it_did_not_make(spark, tmp_path):
     (tmp_path / "theirs").touch()
     with pytest.raises(ValueError, match="made elsewhere"):
@@ -54,7 +62,7 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
     for step in steps:
         table.upsert(changes(spark, step))
         expected = {key: value for key, value in (expected | step).items() if value is not None}
-        assert_rows(VersionedTable(spark, str(tmp_path), ["key"]).read(), expected.items())
+        assert_rows(read_versioned(spark, str(tmp_path)), expected.items())
     assert [commit.kind for commit in table.commits()].count("replace") == 2
 
 
@@ -88,7 +96,5 @@ def test_misuse_is_refused(spark, tmp_path):
         keyed.read()
     with pytest.raises(ValueError, match="must be upserted"):
         keyed.append(changes(spark, {}))
-    keyed.upsert(changes(spark, {"a": 1}))
-    keyed.upsert(changes(spark, {"a": 2}))
     with pytest.raises(ValueError, match="keys"):
-        VersionedTable(spark, str(tmp_path)).read()
+        VersionedTable(spark, str(tmp_path)).upsert(changes(spark, {"a": 1}))
