@@ -12,6 +12,10 @@ _DEFAULT_SETTINGS = {
     # Keep this many sketches per task in memory before sorting the input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unattended jobs should not serve a web page unless asked to.
+    "spark.ui.enabled": "false",
 }
 
 

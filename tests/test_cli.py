@@ -1,15 +1,20 @@
 """The command line."""
 
 import json
+import os
+import signal
+import threading
+import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from bidloom.cli import main
 from bidloom.plans.daily_table import read_by_day
 from bidloom.plans.upserts import read_directory, read_summary
 from bidloom.sources.jdbc import read_table
-from bidloom.sources.versioned import VersionedTable
-from tests.support import assert_rows, raw_frame
+from bidloom.sources.versioned import read_versioned
+from tests.support import assert_rows, feed_frame, raw_frame
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -48,8 +53,8 @@ def test_generated_files_are_counted_landed_and_ingested(spark, deliveries, tmp_
     run("running-count", inbox)
     run("running-count", inbox, "--path", tmp_path / "counts")
     run("land", inbox, tmp_path / "landed")
-    run("ingest", tmp_path / "all", "--csv", inbox, "--json", deliveries)
-    assert VersionedTable(spark, f"{tmp_path}/counts").read().groupBy().sum().first()[0] == 50
+    run("ingest", tmp_path / "all", "--csv-folder", inbox, "--json-folder", deliveries)
+    assert read_versioned(spark, f"{tmp_path}/counts").groupBy().sum().first()[0] == 50
     assert spark.read.parquet(f"{tmp_path}/landed").count() == 50
     assert spark.read.parquet(f"{tmp_path}/all").count() == 54
 
@@ -62,14 +67,91 @@ def test_jobs_on_stored_records(spark, tmp_path):
     run("backfill", records, tmp_path / "days", "2025-03-03", "2025-03-03")
     run("merge-summary", records, tmp_path / "summary")
     run("merge-directory", records, tmp_path / "directory")
-    run("query", "bids_per_exchange", tmp_path, "--output", tmp_path / "totals")
+    run("query", "bids_per_exchange", tmp_path, "--target", tmp_path / "totals")
     assert read_by_day(spark, f"{tmp_path}/days").count() == 2
     assert read_summary(spark, f"{tmp_path}/summary").first().bids == 10
     assert read_directory(spark, f"{tmp_path}/directory").first().records == 2
     assert_rows(spark.read.parquet(f"{tmp_path}/totals"), [("ALPHA", 10)])
 
 
-@pytest.mark.parametrize("arguments", [[], ["query", "nope", "."], ["extract", "nope", "t", "."]])
+def test_records_go_to_a_database_and_back(spark, database, tmp_path):
+    records, settings = tmp_path / "records", tmp_path / "database.json"
+    feed = feed_frame(spark, [{"traderid": number} for number in (1, 2, None)])
+    feed.write.parquet(str(records))
+    settings.write_text(json.dumps({"url": database.url}))
+    run("load-database", records, settings, "feed", "--mode", "append")
+    run("copy-table", settings, "feed", "traderid", tmp_path / "copy", "--slices", 2)
+    run("extract", settings, "feed", tmp_path / "extract")
+    assert_rows(spark.read.parquet(f"{tmp_path}/copy"), feed)
+    assert_rows(read_versioned(spark, f"{tmp_path}/extract").drop("run_no"), feed)
+
+
+def test_typed_records_are_summarised_as_a_file_declares(spark, tmp_path):
+    records, spec = tmp_path / "records", tmp_path / "spec.json"
+    feed_frame(spark, [{"avgtime": 1.0}, {"avgtime": 2.0}]).write.parquet(str(records))
+    declared = {"time_column": "datetime", "grain": "year", "measures": {"avg_time": "avg"}}
+    spec.write_text(json.dumps({**declared, "dimensions": ["country"]}))
+    run("summarize", records, "--spec", spec, "--target", tmp_path / "summary")
+    assert_rows(spark.read.parquet(f"{tmp_path}/summary"), [("2025", "Utopia", 1.5)])
+
+
+def test_marts_are_built_and_exported(spark, awkward_dir, tmp_path):
+    records = f"{awkward_dir}/bid_records.parquet"
+    run("summary-cascade", records, tmp_path / "summaries")
+    run("trader-sketches", records, tmp_path / "sketches")
+    run("revenue-mart", awkward_dir, tmp_path / "mart")
+    for table in (tmp_path / "summaries" / "month", tmp_path / "sketches", tmp_path / "mart"):
+        run("show", table, "--target", f"{table}-plain")
+        assert_rows(spark.read.parquet(f"{table}-plain"), read_versioned(spark, str(table)))
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments", "rows"),
+    [
+        ("live-summary", ["feed", "table"], 1),
+        ("hourly-totals", ["feed", "table", "aside"], 1),
+        ("sliding-load", ["feed", "table"], 4),
+        ("deduplicate", ["feed", "table"], 2),
+        ("sessions", ["feed", "table"], 2),
+        ("timeout-alerts", ["feed", "feed", "table"], 0),
+        ("leaderboard", ["feed", "table"], 2),
+    ],
+)
+def test_jobs_on_the_feed_catch_up_and_end(spark, tmp_path, job, arguments, rows):
+    feed_frame(spark, [{}, {}, {"traderid": 2}]).write.parquet(f"{tmp_path}/feed")
+    run(job, *(tmp_path / argument for argument in arguments))
+    assert read_versioned(spark, f"{tmp_path}/table").count() == rows
+    assert spark.streams.active == []
+
+
+def test_a_failing_stream_fails_the_job(spark, tmp_path):
+    # The broken delivery is made up for the test.
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "broken.parquet").write_text("no Parquet")
+    with pytest.raises(StreamingQueryException):
+        run("hourly-totals", *(tmp_path / name for name in ("feed", "table", "aside")))
+    assert spark.streams.active == []
+
+
+def test_a_running_stream_stops_cleanly_on_a_signal(spark, tmp_path):
+    inbox, counts = tmp_path / "inbox", tmp_path / "counts"
+
+    def terminate_after_first_batch() -> None:
+        while not (counts / "_checkpoint" / "commits" / "0").exists():
+            time.sleep(0.1)
+        os.kill(os.getpid(), signal.SIGTERM)
+
+    run("generate", inbox, 20)
+    threading.Thread(target=terminate_after_first_batch, daemon=True).start()
+    run("running-count", inbox, "--path", counts, "--every", "1 second")
+    assert spark.streams.active == []
+    assert read_versioned(spark, str(counts)).groupBy().sum().first()[0] == 20
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [[], ["query", "nope", "."], ["extract", "nope", "t", "."], ["--conf", "nope", "show", "."]],
+)
 def test_wrong_arguments_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):
         run(*arguments)
