@@ -70,8 +70,8 @@ def fit_timeout_risk(records: DataFrame, max_effects: int = 128) -> TimeoutRisk:
 
     # One imagined request of each outcome keeps the fit defined when the records lack either.
     prior = records.sparkSession.sql("SELECT 2L AS requests, 1L AS timeouts")
-    trials = cells.unionByName(prior, allowMissingColumns=True).select(
-        features.alias("features"), (F.col("timeouts") / F.col("requests")).alias("label"), "requests"
+    trials = cells.unionByName(prior, allowMissingColumns=True).withColumns(
+        {"features": features, "label": F.col("timeouts") / F.col("requests")}
     )
     penalty = _PRIOR_STRENGTH / trials.agg(F.sum("requests")).first()[0]
     fitted = GeneralizedLinearRegression(

@@ -31,8 +31,8 @@ def frequent_values(
             F.count("*").alias("records"),
         )
     )
-    most = int(1 / (min_share - error)) + 1
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {slots}), {min(most, slots)})")
+    most = min(int(1 / (min_share - error)) + 1, slots)
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {slots}), {most})")
     # With a constant group, an empty input gives no row instead of a merge of no sketches.
     return (
         lanes.groupBy(F.lit("all"))

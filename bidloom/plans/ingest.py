@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.periods import utc_date
 from bidloom.operators.cleaning import conform
-from bidloom.reports.quality import control_totals
+from bidloom.reports.deliveries import control_totals
 from bidloom.sources.parquet_files import read_parquet, write_parquet
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.plans import daily_table, ingest, marts, upserts, validation
-from bidloom.reports.quality import control_totals
+from bidloom.reports.deliveries import control_totals
 from bidloom.reports.reach import rolling_reach
 from bidloom.sources.csv_files import parse_csv_lines
 from bidloom.sources.json_files import parse_json_documents, parse_json_lines

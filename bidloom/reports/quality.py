@@ -1,34 +1,16 @@
-"""Reports on the data itself: what arrives, what is lost in cleaning and what comes late."""
+"""Reports on the values of raw records: what is missing, unreadable or spelt in several ways."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.functions.json_text import json_shape, shape_fields
-from bidloom.functions.periods import SECONDS_PER_DAY, add_seconds, period_start, utc_date
 from bidloom.operators.cleaning import clean
-from bidloom.operators.relational import where_parsed
-from bidloom.schema import DELIVERED_FIELDS, RAW_FIELDS
+from bidloom.operators.ranking import largest_first
+from bidloom.schema import RAW_FIELDS
 
-
-def record_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named source with its number of records, zero included."""
-    counts = (
-        records.agg(F.lit(name).alias("source"), F.count("*").alias("records"))
-        for name, records in sources.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
-
-
-def control_totals(bids: DataFrame, *keys: Column | str) -> DataFrame:
-    """The records, bids and revenue of each group: the figures by which a load is checked."""
-    return bids.groupBy(*keys).agg(
-        F.count("*").alias("records"),
-        F.sum("bids").alias("bids"),
-        F.sum("revenue").alias("revenue"),
-    )
+_PARSED_FIELDS = ("datetime", "revenue", "avg_time")
 
 
 def field_profile(raw: DataFrame) -> DataFrame:
@@ -69,41 +51,42 @@ def field_profile(raw: DataFrame) -> DataFrame:
     return fields.join(profile, "position", "left").drop("position").fillna(0)
 
 
-def delivered_fields(lines: DataFrame, column: str) -> DataFrame:
-    """Which fields and kinds of value the JSON objects in ``column`` hold, and since when.
+def unreadable_forms(raw: DataFrame) -> DataFrame:
+    """The forms of the texts that cleaning loses, with their ``records`` and an ``example``.
 
-    ``expected`` tells whether the field belongs to the bid record. Other lines are ignored.
+    A form is the text with every run of digits as ``9``, so ``$1,007.50`` counts as ``$9,9.9``.
     """
-    shapes = lines.groupBy(json_shape(F.col(column)).alias("shape")).agg(
-        F.count("*").alias("records"),
-        F.min("arrived_at").alias("first_seen"),
-        F.max("arrived_at").alias("last_seen"),
-    )
+    records = clean(raw.withColumns({f"_{name}_text": F.col(name) for name in _PARSED_FIELDS}))
+
+    def lost(name: str) -> Column:
+        return F.when(F.col(name).isNull(), F.col(f"_{name}_text"))
+
     return (
-        shapes.select("*", F.inline(shape_fields(F.col("shape"))))
-        .groupBy("field", "kind")
-        .agg(
-            F.sum("records").alias("records"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-        .withColumn("expected", F.col("field").isin(*DELIVERED_FIELDS))
+        _stacked(records, {name: lost(name) for name in _PARSED_FIELDS}, "text")
+        .groupBy("field", F.regexp_replace("text", "[0-9]+", "9").alias("form"))
+        .agg(F.count("*").alias("records"), F.min("text").alias("example"))
     )
 
 
-def restatements(bids: DataFrame) -> DataFrame:
-    """The daily totals per exchange that changed after midnight because records came late."""
-    time = F.col("datetime")
-    late = F.col("arrived_at") > add_seconds(period_start(time, "day"), SECONDS_PER_DAY)
-    return (
-        where_parsed(bids, time.isNotNull())
-        .groupBy(utc_date(time).alias("day"), "exchange")
-        .agg(
-            F.count_if(late).alias("late_records"),
-            F.zeroifnull(F.sum(F.when(~late, F.col("bids")))).alias("published_bids"),
-            F.zeroifnull(F.sum("bids")).alias("final_bids"),
-            F.max("arrived_at").alias("last_arrived_at"),
-        )
-        .where(F.col("late_records") > 0)
-        .withColumn("day", F.col("day").cast("string"))
+def spelling_variants(bids: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The spellings that differ from a more usual one only in case, padding or Unicode form.
+
+    Summaries group text exactly as written, so each of them splits off a group of its own. The
+    result can serve as a mapping from ``spelling`` to ``usual_spelling``.
+    """
+    spellings = (
+        _stacked(bids, {name: F.col(name) for name in fields}, "spelling")
+        .groupBy("field", "spelling")
+        .agg(F.count("*").alias("records"))
     )
+    word = F.collate(F.trim("spelling"), "UNICODE_CI")
+    usual_first = Window.partitionBy("field", word).orderBy(*largest_first("records", "spelling"))
+    return spellings.withColumns(
+        {f"usual_{name}": F.first(name).over(usual_first) for name in ("spelling", "records")}
+    ).where(F.col("spelling") != F.col("usual_spelling"))
+
+
+def _stacked(frame: DataFrame, texts: Mapping[str, Column], name: str) -> DataFrame:
+    """One row per record and ``field`` whose text is not null."""
+    cells = (F.struct(F.lit(field).alias("field"), texts[field].alias(name)) for field in texts)
+    return frame.select(F.inline(F.array(*cells))).dropna()

@@ -1,10 +1,11 @@
 """Ready-made reports over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bidloom.reports import exchanges, latency, overlap, quality, reach, star, traders
-from bidloom.sources.json_files import parse_json_documents
-from bidloom.sources.xml_files import parse_xml_documents
+from bidloom.reports import deliveries, exchanges, latency, overlap, quality, reach, star, traders
+from bidloom.sources.json_files import inspect_json_documents, parse_json_documents
+from bidloom.sources.xml_files import inspect_xml_documents, parse_xml_documents
 from bidloom.tables import load_clean_bids, load_star, load_table
 
 # The product category and supplier region that order reports cover unless told otherwise.
@@ -106,7 +107,7 @@ def records_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records the JSON files, the XML files and the raw table each yield."""
     json_files = load_table(spark, data_dir, "bid_json_files")
     xml_files = load_table(spark, data_dir, "bid_xml_files")
-    return quality.record_counts(
+    return deliveries.record_counts(
         {
             "json": parse_json_documents(json_files, "file_text"),
             "xml": parse_xml_documents(xml_files, "file_text"),
@@ -120,14 +121,42 @@ def profile_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_profile(load_table(spark, data_dir, "bid_records"))
 
 
+def unreadable_value_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms of time, revenue and response time that cleaning cannot read, with their counts."""
+    return quality.unreadable_forms(load_table(spark, data_dir, "bid_records"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odd spellings of exchanges, domains, countries and devices, each with the usual one."""
+    fields = ("exchange", "domain", "country", "device")
+    return quality.spelling_variants(load_table(spark, data_dir, "bid_records"), fields)
+
+
+def problem_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON and XML files that were broken, held no records or were sent more than once."""
+    json_problems, xml_problems = (
+        deliveries.problem_files(
+            inspect(load_table(spark, data_dir, f"bid_{source}_files"), "file_text"), "file_text"
+        ).select(F.lit(source).alias("source"), "*")
+        for source, inspect in (("json", inspect_json_documents), ("xml", inspect_xml_documents))
+    )
+    return json_problems.unionByName(xml_problems)
+
+
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each exchange's hours of the feed are, from their end until three days later."""
+    waits = (0, 15, 60, 2 * 60, 6 * 60, 24 * 60, 72 * 60)
+    return deliveries.completeness(load_table(spark, data_dir, "bid_feed"), waits)
+
+
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and kinds of value that JSON deliveries really hold, and when each appeared."""
-    return quality.delivered_fields(load_table(spark, data_dir, "bid_json_lines"), "line_text")
+    return deliveries.delivered_fields(load_table(spark, data_dir, "bid_json_lines"), "line_text")
 
 
 def late_data_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published daily totals that late records changed, and by how much."""
-    return quality.restatements(load_clean_bids(spark, data_dir))
+    return deliveries.restatements(load_clean_bids(spark, data_dir))
 
 
 def widened_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +194,8 @@ def first_revenue_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines and revenue that reports lose to missing or unknown keys."""
     return star.orphan_audit(load_star(spark, data_dir))
+
+
+def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far order lines that were loaded more than once overstate each year's revenue."""
+    return star.repeated_lines(load_star(spark, data_dir))

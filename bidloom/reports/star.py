@@ -71,5 +71,29 @@ def orphan_audit(star: Star) -> DataFrame:
     )
 
 
+def repeated_lines(star: Star) -> DataFrame:
+    """Per year, the lines and revenue that are only further copies of a line loaded before.
+
+    The revenue reports count every copy, so this is how far they overstate. Lines without a known
+    date form the null year.
+    """
+    copies, revenue = F.col("count"), F.col("lo_revenue")
+    totals = {
+        "line_count": copies,
+        "repeated_lines": copies - 1,
+        "revenue": copies * revenue,
+        "repeated_revenue": (copies - 1) * revenue,
+    }
+    return (
+        star.lines.groupBy(*star.lines.columns)
+        .count()
+        .groupBy("lo_orderdate")
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .join(star.dates, F.col("lo_orderdate") == F.col("d_datekey"), "left")
+        .groupBy("d_year")
+        .agg(*(F.sum(name).alias(name) for name in totals))
+    )
+
+
 def _yearly_brand_revenue(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*_YEAR_AND_BRAND).agg(F.sum("lo_revenue").alias("revenue"))

@@ -4,7 +4,7 @@ Every complete row counts, also in a file that is cut off. Outer white space is
 empty child is null. Attributes and unknown children are ignored.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,6 +18,7 @@ _ROW_SCHEMA = StructType([*DELIVERED_SCHEMA, StructField(_MALFORMED, StringType(
 _OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 _START_TAG = r"""<row(?:\s(?:[^>/"']++|"[^"]*+"|'[^']*+')*+)?"""
 _ROW = rf"(?s){_OPAQUE}|({_START_TAG}(?:/>|>(?:[^<]++|{_OPAQUE}|<(?!/row\s*>))*+</row\s*>))"
+_DOCUMENT_END = r"(?:</rows\s*+>|<rows(?:\s[^<>]*)?/>)\s*+\z"
 
 
 def read_xml_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,10 +29,20 @@ def read_xml_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_xml_documents(documents: DataFrame, column: str) -> DataFrame:
     """Read clean records from a landing table that holds each file's text in ``column``."""
-    elements = F.array_remove(F.regexp_extract_all(column, F.lit(_ROW), 1), "")
+    elements = documents.select(F.explode(_row_elements(column)).alias("element"))
     row = F.from_xml("element", _ROW_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED})
-    rows = documents.select(F.explode(elements).alias("element")).select(F.inline(F.array(row)))
-    return _clean_rows(rows.where(F.col(_MALFORMED).isNull()))
+    return _clean_rows(elements.select(F.inline(F.array(row))).where(F.col(_MALFORMED).isNull()))
+
+
+def inspect_xml_documents(documents: DataFrame, column: str) -> DataFrame:
+    """Add each document's number of complete rows as ``records``, and whether it is ``whole``."""
+    return documents.withColumns(
+        {"records": F.size(_row_elements(column)), "whole": F.col(column).rlike(_DOCUMENT_END)}
+    )
+
+
+def _row_elements(column: str) -> Column:
+    return F.array_remove(F.regexp_extract_all(column, F.lit(_ROW), 1), "")
 
 
 def _clean_rows(rows: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def write_awkward_tables(spark: SparkSession, folder: str) -> None:
     rng = random.Random(7)
 
     def draw(choices: dict, count: int) -> list[dict]:
-        rows = [{name: rng.choice(values) for name, values in choices.items()} for _ in range(count)]
+        rows = [{name: rng.choice(choices[name]) for name in choices} for _ in range(count)]
         return rows + rng.sample(rows, count // 10) + [rows[0]] * (count // 10)
 
     def save(name: str, rows: list, schema) -> None:
@@ -151,7 +151,8 @@ def _xml_documents(records: list[dict]) -> list[str]:
     body = "\n".join(f'<row seq="{i}">{row}<extra>1</extra></row>' for i, row in enumerate(rows))
     whole = f'<?xml version="1.0" encoding="UTF-8"?>\n<rows>{body}</rows>'
     referenced = whole.encode("ascii", "xmlcharrefreplace").decode()
-    return [whole, referenced, whole[: len(whole) // 2], "<rows><row/></rows>", "<rows/>", "", "oops"]
+    cut_off = whole[: len(whole) // 2]
+    return [whole, referenced, cut_off, "<rows><row/></rows>", "<rows/>", "", "oops"]
 
 
 def _csv_lines(records: list[dict]) -> list[str]:

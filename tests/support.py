@@ -103,7 +103,7 @@ def assert_rows(
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Assert that a frame has a statement's columns, types and rows, and its order if it has one."""
+    """Assert that a frame has a statement's columns, types and rows, and its order, if any."""
     expected = duckdb_over(data_dir).sql(sql)
     types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert frame.dtypes == list(zip(expected.columns, types, strict=True))

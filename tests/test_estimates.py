@@ -94,7 +94,8 @@ def test_sample_resembles_each_exchange(spark, data_dir):
 
     traits = [F.col("device").eqNullSafe("Handset"), F.col("arrived_at") < utc("2025-03-01")]
     shares = [F.avg(trait.cast("double")) for trait in traits]
-    expected = {row[0]: row[1:] for row in records.groupBy("exchange").agg(F.count("*"), *shares).collect()}
+    whole = records.groupBy("exchange").agg(F.count("*"), *shares)
+    expected = {row[0]: row[1:] for row in whole.collect()}
     found = sample.groupBy("exchange").agg(F.count("*"), F.sum("weight"), *shares).collect()
     assert len(found) == len(expected)
     for exchange, drawn, weight, *sample_shares in found:

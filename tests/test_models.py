@@ -137,7 +137,8 @@ def test_forecast_follows_a_change_of_level_and_fills_missing_days(spark):
         *(record("once", 43, 7), record("too new", 50, 7), record("too old", -1, 7)),
         record(None, 10, 7),
     ]
-    rows = forecast_week(clean(raw_frame(spark, records)), FIRST_DAY, LAST_DAY).sort("day").collect()
+    forecast = forecast_week(clean(raw_frame(spark, records)), FIRST_DAY, LAST_DAY)
+    rows = forecast.sort("day").collect()
     grown, refunds, once = (
         [row for row in rows if row.exchange == name] for name in ("grown", "refunds", "once")
     )

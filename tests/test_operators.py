@@ -212,7 +212,8 @@ def test_every_copy_of_a_row_has_the_same_chance_as_a_single_row(spark):
         F.greatest(F.floor(F.col("id") / strata) - copies + 1, F.lit(0)).alias("value"),
     )
     sample = stratified_sample(frame, ["stratum"], size)
-    drawn = [row[1] for row in sample.groupBy("stratum").agg(F.count_if(sample.value == 0)).collect()]
+    per_stratum = sample.groupBy("stratum").agg(F.count_if(sample.value == 0))
+    drawn = [row[1] for row in per_stratum.collect()]
     chance = copies / rows
     hypergeometric_variance = size * chance * (1 - chance) * (rows - size) / (rows - 1)
     assert statistics.mean(drawn) == pytest.approx(size * chance, abs=0.15)

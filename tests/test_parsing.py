@@ -101,7 +101,7 @@ def test_any_iso_time_is_read_back(spark, cases):
 @given(st.lists(instants, min_size=40))
 def test_period_labels_follow_the_utc_calendar(spark, times):
     expected = [
-        (f"{t:%Y-%m-%d %H}:00", f"{t:%F}", f"{t - timedelta(t.weekday()):%F}", f"{t:%Y-%m}", f"{t:%Y}")
+        (f"{t:%F %H}:00", f"{t:%F}", f"{t - timedelta(t.weekday()):%F}", f"{t:%Y-%m}", f"{t:%Y}")
         for t in times
     ]
     labels = (period_label(period_start(F.col("time"), g), g).alias(g) for g in GRAIN_LABELS)

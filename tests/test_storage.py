@@ -57,7 +57,8 @@ def test_cached_rows_are_released_even_after_an_error(spark):
 
 def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"], compact_after=3)
-    steps = [{"a": 1, None: 2, "x": None}, {None: 3}, {"a": None, "b": 4}, {"a": 5}, {}, {None: None}]
+    first = {"a": 1, None: 2, "x": None}
+    steps = [first, {None: 3}, {"a": None, "b": 4}, {"a": 5}, {}, {None: None}]
     expected = {}
     for step in steps:
         table.upsert(changes(spark, step))
