@@ -5,6 +5,7 @@ on the day the job happens to run. The patterns here narrow them to the document
 """
 
 import math
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +37,9 @@ def _is_plain_utc_time(text: Column) -> Column:
     return (
         F.current_timezone().isin("UTC", "Etc/UTC")
         & (F.octet_length(text) == len(_TIME_PADDING))
-        & (F.instr(text, ":") == _TIME_PADDING.index(":") + 1)
+        & (F.instr(text, "-") == len("yyyy-"))
+        & (F.instr(text, ":") == len("yyyy-MM-dd HH:"))
+        & (F.rtrim(F.substring(text, len("yyyy-MM-dd HH:mm:"), 3), F.lit(digits)) == ":")
         & (text >= "0001")
     )
 
@@ -44,7 +47,7 @@ def _is_plain_utc_time(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Read a decimal number, ``NaN`` or ``Infinity``. Commas and units are unreadable."""
     # Nearly all numbers are just digits and a point, which is cheaper to see than the pattern.
-    plain = F.ltrim(text, F.lit(".0123456789")) == ""
+    plain = F.ltrim(text, F.lit(f".{digits}")) == ""
     return F.when(plain | text.rlike(_NUMBER), text.try_cast("double"))
 
 

@@ -73,6 +73,11 @@ def test_json_field_kinds_use_the_last_of_repeated_names(spark):
     assert_rows(kinds, [*expected.items(), ("", "string")])
 
 
+def test_json_field_names_are_decoded(spark):
+    fields = F.inline(shape_fields(json_shape(F.col("text"))))
+    assert_rows(column_of(spark, [r'{"a\u0022 b": -1}']).select(fields), [('a" b', "number")])
+
+
 def test_xml_gives_every_complete_row_from_files_and_from_a_table(spark, tmp_path):
     texts = [
         "<rows><row><bids>1</bids><trader> a &amp; &#233; </trader></row><row><bids>9</bids>",
