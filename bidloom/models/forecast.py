@@ -9,37 +9,43 @@ from bidloom.functions.periods import DAYS_PER_WEEK, utc_date
 from bidloom.operators.relational import where_parsed
 from bidloom.storage import checkpoint
 
-_RECENT_DAYS = 2 * DAYS_PER_WEEK
-_LONG_RUN_DAYS = 8 * DAYS_PER_WEEK
+_LONG_RUN_WEEKS = 8
+_SCORED_WEEKS = 2
+
+# How much of the latest change from week to week is expected to continue.
+_TREND_DAMPING = 0.5
 
 
 def forecast_week(bids: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Forecast the week after the history from ``first_day`` to ``last_day``, both included.
 
-    Three forecasts are blended: the long-run level and the recent level, each times a weekday
-    profile, and the same day a week before. Each looks only at days at least a week back, so it
-    can also be scored on the end of the history, and each exchange weights them by the inverse of
-    their squared error there. ``actual_bids`` and ``last_week_bids`` are given for comparison.
+    Four forecasts are blended: the same day a week before, and a weekday profile times each of the
+    long-run level, last week's level and that level's trend. Each looks only at earlier weeks, so
+    it can also be scored on the end of the history, and each exchange weights them by the inverse
+    of their squared error there. Medians keep one burst from spoiling levels, profile or scores.
+    ``actual_bids`` and ``last_week_bids`` are given for comparison.
     """
     days = checkpoint(_daily_bids(bids, first_day, last_day))
     history = days.where(F.col("day") <= last_day)
-    calendar = Window.partitionBy("exchange").orderBy("day")
+    exchange = Window.partitionBy("exchange")
 
-    def seasonal_level(span: int) -> Column:
-        known = calendar.rowsBetween(1 - DAYS_PER_WEEK - span, -DAYS_PER_WEEK)
-        adjusted = F.sort_array(F.collect_list(F.try_divide("bids", "profile")).over(known))
-        return F.zeroifnull(_median(adjusted) * F.col("profile"))
+    def expected_from(first_week: int, last_week: int) -> Column:
+        weeks = exchange.orderBy("week").rangeBetween(first_week, last_week)
+        level = F.percentile_approx(F.try_divide("bids", "profile"), 0.5).over(weeks)
+        return F.zeroifnull(level * F.col("profile"))
 
+    recent = expected_from(-1, -1)
     candidates = {
-        "long_run": seasonal_level(_LONG_RUN_DAYS),
-        "recent": seasonal_level(_RECENT_DAYS),
-        "last_week": F.lag("bids", DAYS_PER_WEEK, 0).over(calendar),
+        "last_week": F.lag("bids", DAYS_PER_WEEK, 0).over(exchange.orderBy("day")),
+        "long_run": expected_from(-_LONG_RUN_WEEKS, -1),
+        "recent": recent,
+        "trend": recent + _TREND_DAMPING * (recent - expected_from(-2, -2)),
     }
-    scored = F.col("day").between(last_day - timedelta(days=_RECENT_DAYS - 1), last_day)
+    scored = F.col("week").between(-_SCORED_WEEKS, -1)
 
     def weight(candidate: str) -> Column:
         error = F.when(scored, F.pow(F.col(candidate) - F.col("bids"), 2))
-        return 1 / (1 + F.sum(error).over(Window.partitionBy("exchange")))
+        return 1 / (1 + F.median(error).over(exchange))
 
     blend = sum(F.col(name) * weight(name) for name in candidates) / sum(map(weight, candidates))
     return (
@@ -58,7 +64,10 @@ def forecast_week(bids: DataFrame, first_day: date, last_day: date) -> DataFrame
 
 
 def _daily_bids(bids: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """A row for every day of history and forecast, for each exchange seen in the history."""
+    """A row for every day of history and forecast, for each exchange seen in the history.
+
+    The forecast is ``week`` 0, and the weeks before it count backwards.
+    """
     end = last_day + timedelta(days=DAYS_PER_WEEK)
     day = utc_date(F.col("datetime"))
     counted = bids.where(F.col("exchange").isNotNull() & F.col("bids").isNotNull())
@@ -77,6 +86,7 @@ def _daily_bids(bids: DataFrame, first_day: date, last_day: date) -> DataFrame:
         .select(
             "exchange",
             "day",
+            F.ceil(F.datediff("day", F.lit(end)) / DAYS_PER_WEEK).alias("week"),
             F.weekday("day").alias("weekday"),
             F.zeroifnull(F.try_element_at("bids_by_day", "day")).alias("bids"),
         )
@@ -84,10 +94,6 @@ def _daily_bids(bids: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 
 def _weekday_profile(history: DataFrame) -> DataFrame:
-    """The mean daily bids on each weekday, pooled because small exchanges are too noisy alone."""
-    return history.groupBy("weekday").agg(F.greatest(F.avg("bids"), F.lit(0.0)).alias("profile"))
-
-
-def _median(ordered: Column) -> Column:
-    size = F.size(ordered)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+    """The usual bids on each weekday, pooled because small exchanges are too noisy alone."""
+    market = history.groupBy("weekday", "day").agg(F.sum("bids").alias("bids"))
+    return market.groupBy("weekday").agg(F.greatest(F.median("bids"), F.lit(0.0)).alias("profile"))

@@ -13,6 +13,7 @@ from bidloom.storage import checkpoint
 RATES = {"bid_rate": "bids", "timeout_rate": "timeouts", "revenue_rate": "revenue"}
 
 _TRADERS_PER_TASK = 250_000
+_MIN_TASKS = 8
 
 # A rate that varies by less than this share of its mean differs only by floating-point error.
 _CONSTANT_SPREAD = 1e-12
@@ -35,7 +36,7 @@ def segment_traders(
     # on data and seed alone, not on the cluster or on how the input was divided.
     features = array_to_vector(F.array(*(_standardised(rate, overall) for rate in RATES)))
     points = checkpoint(
-        rates.repartition(overall.traders // _TRADERS_PER_TASK + 1, "traderid")
+        rates.repartition(max(overall.traders // _TRADERS_PER_TASK, _MIN_TASKS), "traderid")
         .sortWithinPartitions("traderid")
         .withColumn("features", features)
     )

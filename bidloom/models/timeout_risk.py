@@ -9,8 +9,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +28,10 @@ _BANDS_PER_DOUBLING = 8
 _PRIOR_STRENGTH = 20
 _MAX_LOG_ODDS = 15.0
 
+# Requests in one cell may all come from one incident, so each further one says less. At this share
+# of all requests, those of a cell count half.
+_HALF_WEIGHT_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class TimeoutRisk:
@@ -68,21 +72,31 @@ def fit_timeout_risk(records: DataFrame, max_effects: int = 128) -> TimeoutRisk:
     indicators = (_one_hot(column, values) for column, values in known.items())
     features = array_to_vector(F.concat(*indicators, F.array(*_time_features(F.col("band")))))
 
-    # One imagined request of each outcome keeps the fit defined when the records lack either.
-    prior = records.sparkSession.sql("SELECT 2L AS requests, 1L AS timeouts")
-    trials = cells.unionByName(prior, allowMissingColumns=True).withColumns(
-        {"features": features, "label": F.col("timeouts") / F.col("requests")}
+    all_requests = cells.agg(F.sum("requests")).first()[0] or 1
+    # This solver searches along each step. The one of the generalised linear model does not, and
+    # diverges on large cells without timeouts.
+    solver = LogisticRegression(
+        weightCol="weight", regParam=_PRIOR_STRENGTH / all_requests, standardization=False
     )
-    penalty = _PRIOR_STRENGTH / trials.agg(F.sum("requests")).first()[0]
-    fitted = GeneralizedLinearRegression(
-        family="binomial", weightCol="requests", regParam=penalty, tol=1e-4
-    ).fit(trials)
+    fitted = solver.fit(_outcomes(cells, all_requests).withColumn("features", features))
 
     weights = iter(fitted.coefficients.toArray().tolist())
     effects = {column: {value: next(weights) for value in known[column]} for column in known}
     return TimeoutRisk(fitted.intercept, effects, tuple(weights))
 
 
+def _outcomes(cells: DataFrame, all_requests: int) -> DataFrame:
+    """Each cell twice, with the ``weight`` of its answered requests and of its timeouts."""
+    # One imagined request of each outcome keeps the fit defined when the records lack either.
+    imagined = cells.sparkSession.sql("SELECT 2L AS requests, 1L AS timeouts")
+    requests, timeouts = F.col("requests"), F.col("timeouts")
+    discount = 1 + requests / (_HALF_WEIGHT_SHARE * all_requests)
+    weights = F.array((requests - timeouts) / discount, timeouts / discount)
+    return cells.unionByName(imagined, allowMissingColumns=True).select(
+        "*", F.posexplode(weights).alias("label", "weight")
+    )
+
+
 def _busiest(cells: DataFrame, column: str, limit: int) -> list[str]:
     totals = cells.dropna(subset=[column]).groupBy(column).agg(F.sum("requests").alias("requests"))
     return [row[0] for row in totals.orderBy(*largest_first("requests", column)).take(limit)]

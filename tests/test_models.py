@@ -108,6 +108,17 @@ def test_timeout_risk_recovers_known_effects(spark):
     assert records.agg(F.max(F.abs(error))).first()[0] < 0.001
 
 
+@pytest.mark.parametrize("avg_time", [None, 200.0])
+def test_timeout_risk_is_not_thrown_by_a_flood_of_one_record(spark, data_dir, avg_time):
+    columns = ("exchange", "device", "avg_time", "requests", "timeouts")
+    records = usable_records(load_clean_bids(spark, data_dir)).select(*columns)
+    busiest = records.groupBy(*columns[:2]).count().orderBy(F.desc("count")).limit(1)
+    half = records.agg(F.sum("requests")).first()[0] // 2
+    flood = busiest.select(*columns[:2], F.lit(avg_time), F.lit(half), F.lit(0))
+    shift = fit_timeout_risk(records.union(flood)).chance() - fit_timeout_risk(records).chance()
+    assert records.agg(F.avg(F.abs(shift))).first()[0] < 0.01
+
+
 @pytest.mark.parametrize("timeouts", [[], [0, 0], [10], [0, 3, 10]])
 def test_timeout_risk_exists_for_any_record_after_any_training(spark, timeouts):
     model = fit_timeout_risk(clean(raw_frame(spark, [{"timeouts": n} for n in timeouts])))
@@ -146,3 +157,15 @@ def test_forecast_follows_a_change_of_level_and_fills_missing_days(spark):
     assert [row.forecast_bids for row in grown] == pytest.approx([1000] * 7, rel=0.01)
     assert [row.forecast_bids for row in refunds] == [0] * 7
     assert [(row.actual_bids, row.last_week_bids) for row in once[:3]] == [(0, 0), (0, 7), (0, 0)]
+
+
+@pytest.mark.parametrize("burst_day", [10, 38, 45])
+def test_forecast_is_not_spoilt_by_one_burst(spark, burst_day):
+    records = [
+        {"datetime": str(FIRST_DAY + timedelta(day)), "bids": 5000 if day == burst_day else 100}
+        for day in range(49)
+    ]
+    forecast = forecast_week(clean(raw_frame(spark, records)), FIRST_DAY, LAST_DAY)
+    ordinary = forecast.where(F.col("last_week_bids") == 100).collect()
+    assert len(ordinary) >= 6
+    assert [row.forecast_bids for row in ordinary] == pytest.approx([100] * len(ordinary))
