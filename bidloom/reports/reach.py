@@ -1,6 +1,6 @@
 """Estimates of how many traders are active and which ones dominate, from fixed-size sketches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.periods import DAYS_PER_WEEK, utc_date
@@ -24,7 +24,7 @@ def daily_reach(bids: DataFrame) -> DataFrame:
         F.col("day").cast("string"),
         "exchange",
         "records",
-        F.hll_sketch_estimate("sketch").alias("traders"),
+        _estimate(F.col("sketch")).alias("traders"),
     )
 
 
@@ -40,7 +40,7 @@ def rolling_reach(sketches: DataFrame, days: int = DAYS_PER_WEEK) -> DataFrame:
         .agg(
             F.max("day").alias("day"),
             F.count("*").cast("int").alias("days_with_data"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"traders_{days}d"),
+            _estimate(F.hll_union_agg("sketch")).alias(f"traders_{days}d"),
         )
         .where(F.unix_date("day") == F.col("window_end"))
         .select("exchange", F.col("day").cast("string"), "days_with_data", f"traders_{days}d")
@@ -54,3 +54,12 @@ def heavy_traders(bids: DataFrame, min_share: float = 0.005, error: float = 0.00
     records that have a trader.
     """
     return frequent_values(bids, "traderid", min_share, error)
+
+
+def _estimate(sketch: Column) -> Column:
+    """An estimate that depends on nothing but the set of traders.
+
+    Until a sketch has been merged, it uses an estimator that also depends on the order of its
+    input. A union with itself adds no trader and ends that.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.parsing import is_blank, parse_integer, parse_number, parse_timestamp
 from bidloom.schema import BID_SCHEMA, TYPED_FIELDS
+from bidloom.sources.inbox import BATCH_BYTES, watch
 
 _DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "header": "false"}
 # Left to guess the line ending, Spark would take a carriage return within quotes for it.
@@ -44,18 +45,11 @@ def read_csv(spark: SparkSession, folder: str, *, multi_line: bool = False) -> D
 
 
 def stream_csv(
-    spark: SparkSession,
-    folder: str,
-    *,
-    multi_line: bool = False,
-    max_files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, *, multi_line: bool = False, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The typed records of the CSV files that are in a folder or arrive there later."""
     options = _MULTI_LINE if multi_line else _DIALECT
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**options)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _typed(reader.csv(folder))
+    return _typed(watch(spark, _TEXT_SCHEMA, batch_bytes).options(**options).csv(folder))
 
 
 def parse_csv_lines(lines: DataFrame, column: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from bidloom.functions.parsing import decode_utf8
 from bidloom.session import session_settings
+from bidloom.sources.inbox import BATCH_BYTES, watch
 
 
 def read_parquet(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
@@ -38,13 +39,10 @@ def _decoded(frame: DataFrame, *kinds: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, folder: str, schema: StructType, *, max_files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that are in a folder or arrive there later."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    return watch(spark, schema, batch_bytes).parquet(folder)
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:

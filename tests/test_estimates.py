@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bidloom.operators.queries import stratified_bid_sample
 from bidloom.plans.queries import approx_rolling_reach
 from bidloom.reports import queries
-from bidloom.reports.reach import daily_trader_sketches
+from bidloom.reports.reach import daily_reach, daily_trader_sketches, rolling_reach
 from bidloom.tables import load_clean_bids, load_table
 from tests.support import rows_of, utc
 
@@ -46,6 +46,15 @@ def test_a_sketch_of_very_many_traders_is_small_and_accurate(spark):
     assert_close_count(estimate, 500_000)
 
 
+def test_estimates_of_many_traders_ignore_order_repeats_and_partitioning(spark):
+    traders = spark.range(20_000, numPartitions=1).toDF("traderid")
+    records = traders.withColumns({"exchange": F.lit("X"), "datetime": F.lit(utc("2025-03-03"))})
+    layouts = (records, records.sortWithinPartitions(F.desc("traderid")), records.union(records))
+    daily = {daily_reach(rows).first().traders for rows in layouts}
+    weekly = {rolling_reach(daily_trader_sketches(rows)).first().traders_7d for rows in layouts}
+    assert len(daily | weekly) == 1
+
+
 def test_rolling_reach(spark, any_dir):
     groups = values_by_day_and_exchange(spark, any_dir, "traderid")
     active = {key: ids for key, values in groups.items() if key[0] and (ids := {*values} - {None})}
