@@ -14,7 +14,7 @@ from bidloom.sources.jdbc_slices import read_in_slices
 from bidloom.sources.json_files import read_json_documents, read_json_lines
 from bidloom.sources.parquet_files import read_parquet, write_parquet
 from bidloom.sources.synthetic import synthetic_bids
-from bidloom.sources.versioned import read_versioned
+from bidloom.sources.versioned import VersionedTable, read_versioned
 from bidloom.sources.xml_files import read_xml_documents
 from bidloom.tables import load_star
 
@@ -127,6 +127,13 @@ def show_table(spark: SparkSession, path: str, target: str | None = None) -> Non
     _show_or_store(read_versioned(spark, path), target)
 
 
+def list_superseded(spark: SparkSession, path: str) -> None:
+    """List the folders that a versioned table no longer needs, for a retention policy."""
+    table = VersionedTable(spark, path)
+    for commit in table.superseded():
+        print(table.location(commit))
+
+
 def _records(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path).withColumnRenamed("avgtime", "avg_time")
 
@@ -161,4 +168,5 @@ JOBS = {
     "generate": generate,
     "query": run_query,
     "show": show_table,
+    "superseded": list_superseded,
 }

@@ -21,6 +21,8 @@ _TIME = (
 # Supplies the missing fields of a local time, and is itself unreadable.
 _TIME_PADDING = "yyyy-01-01 00:00:00"
 
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
+
 
 def parse_timestamp(text: Column) -> Column:
     """Read an ISO date or date-time. Without a zone it is UTC, whatever the session's zone."""
@@ -33,14 +35,17 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def _is_plain_utc_time(text: Column) -> Column:
-    """Spot ``yyyy-MM-dd HH:mm:ss``, nearly all times, at a fraction of the pattern's cost."""
+    """Spot ``yyyy-MM-dd HH:mm:ss[.fraction]``, nearly all times, far faster than the pattern."""
+    seconds = F.substring(text, len("yyyy-MM-dd HH:mm:"), len(":ss"))
+    fraction = F.substr(text, F.lit(len("yyyy-MM-dd HH:mm:ss.")))
+    has_fraction = (fraction > ".") & (F.rtrim(fraction, F.lit(digits)) == ".")
     return (
-        F.current_timezone().isin("UTC", "Etc/UTC")
-        & (F.octet_length(text) == len(_TIME_PADDING))
+        F.current_timezone().isin(*_UTC_NAMES)
+        & (text >= "0001")
         & (F.instr(text, "-") == len("yyyy-"))
         & (F.instr(text, ":") == len("yyyy-MM-dd HH:"))
-        & (F.rtrim(F.substring(text, len("yyyy-MM-dd HH:mm:"), 3), F.lit(digits)) == ":")
-        & (text >= "0001")
+        & (F.rtrim(seconds, F.lit(digits)) == ":")
+        & ((F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss")) | has_fraction)
     )
 
 

@@ -1,5 +1,7 @@
 """From raw to clean to typed bid records. No step drops a row or shuffles."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -24,9 +26,7 @@ def clean(raw: DataFrame) -> DataFrame:
     Fields that already have their type, and columns that are no bid fields, pass through.
     """
     texts = {name.lower() for name, kind in raw.dtypes if kind == "string"}
-    return raw.withColumns(
-        {field: parse(F.col(field)) for field, parse in _PARSERS.items() if field in texts}
-    )
+    return raw.withColumns({field: _parsed(field) for field in _PARSERS if field in texts})
 
 
 def conform(records: DataFrame) -> DataFrame:
@@ -46,3 +46,9 @@ def conform(records: DataFrame) -> DataFrame:
         return value.cast(field.dataType).alias(field.name)
 
     return records.select(*map(typed, BID_SCHEMA))
+
+
+@cache
+def _parsed(field: str) -> Column:
+    """Nearly every job starts with these expressions, and building one takes many JVM calls."""
+    return _PARSERS[field](F.col(field))

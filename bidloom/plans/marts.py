@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from bidloom.operators.relational import where_parsed
 from bidloom.operators.star import Star
-from bidloom.operators.summary import DAILY_SUMMARY, SummarySpec, finish, roll_up, subtotals
+from bidloom.operators.summary import (
+    DAILY_SUMMARY,
+    SummarySpec,
+    finish,
+    roll_up,
+    subtotals,
+    with_means,
+)
 from bidloom.reports.reach import daily_trader_sketches
 from bidloom.reports.star import yearly_growth
 from bidloom.sources.versioned import VersionedTable
@@ -38,11 +45,14 @@ def store_summary_cascade(
 
     Only the first is built from the records; each other one comes from the table before it.
     """
+
+    def store(totals: DataFrame, grain: str) -> DataFrame:
+        return _rebuild(with_means(totals, spec), f"{folder}/{grain}")
+
     finest = grains[0]
-    stored = {finest: _rebuild(subtotals(records, spec.per(finest)), f"{folder}/{finest}")}
+    stored = {finest: store(subtotals(records, spec.per(finest)), finest)}
     for finer, grain in pairwise(grains):
-        totals = roll_up(stored[finer], spec.per(finer), grain)
-        stored[grain] = _rebuild(totals, f"{folder}/{grain}")
+        stored[grain] = store(roll_up(stored[finer], spec.per(finer), grain), grain)
     return {grain: finish(totals, spec.per(grain)) for grain, totals in stored.items()}
 
 

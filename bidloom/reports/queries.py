@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bidloom.reports import deliveries, exchanges, latency, overlap, quality, reach, star, traders
 from bidloom.sources.json_files import inspect_json_documents, parse_json_documents
-from bidloom.sources.xml_files import inspect_xml_documents, parse_xml_documents
+from bidloom.sources.xml_files import inspect_xml_documents, split_xml_documents
 from bidloom.tables import load_clean_bids, load_star, load_table
 
 # The product category and supplier region that order reports cover unless told otherwise.
@@ -110,7 +110,7 @@ def records_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.record_counts(
         {
             "json": parse_json_documents(json_files, "file_text"),
-            "xml": parse_xml_documents(xml_files, "file_text"),
+            "xml": split_xml_documents(xml_files, "file_text"),
             "table": load_table(spark, data_dir, "bid_records"),
         }
     )

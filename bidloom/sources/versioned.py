@@ -125,25 +125,33 @@ class VersionedTable:
             increment = stored.unionByName(increment).groupBy(*self.keys).agg(*combine)
         self.upsert(increment, label)
 
+    def superseded(self, grace: int = 0) -> list[Commit]:
+        """The commits that no reader has needed for the last ``grace`` commits."""
+        settled = self.commits()[: -grace or None]
+        return settled[: len(settled) - len(_since_last_replace(settled))]
+
     def expire(self, grace: int) -> None:
-        """Remove commits that this object wrote and that were superseded ``grace`` commits ago.
+        """Remove the ``superseded`` commits that this object wrote, and forget their labels.
 
-        Their labels are forgotten with them. Commits of earlier runs are never removed.
+        Commits of earlier runs are never removed.
         """
-        settled = self.commits()[: -grace or None]
-        for commit in settled[: len(settled) - len(_since_last_replace(settled))]:
+        for commit in self.superseded(grace):
             if self._markers.made(commit.marker):
                 self._markers.remove(commit.marker)
                 self._data.remove(commit.folder)
 
+    def location(self, commit: Commit) -> str:
+        """The Parquet folder of a commit."""
+        return f"{self._data.path}/{commit.folder}"
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self._data.path}/{c.folder}" for c in commits))
+        return self.spark.read.parquet(*map(self.location, commits))
 
     def _commit(self, kind: str, rows: DataFrame, label: str) -> None:
         earlier = self.commits()
         number = earlier[-1].number + 1 if earlier else 1
         commit = Commit(number, kind, self._data.new_name(kind), label)
-        rows.write.parquet(f"{self._data.path}/{commit.folder}")
+        rows.write.parquet(self.location(commit))
         if self.commits() != earlier:
             raise RuntimeError(f"another writer changed {self.path}; nothing was published")
         self._markers.touch(commit.marker)

@@ -29,11 +29,16 @@ def read_xml_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_xml_documents(documents: DataFrame, column: str) -> DataFrame:
     """Read clean records from a landing table that holds each file's text in ``column``."""
-    elements = documents.select(F.explode(_row_elements(column)).alias("element"))
+    elements = split_xml_documents(documents, column)
     row = F.from_xml("element", _ROW_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED})
     return _clean_rows(elements.select(F.inline(F.array(row))).where(F.col(_MALFORMED).isNull()))
 
 
+def split_xml_documents(documents: DataFrame, column: str) -> DataFrame:
+    """The text of every complete row as ``element``, which is enough for counting them."""
+    return documents.select(F.explode(_row_elements(column)).alias("element"))
+
+
 def inspect_xml_documents(documents: DataFrame, column: str) -> DataFrame:
     """Add each document's number of complete rows as ``records``, and whether it is ``whole``."""
     return documents.withColumns(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bidloom.operators.relational import join_groups
 from bidloom.sources.csv_files import stream_csv
 from bidloom.streaming.sinks import append_to_parquet, print_complete, publish_complete
 
@@ -25,6 +26,13 @@ def start_running_count(
     return publish_complete(counts, path, every=every)
 
 
+def counts_since_stop(at_stop: DataFrame, current: DataFrame) -> DataFrame:
+    """The current counts beside those stored when the stream last stopped, to check a restart."""
+    earlier = at_stop.withColumnRenamed("count", "count_at_stop")
+    both = join_groups(current, earlier, ["exchange"], "left").fillna({"count_at_stop": 0})
+    return both.select("exchange", "count_at_stop", "count")
+
+
 def start_landing(
     spark: SparkSession, folder: str, path: str, *, every: str | None = None
 ) -> StreamingQuery:

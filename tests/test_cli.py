@@ -13,7 +13,7 @@ from bidloom.cli import main
 from bidloom.plans.daily_table import read_by_day
 from bidloom.plans.upserts import read_directory, read_summary
 from bidloom.sources.jdbc import read_table
-from bidloom.sources.versioned import read_versioned
+from bidloom.sources.versioned import VersionedTable, read_versioned
 from tests.support import assert_rows, feed_frame, raw_frame
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -105,6 +105,16 @@ def test_marts_are_built_and_exported(spark, awkward_dir, tmp_path):
         assert_rows(spark.read.parquet(f"{table}-plain"), read_versioned(spark, str(table)))
 
 
+def test_only_folders_that_a_table_does_not_read_are_superseded(spark, tmp_path, capsys):
+    table = VersionedTable(spark, str(tmp_path))
+    for write in (table.replace, table.append, table.replace, table.append):
+        write(spark.range(1))
+    run("superseded", tmp_path)
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == 2
+    assert not any(folder in file for folder in listed for file in table.read().inputFiles())
+
+
 @pytest.mark.parametrize(
     ("job", "arguments", "rows"),
     [

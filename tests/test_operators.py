@@ -51,6 +51,12 @@ def test_rolled_up_hours_equal_a_direct_summary(spark, awkward_dir, grain):
     assert_rows(finish(rolled, coarse), summarize(records, coarse))
 
 
+def test_a_summary_needs_neither_dimensions_nor_means(spark):
+    records = clean(raw_frame(spark, [{}, {}, {"datetime": None}]))
+    spec = SummarySpec("datetime", "year", [], {"bids": "sum"})
+    assert_rows(summarize(records, spec), [("2025", 10), (None, 5)])
+
+
 def test_impossible_summaries_are_refused(spark):
     with pytest.raises(ValueError, match="grain"):
         DAILY_SUMMARY.per("fortnight")

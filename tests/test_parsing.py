@@ -39,6 +39,7 @@ TIMES = {
     **dict.fromkeys(["2025-02-29", "2025-02-30 10:00:00", "2025-03-09 24:00:00", "2025-13-01"]),
     **dict.fromkeys(["0000-00-00 00:00:00", "0000-01-01 00:00:00", "09/03/2025 02:30", "12:30"]),
     **dict.fromkeys(["20255-3-09 02:30:00", "2025-03-09 02:30:0Z", "2025-03-09 02:3:0.5"]),
+    **dict.fromkeys(["2025-03-09 02:30:00.", "2025-03-09 02:30:00.5 CET", "2025-03-09 02:30:001"]),
     **dict.fromkeys(["2025-03-09 02:30:00 PST", "2025-3-9", "now", "unknown", "", None]),
 }
 NUMBERS = {

@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from bidloom.operators.cleaning import clean
-from bidloom.operators.summary import summarize
+from bidloom.operators.summary import DAILY_SUMMARY, summarize
 from bidloom.plans import daily_table, etl, marts, upserts, validation
+from bidloom.sources.versioned import read_versioned
 from bidloom.tables import load_clean_bids, load_star, load_table
 from tests.support import assert_rows, interrupted_commit, raw_frame, rows_of, utc
 
@@ -89,3 +90,10 @@ def test_a_late_old_record_does_not_rename_a_trader(spark, tmp_path):
 def test_a_mart_replaces_the_earlier_one(spark, awkward_dir, empty_dir, tmp_path):
     assert not marts.store_brand_revenue(load_star(spark, awkward_dir), str(tmp_path)).isEmpty()
     assert marts.store_brand_revenue(load_star(spark, empty_dir), str(tmp_path)).isEmpty()
+
+
+def test_every_stored_level_of_a_cascade_holds_the_means_of_records(spark, awkward_dir, tmp_path):
+    records = load_clean_bids(spark, awkward_dir)
+    for grain in marts.store_summary_cascade(records, str(tmp_path)):
+        direct = summarize(records, DAILY_SUMMARY.per(grain))
+        assert_rows(read_versioned(spark, f"{tmp_path}/{grain}").select(*direct.columns), direct)
