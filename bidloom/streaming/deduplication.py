@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bidloom.schema import TYPED_FIELDS
 from bidloom.sources.versioned import VersionedTable
 from bidloom.streaming.sinks import commit_batches
+from bidloom.streaming.state import large_state
 
 
 def start_deduplication(feed: DataFrame, path: str, *, every: str | None = None) -> StreamingQuery:
@@ -25,5 +26,5 @@ def start_deduplication(feed: DataFrame, path: str, *, every: str | None = None)
     )
     table = VersionedTable(feed.sparkSession, path)
     return commit_batches(
-        first_seen, table, table.append, mode="update", large_state=True, every=every
+        first_seen, table, table.append, mode="update", state=large_state, every=every
     )

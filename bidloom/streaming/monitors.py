@@ -15,6 +15,7 @@ from bidloom.reports.exchanges import (
 from bidloom.reports.traders import trader_totals
 from bidloom.storage import scratch_table
 from bidloom.streaming.sinks import publish_complete
+from bidloom.streaming.state import large_state
 
 
 def timeout_baselines(history: DataFrame) -> DataFrame:
@@ -59,6 +60,6 @@ def start_leaderboard(
         trader_totals(feed),
         path,
         prepare=lambda totals: first_rows(totals, order, limit),
-        large_state=True,
+        state=large_state,
         every=every,
     )

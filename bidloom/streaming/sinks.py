@@ -5,26 +5,19 @@ parted by accident: starting it again on the same folder resumes it. With ``ever
 ``"1 minute"``) a stream runs until it is stopped; without, it works off what has arrived and ends.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidloom.session import session_settings
 from bidloom.sources.versioned import VersionedTable
 from bidloom.storage import scratch_path, scratch_scope
+from bidloom.streaming.state import small_state
 
 BatchStep = Callable[[DataFrame], DataFrame]
-
-# State that grows with the data belongs on the executors' disks, not in their heaps.
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows for a metric would cost a lookup before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+StateSettings = Callable[[SparkSession], Mapping[str, str]]
 
 # For how many further commits a superseded one stays, so that running readers can finish.
 _GRACE_COMMITS = 32
@@ -32,9 +25,11 @@ _GRACE_COMMITS = 32
 
 def print_complete(results: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Print the whole result of a streaming aggregation after every batch."""
+    spark = results.sparkSession
     writer = results.writeStream.outputMode("complete").format("console")
     writer = writer.options(truncate=False, numRows=2**31 - 2)
-    return _start(writer, scratch_path(results.sparkSession, "console"), every)
+    with session_settings(spark, small_state(spark)):
+        return _start(writer, scratch_path(spark, "console"), every)
 
 
 def append_to_parquet(rows: DataFrame, path: str, *, every: str | None = None) -> StreamingQuery:
@@ -47,7 +42,7 @@ def publish_complete(
     path: str,
     *,
     prepare: BatchStep = lambda batch: batch,
-    large_state: bool = False,
+    state: StateSettings = small_state,
     every: str | None = None,
 ) -> StreamingQuery:
     """After every batch, replace a versioned table with ``prepare`` of the whole result."""
@@ -57,7 +52,7 @@ def publish_complete(
         table,
         lambda batch, label: table.replace(prepare(batch), label),
         mode="complete",
-        large_state=large_state,
+        state=state,
         every=every,
     )
 
@@ -67,7 +62,9 @@ def upsert_changes(
 ) -> StreamingQuery:
     """After every batch, upsert just the groups that it changed into a versioned table."""
     table = VersionedTable(results.sparkSession, path, keys)
-    return commit_batches(results, table, table.upsert, mode="update", every=every)
+    return commit_batches(
+        results, table, table.upsert, mode="update", state=small_state, every=every
+    )
 
 
 def commit_batches(
@@ -76,7 +73,7 @@ def commit_batches(
     commit: Callable[[DataFrame, str], None],
     *,
     mode: str = "append",
-    large_state: bool = False,
+    state: StateSettings | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Have ``commit`` apply each batch to ``table`` under a label, exactly once."""
@@ -92,9 +89,7 @@ def commit_batches(
             table.expire(_GRACE_COMMITS)
 
     spark = rows.sparkSession
-    defaults = _LARGE_STATE_SETTINGS if large_state else {}
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, unset):
+    with session_settings(spark, state(spark) if state else {}):
         return _start(rows.writeStream.outputMode(mode).foreachBatch(apply), table.path, every)
 
 
