@@ -74,6 +74,7 @@ _PARAMETERS = {
     "jsonl_folder": {"help": "files with one JSON record per line"},
     "xml_folder": {"help": "XML files with one <row> per record"},
     "csv_folder": {"help": "header-less CSV files of typed records"},
+    "multi_line": {"action": "store_true", "help": "allow line breaks within quoted CSV fields"},
     "feed": {"help": "the folder in which the feed's Parquet files arrive"},
     # Outputs
     "target": {"help": "a Parquet folder that must not exist yet"},

@@ -15,15 +15,26 @@ _POLL_SECONDS = 0.2
 
 
 def running_count(
-    spark: SparkSession, csv_folder: str, path: str | None = None, every: str | None = None
+    spark: SparkSession,
+    csv_folder: str,
+    path: str | None = None,
+    multi_line: bool = False,
+    every: str | None = None,
 ) -> None:
     """Count the records per exchange in arriving CSV files, on the console or in a table."""
-    _supervise(counts.start_running_count(spark, csv_folder, path, every=every))
+    query = counts.start_running_count(spark, csv_folder, path, multi_line=multi_line, every=every)
+    _supervise(query)
 
 
-def land(spark: SparkSession, csv_folder: str, path: str, every: str | None = None) -> None:
+def land(
+    spark: SparkSession,
+    csv_folder: str,
+    path: str,
+    multi_line: bool = False,
+    every: str | None = None,
+) -> None:
     """Land arriving CSV files in a typed Parquet table."""
-    _supervise(counts.start_landing(spark, csv_folder, path, every=every))
+    _supervise(counts.start_landing(spark, csv_folder, path, multi_line=multi_line, every=every))
 
 
 def live_summary(spark: SparkSession, feed: str, path: str, every: str | None = None) -> None:

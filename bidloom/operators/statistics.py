@@ -54,6 +54,8 @@ def sigma_clip(
     moments, limits = _moments(), _limits(sigmas)
     has_outliers = (F.col("low") > F.col("smallest")) | (F.col("high") < F.col("largest"))
     within_limits = F.col("value").between(F.col("low"), F.col("high"))
+    # The point of the range nearest to zero: subtracting it costs no value any of its digits.
+    centre = F.greatest("low", F.least("high", F.lit(0.0))).alias("centre")
 
     def describe(kept: DataFrame) -> DataFrame:
         return scratch_table(kept.groupBy(*keys).agg(*moments).withColumns(limits), "moments")
@@ -63,7 +65,7 @@ def sigma_clip(
         unsettled = history[-1].where(has_outliers)
         if unsettled.isEmpty():
             break
-        ranges = unsettled.select(*keys, "low", "high", F.col("mean").alias("centre"))
+        ranges = unsettled.select(*keys, "low", "high", centre)
         history.append(describe(join_groups(values, ranges, keys).where(within_limits)))
 
     numbered = (each.withColumn("passes", F.lit(passes)) for passes, each in enumerate(history))

@@ -1,4 +1,7 @@
-"""Jobs on a folder in which CSV bid files arrive."""
+"""Jobs on a folder in which CSV bid files arrive.
+
+Every line is a record, unless ``multi_line`` allows line breaks within quotes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,13 +17,18 @@ def records_per_exchange(typed: DataFrame) -> DataFrame:
 
 
 def start_running_count(
-    spark: SparkSession, folder: str, path: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    path: str | None = None,
+    *,
+    multi_line: bool = False,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Count the records per exchange in a watched folder, emitting all counts after each batch.
 
     With a ``path`` they go to that versioned table and survive a restart; without, to the console.
     """
-    counts = records_per_exchange(stream_csv(spark, folder))
+    counts = records_per_exchange(stream_csv(spark, folder, multi_line=multi_line))
     if path is None:
         return print_complete(counts, every=every)
     return publish_complete(counts, path, every=every)
@@ -34,7 +42,12 @@ def counts_since_stop(at_stop: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def start_landing(
-    spark: SparkSession, folder: str, path: str, *, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    path: str,
+    *,
+    multi_line: bool = False,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Land each line of a watched folder exactly once in a typed Parquet table."""
-    return append_to_parquet(stream_csv(spark, folder), path, every=every)
+    return append_to_parquet(stream_csv(spark, folder, multi_line=multi_line), path, every=every)

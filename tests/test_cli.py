@@ -59,6 +59,14 @@ def test_generated_files_are_counted_landed_and_ingested(spark, deliveries, tmp_
     assert spark.read.parquet(f"{tmp_path}/all").count() == 54
 
 
+def test_published_text_with_line_breaks_is_landed_unchanged(spark, tmp_path):
+    feed = feed_frame(spark, [{"trader": "first line\nsecond line"}])
+    feed.write.parquet(f"{tmp_path}/records")
+    run("publish", tmp_path / "records", tmp_path / "inbox")
+    run("land", tmp_path / "inbox", tmp_path / "landed", "--multi-line")
+    assert_rows(spark.read.parquet(f"{tmp_path}/landed"), feed.drop("file_id", "arrived_at"))
+
+
 def test_jobs_on_stored_records(spark, tmp_path):
     records = tmp_path / "bid_records.parquet"
     raw_frame(spark, [{}, {"revenue": "pending"}]).write.parquet(str(records))

@@ -125,6 +125,7 @@ def test_sigma_clipping_equals_exact_arithmetic(spark):
         "exactly on the limit": [100.1] * 9 + [733.3],
         "just beyond it": [100.1] * 10 + [733.3],
         "far from zero": [1e9 + i % 3 for i in range(50)] + [1e9 + 40],
+        "one enormous outlier": [1e15] + [i / 7 for i in range(20)],
         "both sides": [-1e6, 1e6] + [float(i % 5) for i in range(60)],
         "never settles": [1.0, 2.0] * 10 + [20.0**power for power in range(1, 14)],
     }
