@@ -5,6 +5,8 @@ on the day the job happens to run. The patterns here narrow them to the document
 """
 
 import math
+from functools import reduce
+from operator import or_
 from string import digits
 
 from pyspark.sql import Column
@@ -17,6 +19,7 @@ _TIME = (
     r"\A *+((?!0000)\d{4}(?:-\d\d(?:-\d\d(?:[ T]\d\d(?::\d\d(?::\d\d(?:\.\d++)?)?)?)?)?)?+)"
     r"((?<=[ T:]\d\d|\.\d{1,18})(?:Z|[+-]\d\d(?::?\d\d)?))? *+\z"
 )
+_TIME_WITH_FRACTION = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d++\z"
 
 # Supplies the missing fields of a local time, and is itself unreadable.
 _TIME_PADDING = "yyyy-01-01 00:00:00"
@@ -34,26 +37,9 @@ def parse_timestamp(text: Column) -> Column:
     )
 
 
-def _is_plain_utc_time(text: Column) -> Column:
-    """Spot ``yyyy-MM-dd HH:mm:ss[.fraction]``, nearly all times, far faster than the pattern."""
-    seconds = F.substring(text, len("yyyy-MM-dd HH:mm:"), len(":ss"))
-    fraction = F.substr(text, F.lit(len("yyyy-MM-dd HH:mm:ss.")))
-    has_fraction = (fraction > ".") & (F.rtrim(fraction, F.lit(digits)) == ".")
-    return (
-        F.current_timezone().isin(*_UTC_NAMES)
-        & (text >= "0001")
-        & (F.instr(text, "-") == len("yyyy-"))
-        & (F.instr(text, ":") == len("yyyy-MM-dd HH:"))
-        & (F.rtrim(seconds, F.lit(digits)) == ":")
-        & ((F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss")) | has_fraction)
-    )
-
-
 def parse_number(text: Column) -> Column:
     """Read a decimal number, ``NaN`` or ``Infinity``. Commas and units are unreadable."""
-    # Nearly all numbers are just digits and a point, which is cheaper to see than the pattern.
-    plain = F.ltrim(text, F.lit(f".{digits}")) == ""
-    return F.when(plain | text.rlike(_NUMBER), text.try_cast("double"))
+    return _number(text, _ends_in_digit(text))
 
 
 def parse_integer(text: Column) -> Column:
@@ -66,7 +52,7 @@ def parse_currency(text: Column) -> Column:
 
     Everything before the ``$`` is ignored: ``US$7`` is 7 and ``$-5`` is -5, but ``-$5`` is 5.
     """
-    return parse_number(F.substring_index(text, "$", -1))
+    return _number(F.substring_index(text, "$", -1), _ends_in_digit(text))
 
 
 def decode_utf8(data: Column) -> Column:
@@ -82,3 +68,27 @@ def is_finite(number: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """Whether a text is empty or only spaces."""
     return F.ltrim(text) == ""
+
+
+def _number(text: Column, ends_in_digit: Column) -> Column:
+    # The cast's extra forms end in a letter or start with "0x", so most texts need no pattern.
+    plain = ends_in_digit & (text >= "1")
+    return F.when(plain | text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def _is_plain_utc_time(text: Column) -> Column:
+    """Spot ``yyyy-MM-dd HH:mm:ss[.fraction]``, nearly all times, which a cast reads directly."""
+    whole_seconds = (
+        (F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss"))
+        & (F.instr(text, "-") == len("yyyy-"))
+        & (F.instr(text, ":") == len("yyyy-MM-dd HH:"))
+        & (F.substring(text, len("yyyy-MM-dd HH:mm:"), 1) == ":")
+        & _ends_in_digit(text)
+    )
+    in_utc = F.current_timezone().isin(*_UTC_NAMES)
+    return in_utc & (text >= "1") & (whole_seconds | text.rlike(_TIME_WITH_FRACTION))
+
+
+def _ends_in_digit(text: Column) -> Column:
+    """Unlike a pattern or a substring, these tests do not copy the text."""
+    return reduce(or_, map(text.endswith, digits))

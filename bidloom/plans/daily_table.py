@@ -1,11 +1,11 @@
 """Clean bid records stored in one folder per UTC day, and the rebuilding of chosen days."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.functions.periods import day_label
+from bidloom.functions.periods import day_label, utc_date
 from bidloom.storage import Folder
 
 _NULL_DAY = "day=__HIVE_DEFAULT_PARTITION__"
@@ -29,16 +29,14 @@ def backfill(records: DataFrame, path: str, first_day: date, last_day: date) ->
 
     The files of all other days stay untouched, and repeating a backfill changes nothing.
     """
+    if last_day < first_day:
+        raise ValueError(f"the last day, {last_day}, lies before the first, {first_day}")
     spark = records.sparkSession
-    earlier_files = {
-        name: Folder(spark, f"{path}/{name}").names()
-        for name in _day_folders(spark, path)
-        if f"day={first_day}" <= name <= f"day={last_day}"
-    }
-
-    start = datetime.combine(first_day, time.min, UTC)
-    end = datetime.combine(last_day, time.max, UTC)
-    rebuilt = _by_day(records.where(F.col("datetime").between(start, end)))
+    days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
+    stored = {f"day={day}" for day in days}.intersection(_day_folders(spark, path))
+    earlier_files = {name: Folder(spark, f"{path}/{name}").names() for name in stored}
+
+    rebuilt = _by_day(records.where(utc_date(F.col("datetime")).isin(days)))
     writer = rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day").parquet(path)
 

@@ -4,7 +4,9 @@ Every line that is not blank is a record. Empty, missing and unreadable fields a
 ones are ignored. Text is not trimmed, and nothing is cleaned: a revenue with ``$`` is unreadable.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.functions.parsing import is_blank, parse_integer, parse_number, parse_timestamp
@@ -72,6 +74,9 @@ def publish_csv(typed: DataFrame, folder: str, files: int) -> None:
 
 
 def _typed(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        *(_PARSERS[f.dataType.simpleString()](F.col(f.name)).alias(f.name) for f in BID_SCHEMA)
-    )
+    return texts.select(*_typed_fields())
+
+
+@cache
+def _typed_fields() -> list[Column]:
+    return [_PARSERS[f.dataType.simpleString()](F.col(f.name)).alias(f.name) for f in BID_SCHEMA]

@@ -55,6 +55,14 @@ def test_a_filter_on_a_parsed_value_does_not_repeat_the_parser(plan):
     assert plan("revenue_regression").count("RLIKE") == 1
 
 
+@pytest.mark.parametrize("name", ["typed_bids", "daily_measures", "approx_latency_quantiles"])
+def test_generated_parsing_code_is_short_enough_for_the_jit_compiler(spark, data_dir, capsys, name):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        QUERIES[name](spark, data_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_groups_are_trimmed_before_they_are_shuffled_for_ranking(plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan("top_traders_per_exchange"))
 
