@@ -28,15 +28,21 @@ def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            details = _PARAMETERS[parameter.name]
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, **details)
-            else:
-                option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, default=parameter.default, **details)
+            _add_argument(command, parameter)
     return parser
 
 
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    details = dict(_PARAMETERS[parameter.name])
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, **details)
+        return
+    if type(parameter.default) in (int, str):
+        details["help"] += " (default: %(default)s)"
+    option = "--" + parameter.name.replace("_", "-")
+    command.add_argument(option, default=parameter.default, **details)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 

@@ -1,5 +1,7 @@
 """Ready-made queries that clean, summarise and sample the bid records of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.operators.cleaning import clean, conform
@@ -8,7 +10,7 @@ from bidloom.operators.ranking import largest_first
 from bidloom.operators.relational import query_view
 from bidloom.operators.sampling import stratified_sample
 from bidloom.operators.summary import DAILY_SUMMARY, SummarySpec, summarize, summarize_cube
-from bidloom.tables import load_clean_bids, load_table
+from bidloom.tables import load_bid_history, load_clean_bids, load_table
 
 MONTHLY_MARKETS = SummarySpec(
     time_column="datetime",
@@ -61,6 +63,12 @@ def monthly_market_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(load_clean_bids(spark, data_dir), MONTHLY_MARKETS)
 
 
+def monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All measures per month and exchange, from the old archive through to the live feed."""
+    spec = replace(DAILY_SUMMARY, grain="month", dimensions=("exchange",))
+    return summarize(load_bid_history(spark, data_dir), spec)
+
+
 def measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary with every subtotal over day, exchange and device."""
     return summarize_cube(load_clean_bids(spark, data_dir), DAILY_SUMMARY)

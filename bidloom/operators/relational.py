@@ -1,6 +1,7 @@
-"""Small filters and joins that many jobs share."""
+"""Small filters, joins and unions that many jobs share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames. A column that a frame lacks is null for its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def query_view(frame: DataFrame, view: str, sql: str) -> DataFrame:
     """Make ``frame`` available to the session as ``view`` and answer ``sql`` over it."""
     frame.createOrReplaceTempView(view)

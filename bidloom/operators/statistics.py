@@ -5,13 +5,12 @@ makes far smaller than the records. Null, NaN and infinite values are left out.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.parsing import is_finite
-from bidloom.operators.relational import join_groups, where_parsed
+from bidloom.operators.relational import join_groups, union_by_name, where_parsed
 from bidloom.operators.skew import with_running_totals
 from bidloom.storage import scratch_table
 
@@ -71,7 +70,7 @@ def sigma_clip(
     numbered = (each.withColumn("passes", F.lit(passes)) for passes, each in enumerate(history))
     final = F.max(F.struct("passes", "kept", "mean", "stddev"))
     return (
-        reduce(DataFrame.unionByName, numbered)
+        union_by_name(numbered)
         .groupBy(*keys)
         .agg(F.max("kept").alias("records"), final.alias("final"))
         .select(*keys, "records", "final.kept", "final.passes", "final.mean", "final.stddev")

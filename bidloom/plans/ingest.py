@@ -1,13 +1,13 @@
 """Jobs that turn deliveries and old archives into stored bid tables."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.functions.periods import utc_date
 from bidloom.operators.cleaning import conform
+from bidloom.operators.relational import union_by_name
 from bidloom.reports.deliveries import control_totals
 from bidloom.sources.parquet_files import read_parquet, write_parquet
 
@@ -24,15 +24,16 @@ def ingest(sources: Mapping[str, DataFrame], target: str) -> DataFrame:
         conform(_intact(records)).withColumn("source", F.lit(name))
         for name, records in sources.items()
     )
-    table = write_parquet(reduce(DataFrame.unionByName, typed), target)
+    table = write_parquet(union_by_name(typed), target)
     totals = control_totals(table, "source", utc_date(F.col("datetime")).alias("day"))
     return totals.withColumn("day", F.col("day").cast("string"))
 
 
 def migrate_archive(spark: SparkSession, archive: str, target: str) -> DataFrame:
-    """Copy an old Parquet archive to a new table of typed records, and return that table.
+    """Copy an old Parquet archive to a new table of typed records.
 
-    Binary text is decoded and fields that the archive never had take the record's defaults.
+    Binary text is decoded and fields that the archive never had take the record's defaults. Returns
+    the new table.
     """
     return write_parquet(conform(read_parquet(spark, archive)), target)
 

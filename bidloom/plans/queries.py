@@ -5,11 +5,11 @@ incremental jobs are run as they would have been at a chosen moment and again on
 """
 
 from datetime import UTC, date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidloom.operators.relational import union_by_name
 from bidloom.plans import daily_table, ingest, marts, upserts, validation
 from bidloom.reports.deliveries import control_totals
 from bidloom.reports.reach import rolling_reach
@@ -63,7 +63,7 @@ def summary_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
         stored[grain].withColumnRenamed(grain, "period").select(F.lit(grain).alias("grain"), "*")
         for grain in ("day", "month")
     )
-    return reduce(DataFrame.unionByName, levels)
+    return union_by_name(levels)
 
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bidloom.operators.relational import where_parsed
 from bidloom.operators.summary import DAILY_SUMMARY, SummarySpec, added_up, finish, subtotals
+from bidloom.reports.traders import dated_name
 from bidloom.sources.versioned import VersionedTable, read_versioned
 
 
@@ -49,14 +50,13 @@ def merge_into_directory(records: DataFrame, path: str, increment: str) -> None:
         F.max("datetime").alias("last_seen"),
         F.count("*").alias("records"),
     )
-    newest_first = F.struct((-F.unix_micros("last_seen")).alias("age"), "trader")
     combine = [
         F.min("name").alias("name"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("records").alias("records"),
     ]
-    named = spellings.withColumn("name", F.when(F.col("trader") != "", newest_first))
+    named = spellings.withColumn("name", F.when(F.col("trader") != "", dated_name("last_seen")))
     table = VersionedTable(records.sparkSession, path, ["traderid"])
     table.accumulate(named.groupBy("traderid").agg(*combine), combine, _label(increment))
 

@@ -1,7 +1,6 @@
 """Reports on what senders deliver: how much, in which shape, how intact and how late."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from bidloom.functions.periods import (
     period_start,
     utc_date,
 )
-from bidloom.operators.relational import where_parsed
+from bidloom.operators.relational import union_by_name, where_parsed
 from bidloom.schema import DELIVERED_FIELDS
 
 
@@ -24,7 +23,7 @@ def record_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
         records.agg(F.lit(name).alias("source"), F.count("*").alias("records"))
         for name, records in sources.items()
     )
-    return reduce(DataFrame.unionByName, counts)
+    return union_by_name(counts)
 
 
 def control_totals(bids: DataFrame, *keys: Column | str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bidloom.operators.cleaning import clean
 from bidloom.operators.ranking import largest_first
+from bidloom.operators.summary import SummarySpec, added_up, finish, subtotals
 from bidloom.schema import RAW_FIELDS
 
 _PARSED_FIELDS = ("datetime", "revenue", "avg_time")
@@ -86,6 +87,19 @@ def spelling_variants(bids: DataFrame, fields: Sequence[str]) -> DataFrame:
     ).where(F.col("spelling") != F.col("usual_spelling"))
 
 
+def respelled_summary(bids: DataFrame, spec: SummarySpec) -> DataFrame:
+    """A summary in which the ``spelling_variants`` of a dimension count as the usual spelling.
+
+    Spellings are replaced in the subtotals, so the records themselves are never joined.
+    """
+    totals = subtotals(bids, spec)
+    for name in spec.dimensions:
+        usual = spelling_variants(bids, [name]).select("spelling", "usual_spelling")
+        totals = totals.join(usual.toDF(name, "_usual"), name, "left")
+        totals = totals.withColumn(name, F.coalesce("_usual", name)).drop("_usual")
+    return finish(totals.groupBy(*spec.keys).agg(*added_up(spec)), spec)
+
+
 def _stacked(frame: DataFrame, texts: Mapping[str, Column], name: str) -> DataFrame:
     """One row per record and ``field`` whose text is not null."""
     cells = (F.struct(F.lit(field).alias("field"), texts[field].alias(name)) for field in texts)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidloom.operators.summary import DAILY_SUMMARY
 from bidloom.reports import deliveries, exchanges, latency, overlap, quality, reach, star, traders
 from bidloom.sources.json_files import inspect_json_documents, parse_json_documents
 from bidloom.sources.xml_files import inspect_xml_documents, split_xml_documents
@@ -73,6 +74,11 @@ def trader_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return traders.cohort_retention(load_clean_bids(spark, data_dir))
 
 
+def trader_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which name each trader id went by in which days, for reports as of a past date."""
+    return traders.name_history(load_clean_bids(spark, data_dir))
+
+
 def trader_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trader id with the firm that shared names tie it to, and that firm's bids."""
     return traders.identity_groups(load_table(spark, data_dir, "bid_records"))
@@ -132,6 +138,11 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.spelling_variants(load_table(spark, data_dir, "bid_records"), fields)
 
 
+def respelled_daily_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary, with odd spellings of exchange and device counted as the usual one."""
+    return quality.respelled_summary(load_clean_bids(spark, data_dir), DAILY_SUMMARY)
+
+
 def problem_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON and XML files that were broken, held no records or were sent more than once."""
     json_problems, xml_problems = (

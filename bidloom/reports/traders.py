@@ -4,7 +4,7 @@ Traders grow with the data and one of them may send a large share of it, so each
 the records with a map-side aggregation before it ranks or joins anything.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.periods import DAYS_PER_WEEK, utc_date
@@ -77,6 +77,34 @@ def cohort_retention(bids: DataFrame) -> DataFrame:
     )
 
 
+def name_history(bids: DataFrame) -> DataFrame:
+    """The name under which each trader ended its days, from ``valid_from`` until it changed.
+
+    ``valid_until`` is the first day of the next name, and null for the current one. Of names used
+    at the same instant, the first in code point order counts.
+    """
+    named = bids.where(F.col("traderid").isNotNull() & (F.col("trader") != ""))
+    daily = (
+        where_parsed(named, F.col("datetime").isNotNull())
+        .groupBy("traderid", utc_date(F.col("datetime")).alias("valid_from"), "trader")
+        .agg(F.max("datetime").alias("last_seen"))
+        .groupBy("traderid", "valid_from")
+        .agg(F.min(dated_name("last_seen"))["trader"].alias("trader"))
+    )
+    by_day = Window.partitionBy("traderid").orderBy("valid_from")
+    valid_until = F.lead("valid_from").over(by_day).alias("valid_until")
+    return (
+        daily.withColumn("unchanged", F.lag("trader").over(by_day).eqNullSafe(F.col("trader")))
+        .where(~F.col("unchanged"))
+        .select("traderid", "trader", "valid_from", valid_until)
+    )
+
+
+def dated_name(time: str) -> Column:
+    """A trader's name with a time of use, such that the smallest is the latest name."""
+    return F.struct((-F.unix_micros(time)).alias("age"), "trader")
+
+
 def identity_groups(bids: DataFrame) -> DataFrame:
     """Group the trader ids that belong to one firm and total each firm's bids.
 

@@ -1,12 +1,11 @@
 """Plain Parquet files, including those of older writers."""
 
-from functools import reduce
-
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bidloom.functions.parsing import decode_utf8
+from bidloom.operators.relational import union_by_name
 from bidloom.session import session_settings
 from bidloom.sources.inbox import BATCH_BYTES, watch
 
@@ -16,8 +15,7 @@ def read_parquet(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
 
     Columns are matched by name and are null for files that lack them.
     """
-    parts = (_read_as_text(spark, each) for each in (path, *more_paths))
-    return reduce(lambda table, part: table.unionByName(part, allowMissingColumns=True), parts)
+    return union_by_name(_read_as_text(spark, each) for each in (path, *more_paths))
 
 
 def _read_as_text(spark: SparkSession, path: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.operators.cleaning import clean
+from bidloom.operators.relational import union_by_name
 from bidloom.operators.star import Star
 from bidloom.schema import FEED_SCHEMA, RAW_SCHEMA
+from bidloom.sources.parquet_files import read_parquet
 
 _LANDED_FILES = "file_id bigint, file_name string, arrived_at timestamp, file_text string"
 _LANDED_LINES = "file_id bigint, line_no bigint, arrived_at timestamp, line_text string"
@@ -43,6 +45,19 @@ def load_clean_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(load_table(spark, data_dir, "bid_records"))
 
 
+def load_bid_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive, the loaded records and the feed as one table of clean records.
+
+    A column that one of them lacks is null for its rows.
+    """
+    generations = (
+        load_clean_bids(spark, data_dir),
+        read_parquet(spark, table_path(data_dir, "bid_archive")),
+        load_table(spark, data_dir, "bid_feed").withColumnRenamed("avgtime", "avg_time"),
+    )
+    return union_by_name(generations)
+
+
 def load_star(spark: SparkSession, data_dir: str) -> Star:
     """The order star of a data folder."""
     names = ("lineorder", "dwdate", "star_part", "star_supplier")

@@ -1,8 +1,11 @@
 """Reports on small hand-checked inputs. The broken files and texts are made up for the tests."""
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
-from bidloom.reports import deliveries, quality
+from bidloom.operators.cleaning import clean
+from bidloom.reports import deliveries, quality, traders
 from bidloom.sources.json_files import inspect_json_documents
 from bidloom.sources.xml_files import inspect_xml_documents
 from tests.support import assert_rows, feed_frame, raw_frame, utc
@@ -58,3 +61,11 @@ def test_unreadable_texts_are_counted_by_form(spark):
         quality.unreadable_forms(raw_frame(spark, [{"revenue": text} for text in amounts])),
         [("revenue", "$9,9.9", 2, "$1,007.50"), ("revenue", "", 1, "")],
     )
+
+
+def test_a_name_that_returns_starts_a_new_period(spark):
+    used = [("01", "A"), ("02 09", "B"), ("02 10", "A"), ("04", "B"), ("05", ""), ("07", "A")]
+    records = raw_frame(spark, [{"datetime": f"2025-03-{t}", "trader": name} for t, name in used])
+    first, second, third = (date(2025, 3, day) for day in (1, 4, 7))
+    expected = [(1, "A", first, second), (1, "B", second, third), (1, "A", third, None)]
+    assert_rows(traders.name_history(clean(records)), expected)
