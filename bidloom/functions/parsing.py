@@ -5,8 +5,6 @@ on the day the job happens to run. The patterns here narrow them to the document
 """
 
 import math
-from functools import reduce
-from operator import or_
 from string import digits
 
 from pyspark.sql import Column
@@ -39,7 +37,9 @@ def parse_timestamp(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read a decimal number, ``NaN`` or ``Infinity``. Commas and units are unreadable."""
-    return _number(text, _ends_in_digit(text))
+    # The cast's extra forms start with "0x" or end in a letter, so most texts need no pattern.
+    plain = (text >= "1") & _ends_in_digit(text)
+    return F.when(plain | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:
@@ -52,7 +52,7 @@ def parse_currency(text: Column) -> Column:
 
     Everything before the ``$`` is ignored: ``US$7`` is 7 and ``$-5`` is -5, but ``-$5`` is 5.
     """
-    return _number(F.substring_index(text, "$", -1), _ends_in_digit(text))
+    return parse_number(F.substring_index(text, "$", -1))
 
 
 def decode_utf8(data: Column) -> Column:
@@ -70,19 +70,13 @@ def is_blank(text: Column) -> Column:
     return F.ltrim(text) == ""
 
 
-def _number(text: Column, ends_in_digit: Column) -> Column:
-    # The cast's extra forms end in a letter or start with "0x", so most texts need no pattern.
-    plain = ends_in_digit & (text >= "1")
-    return F.when(plain | text.rlike(_NUMBER), text.try_cast("double"))
-
-
 def _is_plain_utc_time(text: Column) -> Column:
     """Spot ``yyyy-MM-dd HH:mm:ss[.fraction]``, nearly all times, which a cast reads directly."""
     whole_seconds = (
         (F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss"))
         & (F.instr(text, "-") == len("yyyy-"))
         & (F.instr(text, ":") == len("yyyy-MM-dd HH:"))
-        & (F.substring(text, len("yyyy-MM-dd HH:mm:"), 1) == ":")
+        & (_byte_at(text, len("yyyy-MM-dd HH:mm:")) == ":")
         & _ends_in_digit(text)
     )
     in_utc = F.current_timezone().isin(*_UTC_NAMES)
@@ -90,5 +84,9 @@ def _is_plain_utc_time(text: Column) -> Column:
 
 
 def _ends_in_digit(text: Column) -> Column:
-    """Unlike a pattern or a substring, these tests do not copy the text."""
-    return reduce(or_, map(text.endswith, digits))
+    return F.lit(digits).contains(_byte_at(text, -1))
+
+
+def _byte_at(text: Column, position: int) -> Column:
+    """One byte as text. Finding a character instead would mean walking through the text."""
+    return F.substring(text.cast("binary"), position, 1).cast("string")

@@ -56,7 +56,9 @@ def usable_records(bids: DataFrame) -> DataFrame:
     return bids.where((F.col("requests") > 0) & F.col("timeouts").between(0, F.col("requests")))
 
 
-def fit_timeout_risk(records: DataFrame, max_effects: int = 128) -> TimeoutRisk:
+def fit_timeout_risk(
+    records: DataFrame, max_effects: int = 128, iterations: int = 20
+) -> TimeoutRisk:
     """Fit the model to ``usable_records``, counting each request as one trial.
 
     The records are read once and reduced to counts per exchange, device and response-time band;
@@ -76,9 +78,13 @@ def fit_timeout_risk(records: DataFrame, max_effects: int = 128) -> TimeoutRisk:
     # This solver searches along each step. The one of the generalised linear model does not, and
     # diverges on large cells without timeouts.
     solver = LogisticRegression(
-        weightCol="weight", regParam=_PRIOR_STRENGTH / all_requests, standardization=False
+        weightCol="weight",
+        regParam=_PRIOR_STRENGTH / all_requests,
+        standardization=False,
+        maxIter=iterations,
     )
-    fitted = solver.fit(_outcomes(cells, all_requests).withColumn("features", features))
+    trials = _outcomes(cells, all_requests).select("label", "weight", features.alias("features"))
+    fitted = solver.fit(trials)
 
     weights = iter(fitted.coefficients.toArray().tolist())
     effects = {column: {value: next(weights) for value in known[column]} for column in known}
