@@ -69,10 +69,10 @@ def plan_of(frame: DataFrame) -> str:
 
 
 @contextmanager
-def interrupted_commit() -> Iterator[None]:
+def interrupted_commit(seen_as: type[Exception] = InterruptedError) -> Iterator[None]:
     """Stop a job after it has written a commit's data but before it publishes it."""
     with patch.object(Folder, "touch", side_effect=InterruptedError):
-        with pytest.raises(InterruptedError):
+        with pytest.raises(seen_as):
             yield
 
 
