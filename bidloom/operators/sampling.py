@@ -73,8 +73,8 @@ def _draw_positions(frame: DataFrame, strata: Sequence[str], size: int, seed: in
 
 def _locate(draws: DataFrame, rows: DataFrame, strata: Sequence[str], part: Column) -> DataFrame:
     """Narrow each draw's ``_stretch`` to the ``part`` of it that holds the draw's position."""
-    stretch = Window.partitionBy(*strata, "_stretch")
-    start = F.sum("_rows").over(stretch.orderBy("_part")) - F.col("_rows")
+    so_far = Window.partitionBy(*strata, "_stretch").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.sum("_rows").over(so_far.orderBy("_part")) - F.col("_rows")
     parts = (
         rows.groupBy(*strata, "_stretch", part.alias("_part"))
         .agg(F.count("*").alias("_rows"))
@@ -83,7 +83,7 @@ def _locate(draws: DataFrame, rows: DataFrame, strata: Sequence[str], part: Colu
     )
     # Sorted in among the starts of the parts, a draw comes right behind the start of its own.
     is_draw = F.col("weight").isNotNull()
-    home = F.last("_home", ignorenulls=True).over(stretch.orderBy("_position", is_draw))
+    home = F.last("_home", ignorenulls=True).over(so_far.orderBy("_position", is_draw))
     return (
         parts.unionByName(draws, allowMissingColumns=True)
         .withColumn("_home", home)
