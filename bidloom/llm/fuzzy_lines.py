@@ -116,7 +116,7 @@ def _kept_lines(documents: DataFrame, match: LineMatch) -> DataFrame:
     """Per document, flags that say which of its lines are the first of their group."""
     texts = documents.select(*key_columns(), "text")
     lines = stored(_distinct_lines(texts), "lines")
-    masks = _block_masks(lines.count(), match.max_bits)
+    masks = block_masks(lines.count(), match.max_bits)
     suspects = stored(_with_text(_suspects(lines, masks, match), texts), "suspects")
 
     # The most frequent line of a bucket is likely the original of the others, so it is the hub.
@@ -169,7 +169,7 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _block_masks(lines: int, max_bits: int) -> list[int]:
+def block_masks(lines: int, max_bits: int) -> list[int]:
     """Bit masks, under one of which any two close fingerprints agree.
 
     More lines get more blocks, and so longer keys. That changes the cost but never the result.

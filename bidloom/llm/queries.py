@@ -89,7 +89,8 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's passages of 20 or more words that occur earlier, and a digest of the rest."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir), window=20)
-    kept = F.trim(F.regexp_replace("text", rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
+    irregular_gaps = rf"{SPACE}{{2,}}|[\x09-\x0D]"
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), irregular_gaps, " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "spans"
     )
