@@ -1,7 +1,8 @@
 """Preparation of text corpora for training language models.
 
 A table of documents has an integer ``doc_id`` and a string ``text``; a table of embeddings has an
-integer ``vec_id`` and a numeric array ``embedding``. Nothing else in the library needs this package.
+integer ``vec_id`` and a numeric array ``embedding``. Nothing else in the library needs this
+package.
 """
 
 import sys

@@ -46,8 +46,9 @@ class LanguageModelShape:
     shipped_counts: int = 2**18
 
     def __post_init__(self):
-        if self.states < 1 or not 1 <= self.own_symbols <= min(self.shipped_counts, 2**16 - _SHAPES):
-            raise ValueError("need a state, and 1 <= own_symbols <= min(shipped_counts, 63488)")
+        most_symbols = min(self.shipped_counts, 2**16 - _SHAPES)
+        if self.states < 1 or not 1 <= self.own_symbols <= most_symbols:
+            raise ValueError(f"states must be positive, and own_symbols from 1 to {most_symbols}")
 
 
 @stored_result
@@ -86,7 +87,7 @@ def score_language(
         encoded.select("row", F.explode("rare").alias("token"))
         .join(vocabulary, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1))").alias("rare_logs"))
     )
     log_counts = F.col("log_counts") + F.zeroifnull("rare_logs")
     log_total = math.log10(train_tokens + distinct + 1)
@@ -166,11 +167,12 @@ def _encode(
         symbols = np.where(has_symbol, _SHAPES + ranks, _shapes(kinds)).astype(SYMBOL)[codes]
         rare = np.flatnonzero((ranks == len(known))[codes])
         rare_offsets = rare.searchsorted(offsets)
+        rare_tokens = kinds.cast(pa.binary()).take(codes[rare])
         added = {
             "symbols": binary_array(symbols, offsets * SYMBOL.itemsize).cast(pa.binary()),
             "n_tokens": np.diff(offsets),
             "n_known": np.diff(offsets - rare_offsets),
             "log_counts": np.add.reduceat(log_counts[ranks][codes], offsets[:-1]),
-            "rare": pa.ListArray.from_arrays(rare_offsets, kinds.cast(pa.binary()).take(codes[rare])),
+            "rare": pa.ListArray.from_arrays(rare_offsets, rare_tokens),
         }
         yield pa.record_batch({"doc_id": batch["doc_id"], "held_out": batch["held_out"], **added})

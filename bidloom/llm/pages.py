@@ -71,8 +71,8 @@ def read_html(source: str) -> Page:
         elif tag == "meta":
             page.metas.append(_attributes(attributes))
         elif attributes:
-            found = _attributes(attributes)
-            page.links += [{"tag": tag, "url": found[key]} for key in ("href", "src") if key in found]
+            found = _attributes(attributes).items()
+            page.links += [{"tag": tag, "url": url} for key, url in found if key in ("href", "src")]
         elif raw_element.lower() == "title" and page.title is None:
             page.title = _plain(raw_text)
     lines[-1].append(source[position:])

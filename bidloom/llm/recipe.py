@@ -36,4 +36,5 @@ def held_out_for_quality() -> Column:
 
 def standard_vocabulary(folder: str | None = None) -> Vocabulary:
     """The multilingual vocabulary in a folder of tokenizers, by default ``$TOKENIZER_DIR``."""
-    return Vocabulary.read(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return Vocabulary.read(Path(folder, "byte_bpe_multi_50k.tiktoken"))

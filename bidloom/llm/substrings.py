@@ -1,8 +1,8 @@
 """Removal of repeated passages by relative Lempel-Ziv parsing.
 
-The corpus is its own dictionary. It is cut into reference blocks, each block is indexed, and text is
-parsed greedily into factors: copies of something earlier in the block. Factors of at least a window
-of words are the duplicate spans.
+The corpus is its own dictionary. It is cut into reference blocks, each block is indexed, and text
+is parsed greedily into factors: copies of something earlier in the block. Factors of at least a
+window of words are the duplicate spans.
 
 Parsing all text against all blocks would be quadratic, and nearly always in vain. So every window
 is tied to an anchor, its shorter n-gram with the least hash, and every repeated anchor to the block
@@ -36,10 +36,10 @@ _BLOCK_WORDS = 250_000
 # A longer copy simply continues as the next factor.
 _LONGEST_EXTENSION = 4096
 
-_PLACE = [("id", pa.int64()), ("variant", pa.int32()), ("start", pa.int32())]
-_ANCHORS = pa.schema([*_PLACE, ("windows", pa.int32()), ("anchor", pa.int64()), ("uses", pa.int8())])
-_PASSAGES = pa.schema([*_PLACE, ("block", pa.int64()), ("laned", pa.bool_()), ("text", pa.binary())])
-_FINDINGS = pa.schema([*_PLACE, ("end", pa.int32()), ("digest", pa.binary())])
+_PLACE = {"id": pa.int64(), "variant": pa.int32(), "start": pa.int32()}
+_ANCHORS = pa.schema(_PLACE | {"windows": pa.int32(), "anchor": pa.int64(), "uses": pa.int8()})
+_PASSAGES = pa.schema(_PLACE | {"block": pa.int64(), "laned": pa.bool_(), "text": pa.binary()})
+_FINDINGS = pa.schema(_PLACE | {"end": pa.int32(), "digest": pa.binary()})
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _RESULT = pa.schema(
     {"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(_SPAN)}
@@ -213,7 +213,7 @@ def _cut_passages(
 
 def _parse_block(block: pa.Table, window: int) -> pa.Table:
     """The spans of a block's factors, and, with a ``digest``, the windows new to their lane."""
-    block = block.sort_by([(name, "ascending") for name, _ in _PLACE])
+    block = block.sort_by([(name, "ascending") for name in _PLACE])
     words = Words.of(block["text"].combine_chunks())
     factors = np.array(list(factorize(words, window)), np.int64).reshape(-1, 3)
 

@@ -22,8 +22,8 @@ def exact_top_k(
     """The ``k`` highest scores per query: ``query_id, rank, vec_id, score``.
 
     Both tables hold embeddings, and their ``finite_vectors`` take part. A component x counts as
-    floor(``scale`` · x), and a score is the integer inner product; values beyond 64 bits stop at the
-    ends of that range. Ties go to the smaller id. A query never finds its own id or a vector of
+    floor(``scale`` · x), and a score is the integer inner product; values beyond 64 bits stop at
+    the ends of that range. Ties go to the smaller id. A query never finds its own id or a vector of
     another length, and finds all others if there are fewer than ``k``. An empty table gives no
     rows, and other columns are ignored.
     """
@@ -89,5 +89,6 @@ class SortedLists:
 
 def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """A query of Python integers is multiplied without overflow."""
-    products = vectors @ query
-    return products.clip(_LONG.min, _LONG.max).astype(np.int64) if query.dtype == object else products
+    if query.dtype == object:
+        return (vectors @ query).clip(_LONG.min, _LONG.max).astype(np.int64)
+    return vectors @ query
