@@ -32,7 +32,7 @@ def timeout_risk(
     )
     earlier = F.col("datetime") < learn_before
     model = fit_timeout_risk(where_parsed(records, earlier))
-    return where_parsed(records, ~earlier).withColumn("p_timeout", model.chance())
+    return model.score(where_parsed(records, ~earlier))
 
 
 def daily_bids_forecast(

@@ -1,8 +1,10 @@
 """One linear model of revenue per exchange."""
 
-from collections.abc import Sequence
+from fractions import Fraction
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,60 +14,77 @@ from bidloom.operators.relational import where_parsed
 # The predictors and the names of their coefficients.
 PREDICTORS = {"requests": "per_request", "bids": "per_bid", "timeouts": "per_timeout"}
 
-# Below this determinant of their correlation matrix, predictors count as linearly dependent.
-_SINGULAR = 1e-12
+_RESULTS = ("intercept", *PREDICTORS.values(), "r2")
+
+# Revenue is split into whole dollars, whose products can be summed exactly, and the small rest.
+_TERMS = ("one", *PREDICTORS, "dollars", "rest")
 
 
 def fit_revenue(bids: DataFrame, min_records: int = 30) -> DataFrame:
     """Ordinary least squares of revenue on requests, bids and timeouts, for each exchange.
 
-    One aggregation gives every exchange's means and covariances, which are all that least squares
-    needs, so no exchange's records ever meet in one task. Coefficients and ``r2`` are null where
-    the best fit is not unique; ``r2`` is also null where revenue is constant.
+    One aggregation gives every exchange's sums of products, which are all that least squares
+    needs, so no exchange's records ever meet in one task. The sums of integers are exact and are
+    solved in fractions: a huge record cannot drown the others, and no tolerance decides whether the
+    best fit is unique. Where it is not, coefficients and ``r2`` are null; ``r2`` is also null where
+    revenue is constant.
     """
-    variables = (*PREDICTORS, "revenue")
-    moments = (
-        where_parsed(bids.dropna(subset=list(PREDICTORS)), is_finite(F.col("revenue")))
+    revenue = F.col("revenue")
+    products = (_sum_of_products(*pair) for pair in combinations_with_replacement(_TERMS, 2))
+    return (
+        where_parsed(bids.dropna(subset=list(PREDICTORS)), is_finite(revenue))
+        .withColumns({"one": F.lit(1), "dollars": F.zeroifnull(F.rint(revenue).try_cast("long"))})
+        .withColumn("rest", revenue - F.col("dollars"))
         .groupBy("exchange")
         .agg(
             F.count("*").alias("records"),
-            *(F.avg(name).alias(f"mean_{name}") for name in variables),
-            *(_covariance(*pair) for pair in combinations_with_replacement(sorted(variables), 2)),
+            F.array(*products).alias("sums"),
+            (F.min(revenue) < F.max(revenue)).alias("varies"),
         )
         .where(F.col("records") >= min_records)
+        .withColumn("fit", _solved(F.col("sums"), F.col("varies")))
+        .select("exchange", "records", "fit.*")
     )
 
-    matrix = [[_cov(row, column) for column in PREDICTORS] for row in PREDICTORS]
-    target = [_cov(name, "revenue") for name in PREDICTORS]
-    determinant = _determinant(matrix)
-    unique = determinant > _SINGULAR * matrix[0][0] * matrix[1][1] * matrix[2][2]
-    # Cramer's rule. The matrix is symmetric, so replacing a row is as good as replacing a column.
-    slopes = {
-        slope: F.when(unique, _determinant([*matrix[:i], target, *matrix[i + 1 :]]) / determinant)
-        for i, slope in enumerate(PREDICTORS.values())
-    }
-
-    at_means = sum(F.col(slope) * F.col(f"mean_{name}") for name, slope in PREDICTORS.items())
-    explained = sum(F.col(slope) * _cov(name, "revenue") for name, slope in PREDICTORS.items())
-    return moments.withColumns(slopes).select(
-        "exchange",
-        "records",
-        (F.col("mean_revenue") - at_means).alias("intercept"),
-        *slopes,
-        F.try_divide(explained, _cov("revenue", "revenue")).alias("r2"),
-    )
-
-
-def _covariance(a: str, b: str) -> Column:
-    """The population covariance, made exactly zero where either variable is constant."""
-    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    return F.when(both_vary, F.covar_pop(a, b)).otherwise(0.0).alias(f"cov_{a}_{b}")
-
-
-def _cov(a: str, b: str) -> Column:
-    return F.col(f"cov_{min(a, b)}_{max(a, b)}")
-
 
-def _determinant(rows: Sequence[Sequence[Column]]) -> Column:
-    (a, b, c), (d, e, f), (g, h, i) = rows
-    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
+def _sum_of_products(a: str, b: str) -> Column:
+    """The sum as text. For integers it is exact, unless it has more than 38 digits."""
+    rounded = F.sum(F.col(a).cast("double") * F.col(b)).cast("string")
+    if "rest" in (a, b):
+        return rounded
+    exact = F.try_sum(F.col(a).cast("decimal(19, 0)") * F.col(b))
+    return F.coalesce(exact.cast("string"), rounded)
+
+
+def _solved(sums: Column, varies: Column) -> Column:
+    """The ``_RESULTS`` of each exchange, by eliminating the predictors one after the other."""
+
+    # Defined here so that they are sent by value and executors need not have the library installed.
+    def solve(texts: list[str], revenue_varies: bool) -> dict[str, float]:
+        if not np.isfinite(np.array(texts, float)).all():
+            return {}
+        table, upper = np.empty((len(_TERMS),) * 2, object), np.triu_indices(len(_TERMS))
+        table[upper] = table.T[upper] = list(map(Fraction, texts))
+        table[-2] += table[-1]
+        table[:, -2] += table[:, -1]
+        table = table[:-1, :-1]
+
+        unexplained = []
+        for pivot in range(len(table) - 1):
+            if table[pivot, pivot] <= 0:
+                return {}
+            row = table[pivot] / table[pivot, pivot]
+            table = table - np.outer(table[:, pivot], row)
+            table[pivot] = row
+            unexplained.append(max(table[-1, -1], 0))
+        fit = list(table[:-1, -1])
+        if revenue_varies and unexplained[0]:
+            fit.append(1 - unexplained[-1] / unexplained[0])
+        return dict(zip(_RESULTS, map(float, fit), strict=False))
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in _RESULTS))
+    def solve_each(texts: pa.Array, revenue_varies: pa.Array) -> pa.Array:
+        fits = map(solve, texts.to_pylist(), revenue_varies.to_pylist())
+        return pa.array(fits, pa.struct(dict.fromkeys(_RESULTS, pa.float64())))
+
+    return solve_each(sums, varies)

@@ -5,16 +5,16 @@ and for the device, plus a piecewise linear function of the logarithm of the res
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.operators.ranking import largest_first
 from bidloom.storage import checkpoint
 
 _CATEGORIES = ("exchange", "device")
@@ -28,10 +28,6 @@ _BANDS_PER_DOUBLING = 8
 _PRIOR_STRENGTH = 20
 _MAX_LOG_ODDS = 15.0
 
-# Requests in one cell may all come from one incident, so each further one says less. At this share
-# of all requests, those of a cell count half.
-_HALF_WEIGHT_SHARE = 0.02
-
 
 @dataclass(frozen=True)
 class TimeoutRisk:
@@ -41,14 +37,21 @@ class TimeoutRisk:
     effects: Mapping[str, Mapping[str, float]]
     time_slopes: Sequence[float]
 
-    def chance(self) -> Column:
-        """The chance for a record, strictly between 0 and 1. Unknown categories have no effect."""
+    def score(self, records: DataFrame, name: str = "p_timeout") -> DataFrame:
+        """Add each record's chance, strictly between 0 and 1. Unknown categories have no effect.
+
+        Effects are joined as tables, which Spark broadcasts only while they are small.
+        """
         terms = zip(self.time_slopes, _time_features(_band()), strict=True)
         log_odds = sum((slope * feature for slope, feature in terms), F.lit(self.intercept))
+        scored = records
         for column, effects in self.effects.items():
-            position = F.array_position(_texts(effects), F.col(column)).cast("int")
-            log_odds += F.zeroifnull(F.get(F.lit([0.0, *effects.values()]), position))
-        return 1 / (1 + F.exp(-_clamp(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
+            known = pa.table([list(effects), list(effects.values())], ["category", "effect"])
+            known = records.sparkSession.createDataFrame(known)
+            scored = scored.join(known, _category(column) == known["category"], "left")
+            log_odds += F.zeroifnull(known["effect"])
+        chance = 1 / (1 + F.exp(-_clamp(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
+        return scored.select(records["*"], chance.alias(name))
 
 
 def usable_records(bids: DataFrame) -> DataFrame:
@@ -57,24 +60,30 @@ def usable_records(bids: DataFrame) -> DataFrame:
 
 
 def fit_timeout_risk(
-    records: DataFrame, max_effects: int = 128, iterations: int = 20
+    records: DataFrame, iterations: int = 50, flood_share: float | None = None
 ) -> TimeoutRisk:
     """Fit the model to ``usable_records``, counting each request as one trial.
 
     The records are read once and reduced to counts per exchange, device and response-time band;
-    the solver iterates over those cells. All records count, but only the ``max_effects`` busiest
-    exchanges and devices get an effect of their own, which bounds the size of the model.
+    the solver iterates over those cells. Every exchange and device, null included, gets an effect
+    of its own. The features are sparse, so their cost does not depend on how many there are.
+
+    Where one incident may flood a cell with requests, ``flood_share`` discounts large cells: at
+    that share of all requests, those of a cell count half.
     """
-    cells = checkpoint(
-        records.groupBy(*_CATEGORIES, _band().alias("band")).agg(
-            F.sum("requests").alias("requests"), F.sum("timeouts").alias("timeouts")
-        )
+    counted = records.groupBy(*_CATEGORIES, _band().alias("band")).agg(
+        F.sum("requests").alias("requests"), F.sum("timeouts").alias("timeouts")
     )
-    known = {column: _busiest(cells, column, max_effects) for column in _CATEGORIES}
-    indicators = (_one_hot(column, values) for column, values in known.items())
-    features = array_to_vector(F.concat(*indicators, F.array(*_time_features(F.col("band")))))
+    # One imagined request of each outcome keeps the fit defined when the records lack either.
+    imagined = records.sparkSession.sql("SELECT 2L AS requests, 1L AS timeouts")
+    cells = counted.unionByName(imagined, allowMissingColumns=True)
+    cells = checkpoint(cells.withColumns({column: _category(column) for column in _CATEGORIES}))
+    all_requests = cells.agg(F.sum("requests")).first()[0]
+    cells, categories = _with_features(cells)
 
-    all_requests = cells.agg(F.sum("requests")).first()[0] or 1
+    requests, timeouts = F.col("requests"), F.col("timeouts")
+    discount = 1 if flood_share is None else 1 + requests / (flood_share * all_requests)
+    outcomes = F.array((requests - timeouts) / discount, timeouts / discount)
     # This solver searches along each step. The one of the generalised linear model does not, and
     # diverges on large cells without timeouts.
     solver = LogisticRegression(
@@ -83,33 +92,30 @@ def fit_timeout_risk(
         standardization=False,
         maxIter=iterations,
     )
-    trials = _outcomes(cells, all_requests).select("label", "weight", features.alias("features"))
-    fitted = solver.fit(trials)
+    fitted = solver.fit(cells.select("features", F.posexplode(outcomes).alias("label", "weight")))
 
     weights = iter(fitted.coefficients.toArray().tolist())
-    effects = {column: {value: next(weights) for value in known[column]} for column in known}
+    effects = {
+        column: dict(zip(values, islice(weights, len(values)), strict=True))
+        for column, values in zip(_CATEGORIES, categories, strict=True)
+    }
     return TimeoutRisk(fitted.intercept, effects, tuple(weights))
 
 
-def _outcomes(cells: DataFrame, all_requests: int) -> DataFrame:
-    """Each cell twice, with the ``weight`` of its answered requests and of its timeouts."""
-    # One imagined request of each outcome keeps the fit defined when the records lack either.
-    imagined = cells.sparkSession.sql("SELECT 2L AS requests, 1L AS timeouts")
-    requests, timeouts = F.col("requests"), F.col("timeouts")
-    discount = 1 + requests / (_HALF_WEIGHT_SHARE * all_requests)
-    weights = F.array((requests - timeouts) / discount, timeouts / discount)
-    return cells.unionByName(imagined, allowMissingColumns=True).select(
-        "*", F.posexplode(weights).alias("label", "weight")
-    )
-
+def _with_features(cells: DataFrame) -> tuple[DataFrame, Sequence[Sequence[str]]]:
+    """Add sparse ``features``; also return the categories in the order of their features."""
+    numbers, marks = ([f"{column}_{step}" for column in _CATEGORIES] for step in ("number", "mark"))
+    numbering = StringIndexer(inputCols=list(_CATEGORIES), outputCols=numbers).fit(cells)
+    cells = numbering.transform(cells)
+    marking = OneHotEncoder(inputCols=numbers, outputCols=marks, dropLast=False).fit(cells)
+    times = {f"time_{i}": feature for i, feature in enumerate(_time_features(F.col("band")))}
+    assembler = VectorAssembler(inputCols=[*marks, *times], outputCol="features")
+    return assembler.transform(marking.transform(cells).withColumns(times)), numbering.labelsArray
 
-def _busiest(cells: DataFrame, column: str, limit: int) -> list[str]:
-    totals = cells.dropna(subset=[column]).groupBy(column).agg(F.sum("requests").alias("requests"))
-    return [row[0] for row in totals.orderBy(*largest_first("requests", column)).take(limit)]
 
-
-def _one_hot(column: str, values: Sequence[str]) -> Column:
-    return F.transform(_texts(values), lambda value: value.eqNullSafe(F.col(column)).cast("double"))
+def _category(column: str) -> Column:
+    """A value as a name that is neither null nor empty, as the feature encoders need it."""
+    return F.concat_ws("=", F.lit(column), column)
 
 
 def _band() -> Column:
@@ -129,9 +135,5 @@ def _time_features(band: Column) -> list[Column]:
     return [band.isNull().cast("double"), *stretches]
 
 
-def _texts(values: Iterable[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
-
-
 def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))

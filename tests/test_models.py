@@ -18,6 +18,12 @@ from bidloom.tables import load_clean_bids
 from tests.support import assert_rows, raw_frame, utc
 
 FIRST_DAY, LAST_DAY = date(2025, 2, 3), date(2025, 3, 23)
+REVENUE_COLUMNS = "exchange string, requests long, bids long, timeouts long, revenue double"
+RISK_COLUMNS = "exchange string, device string, avg_time double, requests long, timeouts long"
+
+
+def largest_error(model, records) -> float:
+    return model.score(records).agg(F.expr("max(abs(p_timeout - timeouts / requests))")).first()[0]
 
 
 def test_regression_equals_direct_least_squares(spark, any_dir):
@@ -49,14 +55,34 @@ def test_regression_without_a_unique_fit_or_without_variation(spark):
         *(("too few", a, b, c, a / 7) for a, b, c in points[:29]),
         ("too few", 1, 1, 1, math.inf),
     ]
-    columns = "exchange string, requests long, bids long, timeouts long, revenue double"
     expected = [
         ("exact", 30, 1.0, 2.0, -3.0, 0.5, 1.0),
         ("dependent", 30, *[None] * 5),
         ("fixed predictor", 30, *[None] * 5),
         (None, 30, 0.1, 0.0, 0.0, 0.0, None),
     ]
-    assert_rows(fit_revenue(spark.createDataFrame(rows, columns).repartition(7)), expected)
+    assert_rows(fit_revenue(spark.createDataFrame(rows, REVENUE_COLUMNS).repartition(7)), expected)
+
+
+def test_one_huge_record_neither_hides_a_unique_fit_nor_fakes_one(spark):
+    rng = random.Random(5)
+    points = [(rng.randrange(90), rng.randrange(50), rng.randrange(9)) for _ in range(100)]
+    huge = [(10**5, 5 * 10**4, 10**4), (10**6, 5 * 10**5, 10**5), (3 * 10**9, 10**9, 3)]
+    rows, expected = [], []
+    for record in huge:
+        for a, b, c in [*points, record]:
+            rows.append((f"exact {record}", a, b, c, 1.0 + 2 * a + 3 * b + c / 2))
+            rows.append((f"dependent {record}", a, b, a - b + 1, c / 7))
+        expected.append((f"exact {record}", 101, 1.0, 2.0, 3.0, 0.5, 1.0))
+        expected.append((f"dependent {record}", 101, *[None] * 5))
+    assert_rows(fit_revenue(spark.createDataFrame(rows, REVENUE_COLUMNS)), expected)
+
+
+def test_regression_survives_the_largest_numbers(spark):
+    rows = [("A", 2**63 - n**3, n, n % 7, n / 3) for n in range(1, 31)]
+    rows += [("B", n * n, n, n % 7, n * 1e300) for n in range(30)]
+    fits = fit_revenue(spark.createDataFrame(rows, REVENUE_COLUMNS)).collect()
+    assert [row.records for row in fits] == [30, 30]
 
 
 def test_segments_are_tight_and_repeatable(spark, data_dir):
@@ -102,10 +128,24 @@ def test_timeout_risk_recovers_known_effects(spark):
         for time in (64.0, 128.0, 512.0, 2048.0)
         if (odds := exchange_odds * device_odds * time / 2000)
     ]
-    columns = "exchange string, device string, avg_time double, requests long, timeouts long"
-    records = spark.createDataFrame(rows, columns)
-    error = fit_timeout_risk(records).chance() - F.col("timeouts") / F.col("requests")
-    assert records.agg(F.max(F.abs(error))).first()[0] < 0.001
+    records = spark.createDataFrame(rows, RISK_COLUMNS)
+    assert largest_error(fit_timeout_risk(records), records) < 0.001
+
+
+def test_the_least_busy_of_many_exchanges_get_their_own_risk(spark):
+    rows = [(f"X{n}", "C", 100.0, 10**6, 10**5 + 500 * n) for n in range(400)]
+    rows += [("calm", "C", 100.0, 10**4, 200), ("", "C", 100.0, 10**4, 5000)]
+    records = spark.createDataFrame([*rows, (None, "C", 100.0, 10**4, 7000)], RISK_COLUMNS)
+    assert largest_error(fit_timeout_risk(records), records) < 0.01
+
+
+def test_every_request_is_one_trial_however_large_its_cell(spark):
+    cells = [("A", "C", 10**7, 10**6), ("A", "D", 10**5, 9 * 10**4), ("B", "C", 10**5, 8 * 10**4)]
+    rows = [(a, b, 100.0, n, failed) for a, b, n, failed in [*cells, ("B", "D", 10**5, 10**4)]]
+    records = spark.createDataFrame(rows, RISK_COLUMNS)
+    scored = fit_timeout_risk(records).score(records)
+    expected, actual = scored.agg(F.expr("sum(p_timeout * requests)"), F.sum("timeouts")).first()
+    assert expected == pytest.approx(actual, rel=0.001)
 
 
 @pytest.mark.parametrize("avg_time", [None, 200.0])
@@ -115,8 +155,10 @@ def test_timeout_risk_is_not_thrown_by_a_flood_of_one_record(spark, data_dir, av
     busiest = records.groupBy(*columns[:2]).count().orderBy(F.desc("count")).limit(1)
     half = records.agg(F.sum("requests")).first()[0] // 2
     flood = busiest.select(*columns[:2], F.lit(avg_time), F.lit(half), F.lit(0))
-    shift = fit_timeout_risk(records.union(flood)).chance() - fit_timeout_risk(records).chance()
-    assert records.agg(F.avg(F.abs(shift))).first()[0] < 0.01
+    usual = fit_timeout_risk(records, flood_share=0.02)
+    flooded = fit_timeout_risk(records.union(flood), flood_share=0.02)
+    scored = flooded.score(usual.score(records, "usual"), "flooded")
+    assert scored.agg(F.expr("avg(abs(flooded - usual))")).first()[0] < 0.01
 
 
 @pytest.mark.parametrize("timeouts", [[], [0, 0], [10], [0, 3, 10]])
@@ -124,7 +166,7 @@ def test_timeout_risk_exists_for_any_record_after_any_training(spark, timeouts):
     model = fit_timeout_risk(clean(raw_frame(spark, [{"timeouts": n} for n in timeouts])))
     odd = [{"avg_time": text} for text in (None, "NaN", "Infinity", "-Infinity", "0", "-5")]
     records = clean(raw_frame(spark, [*odd, {"exchange": None, "device": "unseen"}]))
-    assert all(0 < row[0] < 1 for row in records.select(model.chance()).collect())
+    assert [0 < row.p_timeout < 1 for row in model.score(records).collect()] == [True] * 7
 
 
 def test_forecast_beats_last_week_and_uses_only_the_history(spark, data_dir):
