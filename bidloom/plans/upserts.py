@@ -4,15 +4,13 @@ Each increment has a name. Merging a name a second time changes nothing, and a m
 stopped publishes nothing, so it can simply be run again.
 """
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.operators.relational import where_parsed
 from bidloom.operators.summary import DAILY_SUMMARY, SummarySpec, added_up, finish, subtotals
 from bidloom.reports.traders import dated_name
-from bidloom.sources.versioned import VersionedTable, read_versioned
+from bidloom.sources.versioned import VersionedTable, read_versioned, short_label
 
 
 def merge_into_summary(
@@ -20,10 +18,12 @@ def merge_into_summary(
 ) -> None:
     """Add new and late records to the summary at ``path``, which the first merge creates."""
     table = VersionedTable(records.sparkSession, path, spec.keys)
+    if table.has(label := short_label(increment)):
+        return
     merge_no = F.lit(_merges(table) + 1)
     totals = subtotals(records, spec).withColumns({"first_merge": merge_no, "last_merge": merge_no})
     history = [F.min("first_merge").alias("first_merge"), F.max("last_merge").alias("last_merge")]
-    table.accumulate(totals, [*added_up(spec), *history], _label(increment))
+    table.accumulate(totals, [*added_up(spec), *history], label)
 
 
 def read_summary(spark: SparkSession, path: str, spec: SummarySpec = DAILY_SUMMARY) -> DataFrame:
@@ -58,7 +58,8 @@ def merge_into_directory(records: DataFrame, path: str, increment: str) -> None:
     ]
     named = spellings.withColumn("name", F.when(F.col("trader") != "", dated_name("last_seen")))
     table = VersionedTable(records.sparkSession, path, ["traderid"])
-    table.accumulate(named.groupBy("traderid").agg(*combine), combine, _label(increment))
+    if not table.has(label := short_label(increment)):
+        table.accumulate(named.groupBy("traderid").agg(*combine), combine, label)
 
 
 def read_directory(spark: SparkSession, path: str) -> DataFrame:
@@ -67,10 +68,5 @@ def read_directory(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("traderid", "name.trader", "first_seen", "last_seen", "records")
 
 
-def _label(increment: str) -> str:
-    """A short stand-in for a name, which may be as long as a path."""
-    return sha256(increment.encode()).hexdigest()
-
-
 def _merges(table: VersionedTable) -> int:
-    return len({commit.label for commit in table.commits()})
+    return len(set(table.labels()))

@@ -1,100 +1,125 @@
 """Parquet tables that change by whole, labelled commits.
 
 Plain Parquet cannot be updated, and overwriting a folder destroys it if the job stops halfway.
-Here each commit writes a new folder under ``data/`` and then publishes it with one empty marker
-file under ``_commits/``. Readers follow the markers, so they see a commit entirely or not at all.
-The marker carries the writer's label, by which a repeated increment or a replayed micro-batch is
-recognised. A table must have one writer at a time.
+Here each commit writes a new folder under ``data/`` and is then published by one small marker file
+under ``_commits/``, which lists the folders that make up the table. Readers need only the latest
+marker, so they see a commit entirely or not at all, and their work does not grow with the table's
+age. A marker's name carries the writer's label, by which a repeated increment or a replayed
+micro-batch is recognised. A table must have one writer at a time.
 """
 
+import json
 import logging
 from collections.abc import Sequence
+from hashlib import sha256
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidloom.operators.relational import join_groups
 from bidloom.storage import Folder, scratch_table
 
 DELETED = "_deleted"
 _NUMBER = "_commit"
+_SECTION = "_section"
+
+# Markers lie in subfolders of this many, so that finding the latest lists few of them.
+_MARKERS_PER_FOLDER = 256
+
+# Appended folders that are larger than this together are not worth rewriting.
+_MERGE_BYTES = 2**30
 
 _LOG = logging.getLogger(__name__)
 
 
 class Commit(NamedTuple):
-    """One published change; ``kind`` is ``replace``, ``append`` or ``upsert``."""
+    """The table after one change.
 
-    number: int
-    kind: str
-    folder: str
-    label: str
+    ``rows`` maps each folder of rows to the number of appends in it, and ``changes`` lists the
+    folders of upserts that apply on top of those.
+    """
 
-    @property
-    def marker(self) -> str:
-        return f"{self.number:012d}.{self.kind}.{self.folder}.{quote(self.label, safe='')}"
+    number: int = 0
+    label: str | None = None
+    schema: dict | None = None
+    keys: Sequence[str] = ()
+    rows: dict[str, int] = {}
+    changes: Sequence[str] = ()
 
-    @classmethod
-    def from_marker(cls, marker: str) -> "Commit":
-        number, kind, folder, label = marker.split(".", 3)
-        return cls(int(number), kind, folder, unquote(label))
+    @property
+    def folders(self) -> set[str]:
+        """The entries of ``data/`` that this version reads."""
+        return {path.partition("/")[0] for path in (*self.rows, *self.changes)}
 
 
 class VersionedTable:
-    """The table at ``path``. ``keys`` identify a row; only a writer of upserts needs them.
+    """The table at ``path``. Only a writer needs the other arguments.
 
-    An upsert writes just the changed rows. After ``compact_after`` of them the table is rewritten
-    in key order, which bounds the work of reading it and lets filters on the first key skip files.
+    ``keys`` identify a row. An upsert writes just the changed rows, and after ``compact_after``
+    upserts they are folded into the stored rows, in key order. With a ``section``, a short text
+    computed from the keys such as a day, that rewrites only the sections that changed. Likewise,
+    every ``compact_after`` small appends are merged into one folder, and those merges in turn.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        compact_after: int = 16,
+        section: Column | None = None,
     ):
         self.spark = spark
         self.path = path
         self.keys = tuple(keys)
         self._compact_after = compact_after
+        self._section = section
         self._markers = Folder(spark, f"{path}/_commits")
         self._data = Folder(spark, f"{path}/data")
+        self._written: list[Commit] = []
 
-    def commits(self) -> list[Commit]:
-        """The published commits, oldest first."""
-        return [Commit.from_marker(name) for name in self._markers.names()]
+    def latest(self) -> Commit:
+        """The newest commit; one with number 0 if there is none."""
+        for folder in reversed(self._markers.names()):
+            if markers := self._markers_in(folder):
+                return Commit(**json.loads(self._markers.read_text(markers[-1])))
+        return Commit()
+
+    def labels(self) -> list[str]:
+        """The labels of all commits that have not expired, oldest first."""
+        markers = (name for folder in self._markers.names() for name in self._markers_in(folder))
+        return [unquote(marker.partition(".")[2]) for marker in markers]
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label was published."""
-        return any(commit.label == label for commit in self.commits())
+        return label in self.labels()
 
     def read(self) -> DataFrame:
         """The table as it is now; later commits do not change the returned frame."""
-        live = _since_last_replace(self.commits())
-        if not live:
+        latest = self.latest()
+        if not latest.number:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        rows = self._scan([commit for commit in live if commit.kind != "upsert"])
-        upserts = [commit for commit in live if commit.kind == "upsert"]
-        if not upserts:
-            return rows
-
-        changes = self._scan(upserts)
-        keys = changes.schema[_NUMBER].metadata["keys"]
-        unchanged = join_groups(rows, changes.select(*keys), keys, "left_anti")
-        if len(upserts) > 1:
-            newest_first = Window.partitionBy(*keys).orderBy(F.desc(_NUMBER))
-            changes = changes.withColumn(_NUMBER, F.row_number().over(newest_first))
-            changes = changes.where(F.col(_NUMBER) == 1)
-        return unchanged.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, _NUMBER))
+        return self._read(latest)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._commit("replace", rows, label)
+        base = self.latest()
+        self._publish(base, label, rows, rows=self._write_rows(base, rows), changes=[])
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows to a table without keys."""
+        """Add rows to a table without keys. No rows add a commit, but no folder."""
         if self.keys:
             raise ValueError(f"{self.path} has keys, so rows must be upserted")
-        self._commit("append", rows, label)
+        base = self.latest()
+        base = self._publish(base, label, rows, rows=base.rows | self._write_rows(base, rows))
+        while small := self._mergeable(base):
+            merged = self._read(base._replace(rows=small))
+            written = dict.fromkeys(self._write_rows(base, merged), sum(small.values()))
+            others = {folder: n for folder, n in base.rows.items() if folder not in small}
+            base = self._publish(base, label, merged, rows=others | written)
 
     def upsert(self, changes: DataFrame, label: str = "") -> None:
         """Insert or replace one row per key; a true ``DELETED`` column removes the key instead."""
@@ -102,60 +127,116 @@ class VersionedTable:
             raise ValueError(f"the keys of {self.path} are needed to upsert rows")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        live = _since_last_replace(self.commits())
-        if not live:
-            self.replace(changes.where(~F.col(DELETED)).drop(DELETED), label)
+        base, kept = self.latest(), changes.where(~F.col(DELETED)).drop(DELETED)
+        if not base.number:
+            self.replace(kept, label)
             return
-        number = F.lit(live[-1].number + 1).alias(_NUMBER, metadata={"keys": list(self.keys)})
-        self._commit("upsert", changes.select("*", number), label)
-        if len(live) >= self._compact_after:
-            self.replace(self.read().orderBy(*self.keys), label)
+        written = self._write(base, changes.withColumn(_NUMBER, F.lit(base.number)))
+        base = self._publish(base, label, kept, changes=[*base.changes, *written])
+        if len(base.changes) >= self._compact_after:
+            self._fold_changes(base)
 
     def accumulate(self, increment: DataFrame, combine: Sequence[Column], label: str) -> None:
-        """Fold an increment with one row per key into the table, unless ``label`` already was.
+        """Fold an increment with one row per key into the table.
 
         ``combine`` holds the aggregates that turn a stored row and a new one into one.
         """
-        if self.has(label):
-            _LOG.info("%s already holds the increment %s", self.path, label)
-            return
-        if self.commits():
+        if self.latest().number:
             increment = scratch_table(increment, "increment")
             stored = join_groups(self.read(), increment, self.keys, "left_semi")
             increment = stored.unionByName(increment).groupBy(*self.keys).agg(*combine)
         self.upsert(increment, label)
 
-    def superseded(self, grace: int = 0) -> list[Commit]:
-        """The commits that no reader has needed for the last ``grace`` commits."""
-        settled = self.commits()[: -grace or None]
-        return settled[: len(settled) - len(_since_last_replace(settled))]
+    def superseded(self) -> list[str]:
+        """The paths of the folders that the table no longer reads."""
+        latest = self.latest()
+        settled = {name for name in self._data.names() if name < f"{latest.number + 1:012d}"}
+        return [f"{self._data.path}/{name}" for name in sorted(settled - latest.folders)]
 
     def expire(self, grace: int) -> None:
-        """Remove the ``superseded`` commits that this object wrote, and forget their labels.
+        """Remove what this object wrote and no reader has needed for the last ``grace`` commits.
 
-        Commits of earlier runs are never removed.
+        Their labels are forgotten. Commits and folders of earlier runs are never removed.
         """
-        for commit in self.superseded(grace):
-            if self._markers.made(commit.marker):
-                self._markers.remove(commit.marker)
-                self._data.remove(commit.folder)
-
-    def location(self, commit: Commit) -> str:
-        """The Parquet folder of a commit."""
-        return f"{self._data.path}/{commit.folder}"
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.spark.read.parquet(*map(self.location, commits))
-
-    def _commit(self, kind: str, rows: DataFrame, label: str) -> None:
-        earlier = self.commits()
-        number = earlier[-1].number + 1 if earlier else 1
-        commit = Commit(number, kind, self._data.new_name(kind), label)
-        rows.write.parquet(self.location(commit))
-        if self.commits() != earlier:
+        while len(self._written) > grace + 1:
+            expired = self._written.pop(0)
+            self._markers.remove(_marker_of(expired))
+            for folder in filter(self._data.made, expired.folders - self._written[0].folders):
+                self._data.remove(folder)
+
+    def _markers_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._markers.names(folder) if name[0].isdigit()]
+
+    def _read(self, commit: Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        rows = self._scan(schema, commit.rows)
+        if not commit.changes:
+            return rows
+        marked = StructType(schema.fields[:]).add(DELETED, "boolean").add(_NUMBER, "integer")
+        changes = self._scan(marked, commit.changes)
+        unchanged = join_groups(rows, changes.select(*commit.keys), commit.keys, "left_anti")
+        if len(commit.changes) > 1:
+            newest_first = Window.partitionBy(*commit.keys).orderBy(F.desc(_NUMBER))
+            changes = changes.withColumn(_NUMBER, F.row_number().over(newest_first))
+            changes = changes.where(F.col(_NUMBER) == 1)
+        return unchanged.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, _NUMBER))
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        paths = (f"{self._data.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _mergeable(self, commit: Commit) -> dict[str, int]:
+        """The newest folders, if enough of them are small and hold equally many appends."""
+        newest = dict(list(commit.rows.items())[-self._compact_after :])
+        alike = len(newest) == self._compact_after > 1 and len(set(newest.values())) == 1
+        return newest if alike and sum(map(self._data.size, newest)) < _MERGE_BYTES else {}
+
+    def _fold_changes(self, base: Commit) -> None:
+        stale = base.rows
+        if self._section is not None:
+            changes = self._scan(StructType.fromJson(base.schema), base.changes)
+            changed = {row[0] for row in changes.select(self._section).distinct().collect()}
+            stale = {path: n for path, n in stale.items() if path.rpartition("=")[2] in changed}
+        folded = self._read(base._replace(rows=stale)).repartitionByRange(*self.keys)
+        untouched = {path: n for path, n in base.rows.items() if path not in stale}
+        rows = untouched | self._write_rows(base, folded)
+        self._publish(base, base.label, folded, rows=rows, changes=[])
+
+    def _write_rows(self, base: Commit, rows: DataFrame) -> dict[str, int]:
+        if self._section is not None:
+            rows = rows.withColumn(_SECTION, self._section)
+            rows = rows.sortWithinPartitions(_SECTION, *self.keys)
+        elif self.keys:
+            rows = rows.sortWithinPartitions(*self.keys)
+        return dict.fromkeys(self._write(base, rows), 1)
+
+    def _write(self, base: Commit, rows: DataFrame) -> list[str]:
+        """Write a new folder, and return the paths within ``data/`` that hold any rows."""
+        name = self._data.new_name(f"{base.number + 1:012d}")
+        if _SECTION in rows.columns:
+            rows.write.partitionBy(_SECTION).parquet(f"{self._data.path}/{name}")
+            paths = [f"{name}/{entry}" for entry in self._data.names(name) if "=" in entry]
+        else:
+            rows.write.parquet(f"{self._data.path}/{name}")
+            paths = [] if self._scan(rows.schema, [name]).isEmpty() else [name]
+        if not paths:
+            self._data.remove(name)
+        return paths
+
+    def _publish(self, base: Commit, label: str, like: DataFrame, /, **folders) -> Commit:
+        commit = base._replace(
+            number=base.number + 1,
+            label=label,
+            schema=like.schema.jsonValue(),
+            keys=self.keys,
+            **folders,
+        )
+        if self.latest().number != base.number:
             raise RuntimeError(f"another writer changed {self.path}; nothing was published")
-        self._markers.touch(commit.marker)
-        _LOG.info("published commit %d (%s) of %s", number, kind, self.path)
+        self._markers.publish(_marker_of(commit), json.dumps(commit._asdict()))
+        self._written.append(commit)
+        _LOG.info("published commit %d of %s", commit.number, self.path)
+        return commit
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame:
@@ -163,6 +244,11 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(spark, path).read()
 
 
-def _since_last_replace(commits: Sequence[Commit]) -> Sequence[Commit]:
-    start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-    return commits[start:]
+def short_label(name: str) -> str:
+    """A label that stands for a name, which may be as long as a path."""
+    return sha256(name.encode()).hexdigest()
+
+
+def _marker_of(commit: Commit) -> str:
+    folder = commit.number // _MARKERS_PER_FOLDER
+    return f"{folder:010d}/{commit.number:012d}.{quote(commit.label, safe='')}"

@@ -4,11 +4,12 @@ Intermediate results go to the folder named by ``spark.checkpoint.dir``, never t
 own disk, so that losing an executor loses nothing that cannot be read again.
 """
 
+import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,17 +30,21 @@ class Folder:
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if the folder does not exist."""
-        if not self._files.exists(self._root):
+    def names(self, inside: str = ".") -> list[str]:
+        """The sorted names of the entries of the folder or a subfolder; none if it is missing."""
+        if not self.has(inside):
             return []
-        # The paths leave the JVM as one text, since a call per entry is slow for large folders.
-        jvm = self._gateway.jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
-        objects = self._gateway.new_array(jvm.java.lang.Object, len(paths))
-        jvm.java.lang.System.arraycopy(paths, 0, objects, 0, len(paths))
-        listing = jvm.org.apache.commons.lang3.StringUtils.joinWith("\0", objects)
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+        statuses = self._files.listStatus(self._entry(inside))
+        paths = self._gateway.jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        return sorted(path.rpartition("/")[2] for path in _texts_of(self._gateway, paths))
+
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._files.exists(self._entry(name))
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
 
     def new_name(self, prefix: str) -> str:
         """A name that no entry has or will be given."""
@@ -47,11 +52,28 @@ class Folder:
         self._made.add(name)
         return name
 
-    def touch(self, name: str) -> None:
-        """Create an empty file; fail if it exists."""
-        self._files.create(self._entry(name), False).close()
+    def publish(self, name: str, text: str = "") -> None:
+        """Create a small file that appears whole or not at all; fail if it exists."""
+        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
+        with closing(self._files.create(self._entry(draft), False)) as file:
+            file.write(text.encode())
+        self.rename(draft, name)
         self._made.add(name)
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._entry(name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move an entry within the folder. Nothing is ever replaced."""
+        if self.has(new_name):
+            raise FileExistsError(f"{self.path}/{new_name} already exists")
+        target = self._entry(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._entry(name), target):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
     def made(self, name: str) -> bool:
         """Whether this very object created the entry."""
         return name in self._made
@@ -74,6 +96,19 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
 
+def input_files(frame: DataFrame) -> list[str]:
+    """The files that a frame reads, from the listing that Spark has already made."""
+    return _texts_of(frame.sparkSession.sparkContext._gateway, frame._jdf.inputFiles())
+
+
+def _texts_of(gateway, java_array) -> list[str]:
+    """Fetch paths from the JVM as one text, since a call for each is slow for large folders."""
+    objects = gateway.new_array(gateway.jvm.java.lang.Object, len(java_array))
+    gateway.jvm.java.lang.System.arraycopy(java_array, 0, objects, 0, len(java_array))
+    joined = gateway.jvm.org.apache.commons.lang3.StringUtils.joinWith("\0", objects)
+    return joined.split("\0") if joined else []
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
 

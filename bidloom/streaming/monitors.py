@@ -1,6 +1,6 @@
 """Live alerts and rankings. Each publishes its whole current result to a versioned table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,8 +13,9 @@ from bidloom.reports.exchanges import (
     timeout_totals,
 )
 from bidloom.reports.traders import trader_totals
+from bidloom.sources.versioned import VersionedTable
 from bidloom.storage import scratch_table
-from bidloom.streaming.sinks import publish_complete
+from bidloom.streaming.sinks import checkpoint_of, commit_batches, publish_complete
 from bidloom.streaming.state import large_state
 
 
@@ -52,14 +53,30 @@ def start_leaderboard(
 ) -> StreamingQuery:
     """Publish the ``limit`` traders with the most bids since the stream began.
 
-    Corrections can lower a total, so any trader may return to the board and all totals are kept.
-    Each task offers only its own best ``limit``.
+    All totals are kept in the state, but a batch emits only those that it changed, and they compete
+    with the last board. No other trader can enter unless corrections lower the bar, the last place
+    of a full board. Only then is the whole state read.
     """
-    order = largest_first("total_bids", "traderid")
-    return publish_complete(
-        trader_totals(feed),
-        path,
-        prepare=lambda totals: first_rows(totals, order, limit),
-        state=large_state,
-        every=every,
-    )
+    spark, order = feed.sparkSession, largest_first("total_bids", "traderid")
+    table, totals = VersionedTable(spark, path), trader_totals(feed)
+
+    def leaders(earlier: DataFrame, changed: DataFrame) -> DataFrame:
+        unchanged = earlier.select(*totals.columns).join(changed, "traderid", "left_anti")
+        return first_rows(unchanged.unionByName(changed), order, limit)
+
+    def bar(board: DataFrame) -> list[Row]:
+        last_place = board.where(F.col("place") == limit)
+        return last_place.select("total_bids", F.bitwise_not("traderid")).collect()
+
+    def publish(changed: DataFrame, label: str) -> None:
+        if not table.latest().number:
+            table.replace(first_rows(changed, order, limit), label)
+            return
+        changed, last_board = scratch_table(changed, "changed"), table.read()
+        board = scratch_table(leaders(last_board, changed), "board")
+        if bar(board) < bar(last_board):
+            state = spark.read.format("statestore").load(checkpoint_of(path))
+            board = leaders(state.select("key.*", "value.*").toDF(*totals.columns), changed)
+        table.replace(board, label)
+
+    return commit_batches(totals, table, publish, mode="update", state=large_state, every=every)

@@ -2,34 +2,40 @@
 
 A record counts however late it is and may join two old sessions. Without a watermark Spark's own
 session windows can only emit every session after every batch, so here the stored table is the
-state and a batch rewrites just the sessions that it touches.
+state. It is kept by the day on which sessions end: a batch reads the times that it touches, writes
+the sessions that it changes, and leaves the files of all other days alone.
 """
 
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidloom.functions.periods import add_seconds
+from bidloom.functions.periods import add_seconds, day_label, utc_date
 from bidloom.sources.versioned import DELETED, VersionedTable
 from bidloom.storage import scratch_table
 from bidloom.streaming.sinks import commit_batches
 
 # Time comes first, so that old sessions end up in files that a batch can skip.
-_KEYS = ("first_seen", "traderid")
+_KEYS = ("first_seen", "last_seen", "traderid")
 _SUMS = ("records", "bids", "revenue")
 
+# The times that a batch touches are covered with at most this many ranges, to keep filters short.
+_TIME_RANGES = 32
+
 
 def start_sessions(
     feed: DataFrame, path: str, gap: timedelta = timedelta(minutes=30), *, every: str | None = None
 ) -> StreamingQuery:
     """Keep a versioned table of sessions; a pause of more than ``gap`` starts a new one."""
-    table = VersionedTable(feed.sparkSession, path, _KEYS)
+    table = VersionedTable(feed.sparkSession, path, _KEYS, section=day_label(F.col("last_seen")))
 
     def extend(batch: DataFrame, label: str) -> None:
         spans = _spans(batch, gap).withColumn("stored", F.lit(False))
-        if table.commits():
+        if table.latest().number:
             spans = scratch_table(spans, "spans")
             touched = _within_reach(table.read(), spans, gap)
             spans = spans.unionByName(touched.withColumn("stored", F.lit(True)))
@@ -72,23 +78,44 @@ def _within_reach(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> Data
         F.col("last_seen") >= F.col("reach_from"),
         F.col("first_seen") <= F.col("reach_to"),
     ]
-    recent = sessions.where(F.col("last_seen") >= reach.agg(F.min("reach_from")).scalar())
-    return recent.join(reach, touches, "left_semi")
+    return sessions.where(_near_in_time(reach)).join(reach, touches, "left_semi")
+
+
+def _near_in_time(reach: DataFrame) -> Column:
+    """A filter, by which scans skip files, that every session within ``reach`` passes."""
+    extent = (F.unix_micros(F.min("reach_from")), F.unix_micros(F.max("reach_to")))
+    days = sorted(reach.groupBy(utc_date(F.col("reach_from"))).agg(*extent).collect())
+    longest_pauses = sorted(range(1, len(days)), key=lambda at: days[at - 1][2] - days[at][1])
+    cuts = sorted({0, *longest_pauses[: _TIME_RANGES - 1], len(days)})
+    overlaps = (
+        (F.col("last_seen") >= F.timestamp_micros(F.lit(days[first][1])))
+        & (F.col("first_seen") <= F.timestamp_micros(F.lit(max(day[2] for day in days[first:end]))))
+        for first, end in pairwise(cuts)
+    )
+    return reduce(Column.__or__, overlaps, F.lit(False))
 
 
 def _session_changes(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions that the spans form, and a deletion for each stored one that was absorbed."""
+    """The sessions that the spans form, and a deletion for each stored one that has grown."""
     in_order = Window.partitionBy("traderid").orderBy("first_seen", "stored")
     active_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_seen") <= add_seconds(active_until, gap.total_seconds())
     session_start = F.max(F.when(F.col("opens"), F.col("first_seen"))).over(in_order)
     session = Window.partitionBy("traderid", "session_start")
-    absorbed = F.col("stored") & (F.col("first_seen") > F.col("session_start"))
+    outgrown = F.col("stored") & F.expr("first_seen > session_start OR last_seen < session_end")
+
+    def change(applies: Column, end: str, deleted: bool) -> Column:
+        row = F.struct(F.col(end).alias("last_seen"), F.lit(deleted).alias(DELETED))
+        return F.when(applies, row)
+
+    changes = F.array(
+        change(F.col("opens"), "session_end", deleted=False),
+        change(outgrown, "last_seen", deleted=True),
+    )
     return (
         spans.withColumn("opens", ~continues.eqNullSafe(True))
         .withColumn("session_start", session_start)
-        .withColumn("last_seen", F.max("last_seen").over(session))
+        .withColumn("session_end", F.max("last_seen").over(session))
         .withColumns({name: F.sum(name).over(session) for name in _SUMS})
-        .where(F.col("opens") | absorbed)
-        .select("traderid", "first_seen", "last_seen", *_SUMS, absorbed.alias(DELETED))
+        .select("traderid", "first_seen", F.inline(F.array_compact(changes)), *_SUMS)
     )

@@ -80,7 +80,7 @@ def commit_batches(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if table.has(label):
+        if table.latest().label == label:
             # Replayed after a crash. It is in the table, but must run to rebuild Spark's state.
             batch.write.format("noop").mode("append").save()
         else:
@@ -105,6 +105,11 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+def checkpoint_of(path: str) -> str:
+    """Where the stream into a table keeps its progress and state."""
+    return f"{path}/_checkpoint"
+
+
 def _start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint_of(path)).trigger(**trigger).start()

@@ -1,6 +1,7 @@
 """Helpers for comparing results and for building small inputs."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -22,6 +23,16 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+# Settings under which small tables are joined and split like large ones.
+AS_ON_A_LARGE_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+}
+
 _ORDINARY = {
     "arrived_at": utc("2025-03-03 11:00"),
     "exchange": "ALPHA",
@@ -71,11 +82,25 @@ def plan_of(frame: DataFrame) -> str:
 @contextmanager
 def interrupted_commit(seen_as: type[Exception] = InterruptedError) -> Iterator[None]:
     """Stop a job after it has written a commit's data but before it publishes it."""
-    with patch.object(Folder, "touch", side_effect=InterruptedError):
+    with patch.object(Folder, "publish", side_effect=InterruptedError):
         with pytest.raises(seen_as):
             yield
 
 
+@contextmanager
+def stopped_at_rename(target: str, seen_as: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Stop a job just before it moves anything to a path that matches the pattern ``target``."""
+    rename = Folder.rename
+
+    def rename_or_stop(folder: Folder, name: str, new_name: str) -> None:
+        if re.search(target, f"{folder.path}/{new_name}"):
+            raise InterruptedError
+        rename(folder, name, new_name)
+
+    with patch.object(Folder, "rename", rename_or_stop), pytest.raises(seen_as):
+        yield
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table of a data folder."""
     connection = duckdb.connect()

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from bidloom.sources import versioned
 from bidloom.sources.versioned import DELETED, VersionedTable, read_versioned
 from bidloom.storage import Folder, cached, scratch_scope, scratch_table, shared_folder
 from tests.support import assert_rows, interrupted_commit
@@ -64,7 +65,38 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
         table.upsert(changes(spark, step))
         expected = {key: value for key, value in (expected | step).items() if value is not None}
         assert_rows(read_versioned(spark, str(tmp_path)), expected.items())
-    assert [commit.kind for commit in table.commits()].count("replace") == 2
+    assert len(table.latest().changes) == 1
+
+
+def test_folders_and_listings_stay_few_under_many_small_appends(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MARKERS_PER_FOLDER", 4)
+    names, listed = Folder.names, []
+
+    def note_listing(folder, *inside):
+        listed.append(len(found := names(folder, *inside)))
+        return found
+
+    monkeypatch.setattr(Folder, "names", note_listing)
+    for number in range(11):
+        table = VersionedTable(spark, str(tmp_path), compact_after=3)
+        table.append(spark.range(number, number + 1, numPartitions=1), str(number))
+    assert list(table.latest().rows.values()) == [9, 1, 1]
+    assert_rows(table.read(), zip(range(11)))
+    assert max(listed) <= 4
+
+
+def test_a_second_writer_is_noticed(spark, tmp_path, monkeypatch):
+    table, new_name = VersionedTable(spark, str(tmp_path)), Folder.new_name
+
+    def let_another_in(folder, prefix):
+        monkeypatch.undo()
+        VersionedTable(spark, str(tmp_path)).append(spark.range(1))
+        return new_name(folder, prefix)
+
+    monkeypatch.setattr(Folder, "new_name", let_another_in)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.append(spark.range(5))
+    assert table.read().count() == 1
 
 
 def test_a_stopped_commit_is_invisible_and_a_frame_keeps_its_version(spark, tmp_path):
@@ -86,7 +118,7 @@ def test_expiry_spares_recent_commits_and_those_of_earlier_runs(spark, tmp_path)
     for number in range(2, 6):
         table.replace(spark.range(number), str(number))
         table.expire(grace=1)
-    assert [commit.label for commit in table.commits()] == ["earlier run", "4", "5"]
+    assert table.labels() == ["earlier run", "4", "5"]
     assert len(list((tmp_path / "data").iterdir())) == 3
     assert table.read().count() == 5
 
