@@ -55,6 +55,20 @@ def parse_currency(text: Column) -> Column:
     return parse_number(F.substring_index(text, "$", -1))
 
 
+def parse_boolean(text: Column) -> Column:
+    """Read ``true`` or ``false``."""
+    return F.when(F.trim(text).isin("true", "false"), F.trim(text) == "true")
+
+
+PARSERS_BY_TYPE = {
+    "string": lambda text: text,
+    "timestamp": parse_timestamp,
+    "bigint": parse_integer,
+    "double": parse_number,
+    "boolean": parse_boolean,
+}
+
+
 def decode_utf8(data: Column) -> Column:
     """Read bytes as UTF-8 text; invalid bytes become U+FFFD."""
     return F.make_valid_utf8(data.cast("string"))

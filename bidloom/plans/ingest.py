@@ -9,7 +9,16 @@ from bidloom.functions.periods import utc_date
 from bidloom.operators.cleaning import conform
 from bidloom.operators.relational import union_by_name
 from bidloom.reports.deliveries import control_totals
+from bidloom.sources.extra_fields import ExtraField, with_extra_fields
+from bidloom.sources.json_files import read_json_documents, read_json_lines
 from bidloom.sources.parquet_files import read_parquet, write_parquet
+from bidloom.sources.xml_files import read_xml_documents
+
+_READERS_WITH_EXTRAS = {
+    "json": read_json_documents,
+    "jsonl": read_json_lines,
+    "xml": read_xml_documents,
+}
 
 
 def ingest(sources: Mapping[str, DataFrame], target: str) -> DataFrame:
@@ -29,6 +38,25 @@ def ingest(sources: Mapping[str, DataFrame], target: str) -> DataFrame:
     return totals.withColumn("day", F.col("day").cast("string"))
 
 
+def read_with_extra_fields(
+    spark: SparkSession, folders: Mapping[str, str], fields: Mapping[str, ExtraField]
+) -> DataFrame:
+    """Read the folders of ``json``, ``jsonl`` and ``xml`` deliveries without losing any field.
+
+    Each clean record has its ``source``, all its unknown fields in ``extras``, and a typed column
+    for each of the named ``fields``.
+    """
+    if not folders:
+        raise ValueError("at least one folder is needed")
+    records = (
+        _intact(_READERS_WITH_EXTRAS[source](spark, folder, extras=True)).select(
+            F.lit(source).alias("source"), "*"
+        )
+        for source, folder in folders.items()
+    )
+    return with_extra_fields(union_by_name(records), fields)
+
+
 def migrate_archive(spark: SparkSession, archive: str, target: str) -> DataFrame:
     """Copy an old Parquet archive to a new table of typed records.
 
@@ -41,4 +69,4 @@ def migrate_archive(spark: SparkSession, archive: str, target: str) -> DataFrame
 def _intact(records: DataFrame) -> DataFrame:
     if "corrupt_record" not in records.columns:
         return records
-    return records.where(F.col("corrupt_record").isNull())
+    return records.where(F.col("corrupt_record").isNull()).drop("corrupt_record")

@@ -58,7 +58,7 @@ def delivered_fields(lines: DataFrame, column: str) -> DataFrame:
 
 
 def problem_files(inspected: DataFrame, column: str) -> DataFrame:
-    """The files that were broken, held no records or were sent more than once.
+    """The files that were broken, held no records or unreadable ones, or were sent again.
 
     The readers pass over a broken file in silence and count a repeated one twice; this is where to
     find them. ``inspected`` is a landing table with each file's text in ``column``, after one of
@@ -67,6 +67,7 @@ def problem_files(inspected: DataFrame, column: str) -> DataFrame:
     status = (
         F.when(F.col(column).rlike(r"\A\s*+\z"), "empty")
         .when(~F.col("whole"), "broken")
+        .when(F.col("unreadable") > 0, "unreadable_records")
         .when(F.col("records") == 0, "no_records")
         .otherwise("intact")
     )

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.functions.parsing import is_blank, parse_integer, parse_number, parse_timestamp
+from bidloom.functions.parsing import PARSERS_BY_TYPE, is_blank
 from bidloom.schema import BID_SCHEMA, TYPED_FIELDS
 from bidloom.sources.inbox import BATCH_BYTES, watch
 
@@ -28,12 +28,6 @@ _WRITE_OPTIONS = {
 # Fields are split as text and then typed by the library's parsers, so that a value is readable in
 # a CSV file exactly if it is readable in any other delivery.
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in TYPED_FIELDS)
-_PARSERS = {
-    "string": lambda text: text,
-    "timestamp": parse_timestamp,
-    "bigint": parse_integer,
-    "double": parse_number,
-}
 
 
 def read_csv(spark: SparkSession, folder: str, *, multi_line: bool = False) -> DataFrame:
@@ -42,16 +36,18 @@ def read_csv(spark: SparkSession, folder: str, *, multi_line: bool = False) -> D
     ``multi_line`` allows line breaks within quotes. Records must then end in a plain line feed, as
     ``publish_csv`` ends them, and a file can no longer be split between tasks.
     """
-    options = _MULTI_LINE if multi_line else _DIALECT
-    return _typed(spark.read.schema(_TEXT_SCHEMA).options(**options).csv(folder))
+    if multi_line:
+        return _typed(spark.read.schema(_TEXT_SCHEMA).options(**_MULTI_LINE).csv(folder))
+    return parse_csv_lines(spark.read.text(folder), "value")
 
 
 def stream_csv(
     spark: SparkSession, folder: str, *, multi_line: bool = False, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The typed records of the CSV files that are in a folder or arrive there later."""
-    options = _MULTI_LINE if multi_line else _DIALECT
-    return _typed(watch(spark, _TEXT_SCHEMA, batch_bytes).options(**options).csv(folder))
+    if multi_line:
+        return _typed(watch(spark, _TEXT_SCHEMA, batch_bytes).options(**_MULTI_LINE).csv(folder))
+    return parse_csv_lines(watch(spark, "value string", batch_bytes).text(folder), "value")
 
 
 def parse_csv_lines(lines: DataFrame, column: str) -> DataFrame:
@@ -60,15 +56,21 @@ def parse_csv_lines(lines: DataFrame, column: str) -> DataFrame:
     return _typed(lines.where(~is_blank(F.col(column))).select(F.inline(F.array(fields))))
 
 
-def publish_csv(typed: DataFrame, folder: str, files: int) -> None:
+def publish_csv(typed: DataFrame, folder: str, files: int, *, multi_line: bool = False) -> None:
     """Add typed records to a folder as at least ``files`` CSV files, if there are as many rows.
 
     Spark stages the files and moves them in when complete, so a watching stream never sees half
-    of one. Their number comes from a limit on rows per file, which needs no shuffle.
+    of one. Their number comes from a limit on rows per file, which needs no shuffle. Text with a
+    line break would be read as two records, so it is refused unless readers use ``multi_line``.
     """
     if files < 1:
         raise ValueError(f"files must be at least 1, not {files}")
-    rows_per_file = max(1, typed.count() // files)
+    texts = F.concat_ws("", *(f.name for f in BID_SCHEMA if f.dataType.typeName() == "string"))
+    breaks_line = F.lit(not multi_line) & (texts.contains("\n") | texts.contains("\r"))
+    rows, broken = typed.agg(F.count("*"), F.count_if(breaks_line)).first()
+    if broken:
+        raise ValueError(f"{broken} records hold a line break, which needs multi_line")
+    rows_per_file = max(1, rows // files)
     writer = typed.select(*TYPED_FIELDS).write.mode("append")
     writer.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(folder)
 
@@ -79,4 +81,7 @@ def _typed(texts: DataFrame) -> DataFrame:
 
 @cache
 def _typed_fields() -> list[Column]:
-    return [_PARSERS[f.dataType.simpleString()](F.col(f.name)).alias(f.name) for f in BID_SCHEMA]
+    return [
+        PARSERS_BY_TYPE[field.dataType.simpleString()](F.col(field.name)).alias(field.name)
+        for field in BID_SCHEMA
+    ]

@@ -29,7 +29,7 @@ def stored_clean_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_feed(spark: SparkSession, data_dir: str, files: int = 10) -> DataFrame:
     """The typed records of the feed, published as CSV files and read from there."""
     folder = scratch_path(spark, "published")
-    publish_csv(load_table(spark, data_dir, "bid_feed"), folder, files)
+    publish_csv(load_table(spark, data_dir, "bid_feed"), folder, files, multi_line=True)
     return read_csv(spark, folder, multi_line=True)
 
 

@@ -1,7 +1,9 @@
 """XML deliveries: one ``<row>`` element per record, one child element per field.
 
-Every complete row counts, also in a file that is cut off. Outer white space is removed and an
-empty child is null. Attributes and unknown children are ignored.
+A row is complete if its end tag is there, whatever the rest of its file looks like, and every
+complete row is a record. Rows within a row, a comment or CDATA are not. Outer white space is
+removed and an empty child is null. A bare ``&`` stands for itself; a row that is malformed in any
+other way has null fields, and ``inspect_xml_documents`` reports its file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,47 +11,82 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bidloom.operators.cleaning import clean
-from bidloom.schema import DELIVERED_SCHEMA, RAW_FIELDS
+from bidloom.schema import DELIVERED_FIELDS, DELIVERED_SCHEMA, RAW_FIELDS
+from bidloom.sources.extra_fields import unknown_fields
+from bidloom.sources.whole_files import read_whole_files
 
 _MALFORMED = "_malformed"
 _ROW_SCHEMA = StructType([*DELIVERED_SCHEMA, StructField(_MALFORMED, StringType())])
 
-# A complete row element in group 1. Comments and CDATA are matched too, to skip rows within them.
-_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+_OPAQUE = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)"
 _START_TAG = r"""<row(?:\s(?:[^>/"']++|"[^"]*+"|'[^']*+')*+)?"""
-_ROW = rf"(?s){_OPAQUE}|({_START_TAG}(?:/>|>(?:[^<]++|{_OPAQUE}|<(?!/row\s*>))*+</row\s*>))"
+_BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#\d++|#x\p{XDigit}++);)"
 _DOCUMENT_END = r"(?:</rows\s*+>|<rows(?:\s[^<>]*)?/>)\s*+\z"
 
+# A pattern cannot recurse, so it is spelt out for rows within rows down to this depth. A row that
+# nests them deeper ends early, and so counts as malformed.
+_NESTED_ROWS = 16
 
-def read_xml_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of XML files as clean records."""
-    reader = spark.read.schema(DELIVERED_SCHEMA).options(rowTag="row", mode="DROPMALFORMED")
-    return _clean_rows(reader.xml(folder))
 
+def read_xml_documents(spark: SparkSession, folder: str, *, extras: bool = False) -> DataFrame:
+    """Read a folder of XML files as clean records. Work is divided by file."""
+    return parse_xml_documents(read_whole_files(spark, folder), "value", extras=extras)
 
-def parse_xml_documents(documents: DataFrame, column: str) -> DataFrame:
-    """Read clean records from a landing table that holds each file's text in ``column``."""
-    elements = split_xml_documents(documents, column)
-    row = F.from_xml("element", _ROW_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED})
-    return _clean_rows(elements.select(F.inline(F.array(row))).where(F.col(_MALFORMED).isNull()))
+
+def parse_xml_documents(documents: DataFrame, column: str, *, extras: bool = False) -> DataFrame:
+    """Read clean records from a landing table that holds each file's text in ``column``.
+
+    ``extras`` keeps a row's unknown children, and its attributes as ``@name``, in such a map.
+    """
+    element = F.col("element")
+    rows = split_xml_documents(documents, column).select("*", F.inline(F.array(_parsed(element))))
+    fields = [
+        F.when(F.col(_MALFORMED).isNull() & (F.col(name) != ""), F.col(name)).alias(field)
+        for name, field in zip(DELIVERED_FIELDS, RAW_FIELDS, strict=True)
+    ]
+    if extras:
+        wrapped = F.concat(F.lit("<rows>"), _escaped(element), F.lit("</rows>"))
+        found = F.from_xml(wrapped, "row map<string, string>", {"attributePrefix": "@"})["row"]
+        fields.append(unknown_fields(F.map_filter(found, lambda _, text: text != "")))
+    return clean(rows.select(*fields))
 
 
 def split_xml_documents(documents: DataFrame, column: str) -> DataFrame:
-    """The text of every complete row as ``element``, which is enough for counting them."""
+    """The text of every complete row as ``element``, which is enough for counting the records."""
     return documents.select(F.explode(_row_elements(column)).alias("element"))
 
 
 def inspect_xml_documents(documents: DataFrame, column: str) -> DataFrame:
-    """Add each document's number of complete rows as ``records``, and whether it is ``whole``."""
+    """Add each document's ``records``, how many are ``unreadable``, and whether it is ``whole``."""
+    rows = _row_elements(column)
+    unreadable = F.filter(rows, lambda element: _parsed(element)[_MALFORMED].isNotNull())
     return documents.withColumns(
-        {"records": F.size(_row_elements(column)), "whole": F.col(column).rlike(_DOCUMENT_END)}
+        {
+            "records": F.size(rows),
+            "unreadable": F.size(unreadable),
+            "whole": F.col(column).rlike(_DOCUMENT_END),
+        }
     )
 
 
 def _row_elements(column: str) -> Column:
-    return F.array_remove(F.regexp_extract_all(column, F.lit(_ROW), 1), "")
-
-
-def _clean_rows(rows: DataFrame) -> DataFrame:
-    fields = (F.nullif(F.col(name), F.lit("")) for name in DELIVERED_SCHEMA.names)
-    return clean(rows.select(*fields).toDF(*RAW_FIELDS))
+    other_tag = r"<(?!/row\s*>|/rows\s*+>\s*+\z)"
+    content = rf"(?:[^<]++|{_OPAQUE}|{other_tag})*+"
+    for _ in range(_NESTED_ROWS):
+        inner_row = rf"{_START_TAG}(?:/>|>{content}(?:</row\s*>)?)"
+        content = rf"(?:[^<]++|<(?!!|/?row)|{_OPAQUE}|{inner_row}|{other_tag})*+"
+    # Only a complete row fills the group. The other choices pass over rows that are no records.
+    complete, cut_off = rf"{_START_TAG}(?:/>|>{content}</row\s*>)", rf"{_START_TAG}>{content}\z"
+    pattern = rf"(?s){_OPAQUE}|({complete})|{cut_off}"
+    return F.array_remove(F.regexp_extract_all(column, F.lit(pattern), 1), "")
+
+
+def _escaped(element: Column) -> Column:
+    """Escape the bare ampersands outside CDATA: those from which ``]]>`` is not the next marker."""
+    outside_cdata = rf"(?s){_BARE_AMPERSAND}(?!(?:[^<\]]++|<(?!!\[CDATA\[)|\](?!\]>))*+\]\]>)"
+    escaped = F.regexp_replace(element, outside_cdata, "&amp;")
+    return F.when(element.contains("&"), escaped).otherwise(element)
+
+
+def _parsed(element: Column) -> Column:
+    return F.from_xml(_escaped(element), _ROW_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED})

@@ -3,6 +3,7 @@
 import gzip
 import math
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,13 +15,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from bidloom.functions.json_text import json_shape, shape_fields
+from bidloom.plans.ingest import read_with_extra_fields
+from bidloom.plans.queries import ingest_all_formats
+from bidloom.reports.queries import problem_deliveries, records_per_source
 from bidloom.schema import TYPED_FIELDS
 from bidloom.sources import synthetic
 from bidloom.sources.csv_files import parse_csv_lines, publish_csv, read_csv
+from bidloom.sources.extra_fields import ExtraField
 from bidloom.sources.json_files import read_json_documents, read_json_lines
 from bidloom.sources.parquet_files import read_parquet, write_parquet
+from bidloom.sources.queries import synthetic_feed
 from bidloom.sources.xml_files import parse_xml_documents, read_xml_documents
-from tests.support import assert_rows, feed_frame, rows_of, utc
+from bidloom.tables import TABLE_SCHEMAS, load_table
+from tests.support import assert_rows, feed_frame, plan_of, rows_of, utc
 
 
 def folder_of(path: Path, texts: list[str]) -> str:
@@ -42,6 +49,7 @@ def test_json_documents_give_all_their_records_or_none(spark, tmp_path):
     malformed = [
         *('[{"bids": 9}, {"bids"', '[{"bids": 9}] x', '{"bids": 9}{"bids": 9}', '[{"bids": 9},]'),
         *('{"bids": 9}, {"bids": 9}', '{"bids": 9}]', '[{"bids": 9}, null]', '[[{"bids": 9}]]'),
+        *('{"bids":9},null] junk', '[{"bids":9}],null] junk', '[{"bids":9}],[{"dateTime":""}]]'),
         *("{'bids': 9}", "null", "7", "", " "),
     ]
     records = read_json_documents(spark, folder_of(tmp_path, readable + malformed))
@@ -49,6 +57,7 @@ def test_json_documents_give_all_their_records_or_none(spark, tmp_path):
         records.select("bids", "trader", "avg_time"),
         [(1, "é\n", None), (2, "", None), (3, None, 81.0), (None, "7", 81.0), (None, None, None)],
     )
+    assert plan_of(records).count("FileScan") == 1
 
 
 def test_json_documents_may_be_compressed_or_start_with_a_byte_order_mark(spark, tmp_path):
@@ -59,6 +68,7 @@ def test_json_documents_may_be_compressed_or_start_with_a_byte_order_mark(spark,
 
 def test_broken_json_lines_are_kept_and_do_not_affect_others(spark, tmp_path):
     broken = ['{"bids": 9', ' {"bids": 9} x', '[{"bids": 9}]', '{"bids": 9},', "null", "WARN slow"]
+    broken += ['{"bids":9},null] junk', '{"bids":9},{}]']
     lines = ['{"bids": 1}', *broken, "", "   ", '{"bids": "n/a"}', "{}"]
     records = read_json_lines(spark, folder_of(tmp_path, ["\n".join(lines)]))
     expected = [(1, None), (None, None), (None, None), *((None, line) for line in broken)]
@@ -94,6 +104,67 @@ def test_xml_gives_every_complete_row_from_files_and_from_a_table(spark, tmp_pat
         assert records.count() == len(expected)
 
 
+@pytest.mark.parametrize(
+    ("text", "traders", "status"),
+    [
+        ("<rows><row>{A}<rows><row>{B}</row><row/></rows></row><row>{C}</row></rows>", "AC", None),
+        ('\n<?xml version="1.0"?><rows><row>{A}</row></rows>', "A", None),
+        ("<rows><row><trader>&<![CDATA[&]]>&amp;</trader></row></rows>", ["&&&"], None),
+        ("<rows><row>{A}<bids></row><row>{B}</row></rows>", [None, "B"], "unreadable_records"),
+        ("<rows><row>{A}</row><row>{B}<x><row>{C}</row>", "A", "broken"),
+    ],
+)
+def test_xml_reads_loads_and_counts_agree(spark, empty_dir, tmp_path, text, traders, status):
+    text = text.format(**{name: f"<trader>{name}</trader>" for name in "ABC"})
+    from_files = read_xml_documents(spark, folder_of(tmp_path, [text]))
+    assert_rows(from_files.select("trader"), zip(traders))
+
+    delivery = (1, "a.xml", utc("2025-03-03"), text)
+    landed = spark.createDataFrame([delivery], TABLE_SCHEMAS["bid_xml_files"])
+    landed.write.parquet(f"{tmp_path}/bid_xml_files.parquet")
+    for table in Path(empty_dir).glob("bid_[!x]*"):
+        (tmp_path / table.name).symlink_to(table)
+    for query in (ingest_all_formats, records_per_source):
+        counted = query(spark, str(tmp_path)).where("source = 'xml'")
+        assert_rows(counted.select("records"), [(len(traders),)])
+    problems = problem_deliveries(spark, str(tmp_path))
+    assert_rows(problems.select("status", "records"), [(status, len(traders))] if status else [])
+
+
+def test_extra_fields_are_all_kept_and_typed_on_request(spark, tmp_path):
+    first = '{"bids": 1, "on": true, "at": {"slot": "4"}, "tags": ["a", 2], "note": 7, "new": null}'
+    second = '{"bids": 2, "on": "maybe", "at": 5, "tags": "a"}'
+    texts = {
+        "json": [f"[{first}, {second}]", '{"bids": 3}', '[{"bids": 9, "note": 1}'],
+        "jsonl": [f"{first}\nbroken\n{second}"],
+        "xml": ['<rows><row seq="07"><bids>4</bids><note> a & b </note><new/></row><row/></rows>'],
+    }
+    for source in texts:
+        (tmp_path / source).mkdir()
+    folders = {source: folder_of(tmp_path / source, texts[source]) for source in texts}
+    fields = {
+        "on": ExtraField("boolean", ("on",)),
+        "slot": ExtraField("bigint", ("at", "slot")),
+        "tags": ExtraField("array<string>", ("tags",)),
+        "note": ExtraField("string", ("note",), sources=("json", "xml")),
+        "seq": ExtraField("bigint", ("@seq",)),
+    }
+    records = read_with_extra_fields(spark, folders, fields)
+    without_any = (("json", 2), ("jsonl", 2), ("json", 3), ("xml", None))
+    assert_rows(
+        records.select("source", "bids", *fields),
+        [
+            ("json", 1, True, 4, ["a", "2"], "7", None),
+            ("jsonl", 1, True, 4, ["a", "2"], None, None),
+            ("xml", 4, None, None, None, "a & b", 7),
+            *((*key, *[None] * 5) for key in without_any),
+        ],
+    )
+    kept = {row.bids: row.extras for row in records.collect()}
+    assert kept[1].keys() == {"on", "at", "tags", "note", "new"}
+    assert (kept[3], kept[4]) == ({}, {"@seq": "07", "note": "a & b"})
+
+
 def test_csv_fields_are_read_independently_from_files_and_from_a_table(spark, tmp_path):
     lines = [
         r'2025-04-01 10:00:00.000001, A ,"B, \"C\"",7,,,,1, 2 ,3,4.5,6,extra',
@@ -119,10 +190,17 @@ def test_published_csv_comes_back_unchanged(spark, tmp_path_factory, values):
     folder = str(tmp_path_factory.mktemp("csv"))
     changes = [{"exchange": a, "trader": b, "revenue": number} for a, b, number in values]
     typed = feed_frame(spark, [*changes, dict.fromkeys(TYPED_FIELDS)]).select(*TYPED_FIELDS)
-    publish_csv(typed, folder, files=3)
+    publish_csv(typed, folder, files=3, multi_line=True)
     assert_rows(read_csv(spark, folder, multi_line=True), typed)
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r"])
+def test_text_that_a_default_stream_would_split_is_not_published(spark, tmp_path, line_break):
+    with pytest.raises(ValueError, match="line break"):
+        publish_csv(feed_frame(spark, [{}, {"trader": f"a{line_break}b"}]), str(tmp_path), files=1)
+    assert list(tmp_path.iterdir()) == []
+
+
 @pytest.mark.parametrize(("rows", "least_files"), [(3, 3), (10, 10), (37, 10)])
 def test_publishing_adds_enough_files_and_keeps_earlier_ones(spark, tmp_path, rows, least_files):
     (tmp_path / "earlier.csv").write_text(",EARLIER\n")
@@ -154,15 +232,34 @@ def test_synthetic_records_depend_on_the_seed_but_not_on_partitioning(spark):
     assert rows_of(one) != rows_of(synthetic.synthetic_bids(spark, 500, seed=2, partitions=1))
 
 
+def test_a_synthetic_feed_is_as_large_as_the_real_one(spark, data_dir):
+    size = load_table(spark, data_dir, "bid_feed").count()
+    assert_rows(synthetic_feed(spark, data_dir).select("record_no"), zip(range(1, size + 1)))
+
+
 def test_synthetic_fields_are_even_and_independent(spark):
     size = 30_000
     records = synthetic.synthetic_bids(spark, size).toArrow().to_pydict()
     assert records["record_no"] == list(range(1, size + 1))
-    assert min(records["datetime"]) >= synthetic.FIRST_TIME
-    assert max(records["datetime"]) <= synthetic.FIRST_TIME + synthetic.TIME_SPAN
-
-    ranges = {name: range(low, high + 1) for name, (low, high) in synthetic.NUMBER_RANGES.items()}
-    for name, values in {**synthetic.TEXT_CHOICES, **ranges}.items():
+    start, end = utc("2017-01-01 00:05"), utc("2017-01-01 23:05")
+    assert start <= min(records["datetime"]) < start + timedelta(minutes=1)
+    assert end - timedelta(minutes=1) < max(records["datetime"]) <= end
+
+    # The values that each field must take.
+    choices = {
+        "exchange": ["NASDAQ", "NYSE", "BSE", "LSE", "TSX"],
+        "trader": ["ABC", "BCD", "CDE", "DEF", "EFG"],
+        "traderid": range(1000, 1011),
+        "domain": [".UK", ".US", ".LV", ".DE", ".FR"],
+        "country": ["UK", "US", "Latvia", "Germany", "France"],
+        "device": ["Desktop", "Mobile", "Tablet"],
+        "requests": range(20, 41),
+        "bids": range(10, 21),
+        "timeouts": range(5, 11),
+        "revenue": range(10, 201),
+        "avgtime": range(100, 1001),
+    }
+    for name, values in choices.items():
         counts = Counter(records[name])
         assert set(counts) == set(values)
         assert all(abs(n - size / len(values)) <= 3 * math.sqrt(size) for n in counts.values())
