@@ -80,7 +80,7 @@ def spelling_variants(bids: DataFrame, fields: Sequence[str]) -> DataFrame:
         .groupBy("field", "spelling")
         .agg(F.count("*").alias("records"))
     )
-    word = F.collate(F.trim("spelling"), "UNICODE_CI")
+    word = _word("spelling")
     usual_first = Window.partitionBy("field", word).orderBy(*largest_first("records", "spelling"))
     return spellings.withColumns(
         {f"usual_{name}": F.first(name).over(usual_first) for name in ("spelling", "records")}
@@ -90,16 +90,25 @@ def spelling_variants(bids: DataFrame, fields: Sequence[str]) -> DataFrame:
 def respelled_summary(bids: DataFrame, spec: SummarySpec) -> DataFrame:
     """A summary in which the ``spelling_variants`` of a dimension count as the usual spelling.
 
-    Spellings are replaced in the subtotals, so the records themselves are never joined.
+    Spellings are counted and replaced in the subtotals, so the records are read once.
     """
-    totals = subtotals(bids, spec)
+    totals = subtotals(bids, spec, F.count("*").alias("_records"))
     for name in spec.dimensions:
-        usual = spelling_variants(bids, [name]).select("spelling", "usual_spelling")
-        totals = totals.join(usual.toDF(name, "_usual"), name, "left")
-        totals = totals.withColumn(name, F.coalesce("_usual", name)).drop("_usual")
+        same_spelling = Window.partitionBy("_word").orderBy(name).rangeBetween(0, 0)
+        usual_first = Window.partitionBy("_word").orderBy(*largest_first("_uses", name))
+        totals = (
+            totals.withColumn("_word", _word(name))
+            .withColumn("_uses", F.sum("_records").over(same_spelling))
+            .withColumn(name, F.first(name).over(usual_first))
+        )
     return finish(totals.groupBy(*spec.keys).agg(*added_up(spec)), spec)
 
 
+def _word(spelling: str) -> Column:
+    """A text that compares equal for all spellings of a word."""
+    return F.collate(F.trim(spelling), "UNICODE_CI")
+
+
 def _stacked(frame: DataFrame, texts: Mapping[str, Column], name: str) -> DataFrame:
     """One row per record and ``field`` whose text is not null."""
     cells = (F.struct(F.lit(field).alias("field"), texts[field].alias(name)) for field in texts)

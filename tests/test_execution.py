@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidloom.catalog import ready_made_queries
+from bidloom.operators import components
+from bidloom.plans.daily_table import store_by_day
 from bidloom.reports import star
 from bidloom.session import session_settings
 from bidloom.tables import load_star
-from tests.support import plan_of
+from tests.support import AS_ON_A_LARGE_CLUSTER, plan_of, utc
 
 QUERIES = ready_made_queries()
 
@@ -44,6 +46,10 @@ def test_a_query_over_the_clean_view_reads_only_its_columns(plan):
     assert "ReadSchema: struct<exchange:string,bids:bigint>" in plan("bids_per_exchange_sql")
 
 
+def test_spellings_are_counted_and_replaced_in_one_scan(plan):
+    assert plan("respelled_daily_measures").count("FileScan") == 1
+
+
 def test_dimension_filters_reach_the_scans(plan):
     text = plan("brand_revenue")
     assert "EqualTo(p_category,MFGR#12)" in text
@@ -75,15 +81,29 @@ def test_hot_keys_are_split_when_dimensions_are_too_large_to_broadcast(spark, da
         key: F.when(F.col("lo_orderkey") % 3 == i, ordinary[key]).otherwise(F.col(key))
         for i, key in enumerate(("lo_partkey", "lo_suppkey", "lo_orderdate"))
     }
-    as_on_a_large_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    }
-    with session_settings(spark, as_on_a_large_cluster):
+    with session_settings(spark, AS_ON_A_LARGE_CLUSTER):
         result = report(replace(tables, lines=tables.lines.repartition(8).withColumns(hot)))
         result.collect()
     assert plan_of(result).count("SortMergeJoin(skew=true)") == 3
+
+
+def test_the_links_of_a_giant_group_are_split_between_tasks(spark):
+    links = spark.range(1, 30_000, numPartitions=8).selectExpr(
+        "id AS node", "if(id % 3 = 0, 1, id - 1) AS parent", "true AS chosen"
+    )
+    with session_settings(spark, AS_ON_A_LARGE_CLUSTER):
+        skipped = components._skip_ahead(links)
+        skipped.collect()
+    assert plan_of(skipped).count("SortMergeJoin(skew=true)") == 3
+
+
+def test_a_hot_day_is_written_by_several_tasks(spark, tmp_path):
+    days = F.when(F.col("id") % 3 > 0, F.col("id") % 100).otherwise(0).cast("int")
+    records = spark.range(30_000, numPartitions=8).withColumn(
+        "datetime", F.lit(utc("2025-03-01")) + F.make_dt_interval(days)
+    )
+    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}
+    with session_settings(spark, AS_ON_A_LARGE_CLUSTER | task_size):
+        store_by_day(records, f"{tmp_path}/days")
+    files = {day.name: len(list(day.glob("*.parquet"))) for day in tmp_path.glob("days/day=*")}
+    assert files["day=2025-03-01"] > 1 == min(files.values())
