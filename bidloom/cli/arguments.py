@@ -13,6 +13,7 @@ from pathlib import Path
 
 from bidloom.catalog import ready_made_queries
 from bidloom.operators.summary import SummarySpec
+from bidloom.sources.extra_fields import ExtraField
 from bidloom.sources.jdbc import SAVE_MODES, Database
 
 
@@ -61,7 +62,11 @@ def _file_text(path: str) -> str:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _json_file_of(kind: type) -> Callable[[str], object]:
+def _extra_fields(**fields: dict) -> dict[str, ExtraField]:
+    return {name: ExtraField(**field) for name, field in fields.items()}
+
+
+def _json_file_of(kind: Callable) -> Callable[[str], object]:
     def read(path: str) -> object:
         try:
             return kind(**json.loads(_file_text(path)))
@@ -85,6 +90,8 @@ _PARAMETERS = {
     # Outputs
     "target": {"help": "a Parquet folder that must not exist yet"},
     "path": {"help": "the folder of the table that a job keeps from run to run"},
+    "warehouse": {"help": "the folder of the tables that the nightly load keeps"},
+    "totals": {"help": "a new Parquet folder for the control totals"},
     "quarantine": {"help": "a new Parquet folder for the records that fail"},
     "set_aside": {"help": "a Parquet table for late records and those without a time"},
     # Databases
@@ -104,6 +111,11 @@ _PARAMETERS = {
         "type": _json_file_of(SummarySpec),
         "help": 'a JSON file with "time_column", "grain", "dimensions" and "measures"',
     },
+    "fields": {
+        "type": _json_file_of(_extra_fields),
+        "help": 'a JSON file that gives each new column a "kind" and a "path" of names',
+    },
+    "target_bytes": {"type": int, "help": "the size that files should have"},
     "first_day": {"type": date.fromisoformat, "help": "yyyy-mm-dd"},
     "last_day": {"type": date.fromisoformat, "help": "yyyy-mm-dd, included"},
     "limit": {"type": int, "help": "how many places to report"},

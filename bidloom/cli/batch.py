@@ -7,8 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from bidloom.catalog import ready_made_queries
 from bidloom.operators.cleaning import clean, conform
 from bidloom.operators.summary import DAILY_SUMMARY, SummarySpec, summarize
-from bidloom.plans import daily_table, etl, extract, ingest, marts, upserts, validation
+from bidloom.plans import (
+    bid_star,
+    compaction,
+    daily_table,
+    etl,
+    extract,
+    ingest,
+    marts,
+    nightly,
+    upserts,
+    validation,
+)
 from bidloom.sources.csv_files import publish_csv, read_csv
+from bidloom.sources.extra_fields import ExtraField
 from bidloom.sources.jdbc import Database, write_table
 from bidloom.sources.jdbc_slices import read_in_slices
 from bidloom.sources.json_files import read_json_documents, read_json_lines
@@ -19,6 +31,7 @@ from bidloom.sources.xml_files import read_xml_documents
 from bidloom.tables import load_star
 
 _SHOWN_ROWS = 50
+_ALL_ROWS = 2**31 - 2
 
 
 def ingest_deliveries(
@@ -28,8 +41,9 @@ def ingest_deliveries(
     jsonl_folder: str | None = None,
     xml_folder: str | None = None,
     csv_folder: str | None = None,
+    totals: str | None = None,
 ) -> None:
-    """Load folders of deliveries into one typed table and show its latest control totals."""
+    """Load folders of deliveries into one typed table; show or store all its control totals."""
     offered = {
         "json": (read_json_documents, json_folder),
         "jsonl": (read_json_lines, jsonl_folder),
@@ -37,7 +51,45 @@ def ingest_deliveries(
         "csv": (read_csv, csv_folder),
     }
     sources = {name: read(spark, folder) for name, (read, folder) in offered.items() if folder}
-    _show_or_store(ingest.ingest(sources, target).orderBy("day", "source", ascending=False))
+    _show_or_store(ingest.ingest(sources, target).orderBy("day", "source"), totals, _ALL_ROWS)
+
+
+def ingest_extra_fields(
+    spark: SparkSession,
+    target: str,
+    json_folder: str | None = None,
+    jsonl_folder: str | None = None,
+    xml_folder: str | None = None,
+    fields: dict[str, ExtraField] | None = None,
+) -> None:
+    """Load folders of deliveries into one table that also keeps the fields that senders add."""
+    offered = {"json": json_folder, "jsonl": jsonl_folder, "xml": xml_folder}
+    folders = {source: folder for source, folder in offered.items() if folder}
+    write_parquet(ingest.read_with_extra_fields(spark, folders, fields or {}), target)
+
+
+def nightly_load(
+    spark: SparkSession, json_folder: str, warehouse: str, target: str | None = None
+) -> None:
+    """Load new JSON files into a warehouse; show or store the summary rows that they changed."""
+    summary = nightly.load_new_deliveries(spark, json_folder, warehouse)
+    _show_or_store(summary.where("added > 0"), target)
+
+
+def load_star_of_bids(spark: SparkSession, records: str, path: str) -> None:
+    """Add records to a star of facts and dimensions; the same input path counts only once."""
+    bid_star.load_bid_star(clean(_records(spark, records)), path, records.rstrip("/"))
+
+
+def compact(
+    spark: SparkSession,
+    path: str,
+    first_day: date,
+    last_day: date,
+    target_bytes: int = compaction.TARGET_BYTES,
+) -> None:
+    """Merge the small files of a range of days in a table that is stored by day."""
+    compaction.compact_days(spark, path, first_day, last_day, target_bytes).show(_ALL_ROWS)
 
 
 def validate(spark: SparkSession, records: str, target: str, quarantine: str) -> None:
@@ -105,9 +157,11 @@ def load_database(
     write_table(read_parquet(spark, records), database, table, mode)
 
 
-def publish(spark: SparkSession, records: str, csv_folder: str, files: int = 10) -> None:
+def publish(
+    spark: SparkSession, records: str, csv_folder: str, files: int = 10, multi_line: bool = False
+) -> None:
     """Add records, typed, as CSV files to a folder that a stream may be watching."""
-    publish_csv(conform(clean(_records(spark, records))), csv_folder, files)
+    publish_csv(conform(clean(_records(spark, records))), csv_folder, files, multi_line=multi_line)
 
 
 def generate(
@@ -129,18 +183,17 @@ def show_table(spark: SparkSession, path: str, target: str | None = None) -> Non
 
 def list_superseded(spark: SparkSession, path: str) -> None:
     """List the folders that a versioned table no longer needs, for a retention policy."""
-    table = VersionedTable(spark, path)
-    for commit in table.superseded():
-        print(table.location(commit))
+    for folder in VersionedTable(spark, path).superseded():
+        print(folder)
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path).withColumnRenamed("avgtime", "avg_time")
 
 
-def _show_or_store(result: DataFrame, target: str | None = None) -> None:
+def _show_or_store(result: DataFrame, target: str | None, shown_rows: int = _SHOWN_ROWS) -> None:
     if target is None:
-        result.show(_SHOWN_ROWS, truncate=40)
+        result.show(shown_rows, truncate=40)
     else:
         write_parquet(result, target)
 
@@ -154,10 +207,14 @@ JOBS = {
     "extract": extract.extract_new_rows,
     "load-database": load_database,
     "ingest": ingest_deliveries,
+    "ingest-extra-fields": ingest_extra_fields,
+    "nightly-load": nightly_load,
+    "load-star": load_star_of_bids,
     "migrate": ingest.migrate_archive,
     "validate": validate,
     "store-by-day": store_by_day,
     "backfill": backfill,
+    "compact": compact,
     "summarize": summarize_records,
     "merge-summary": merge_summary,
     "merge-directory": merge_directory,

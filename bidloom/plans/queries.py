@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.operators.relational import union_by_name
-from bidloom.plans import daily_table, ingest, marts, upserts, validation
+from bidloom.plans import bid_star, daily_table, ingest, marts, upserts, validation
 from bidloom.reports.deliveries import control_totals
 from bidloom.reports.reach import rolling_reach
 from bidloom.sources.csv_files import parse_csv_lines
@@ -92,6 +92,16 @@ def trader_directory_upsert(
     return upserts.read_directory(spark, path)
 
 
+def build_bid_star(
+    spark: SparkSession, data_dir: str, first_load: datetime = DEFAULT_FIRST_LOAD
+) -> DataFrame:
+    """Store the records as a star as of ``first_load``, add all later arrivals and return it."""
+    folder = scratch_path(spark, "star")
+    for name, records in _increments(spark, data_dir, first_load).items():
+        bid_star.load_bid_star(records.drop("arrived_at"), folder, name)
+    return bid_star.read_bid_star(spark, folder)
+
+
 def backfill_bid_days(
     spark: SparkSession,
     data_dir: str,

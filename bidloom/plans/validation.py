@@ -1,12 +1,17 @@
 """The split of raw bid records into a clean table and a quarantine."""
 
-from pyspark.sql import Column, DataFrame
+import posixpath
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.functions.parsing import is_finite
 from bidloom.operators.cleaning import clean
 from bidloom.operators.relational import where_parsed
-from bidloom.sources.parquet_files import write_parquet
+from bidloom.storage import Folder
+
+# A note in the clean table that names the draft of its quarantine.
+_NOTE = "_QUARANTINE_DRAFT"
 
 
 def failure_reasons() -> Column:
@@ -30,11 +35,37 @@ def failure_reasons() -> Column:
 def validate(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Store passing records cleaned, and the others raw with ``reasons``; return the quarantine.
 
-    The input is scanned once per output, which costs less than caching a large table would.
+    Both tables are written as hidden drafts and then moved into place, so a run that was stopped
+    can simply be repeated. Targets of a finished run are refused. The input is scanned once per
+    output, which costs less than caching a large table would.
     """
+    spark = raw.sparkSession
+    clean_home, clean_name = _home_of(spark, clean_path)
+    quarantine_home, quarantine_name = _home_of(spark, quarantine_path)
+    if quarantine_home.has(quarantine_name):
+        raise FileExistsError(f"{quarantine_path} already exists")
+
     originals = {f"_raw_{name}": F.col(name) for name in raw.columns}
     checked = clean(raw.withColumns(originals)).withColumn("reasons", failure_reasons())
-    passed = F.col("reasons") == ""
-    write_parquet(where_parsed(checked, passed).select(*raw.columns), clean_path)
-    failed = where_parsed(checked, ~passed).select(*originals, "reasons")
-    return write_parquet(failed.toDF(*raw.columns, "reasons"), quarantine_path)
+    passes = F.col("reasons") == ""
+    passed = where_parsed(checked, passes).select(*raw.columns)
+    failed = where_parsed(checked, ~passes).select(*originals, "reasons")
+    failed = failed.toDF(*raw.columns, "reasons")
+
+    if not clean_home.has(clean_name):
+        clean_draft, draft = clean_home.new_name("_draft"), quarantine_home.new_name("_draft")
+        passed.write.parquet(f"{clean_home.path}/{clean_draft}")
+        failed.write.parquet(f"{quarantine_home.path}/{draft}")
+        clean_home.publish(f"{clean_draft}/{_NOTE}", draft)
+        clean_home.rename(clean_draft, clean_name)
+    note = f"{clean_name}/{_NOTE}"
+    if not (clean_home.has(note) and quarantine_home.has(draft := clean_home.read_text(note))):
+        raise FileExistsError(f"{clean_path} already exists")
+    quarantine_home.rename(draft, quarantine_name)
+    return spark.read.schema(failed.schema).parquet(quarantine_path)
+
+
+def _home_of(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    """The folder that holds a path, and the path's name in it."""
+    home, name = posixpath.split(path.rstrip("/"))
+    return Folder(spark, posixpath.join(home, ".")), name

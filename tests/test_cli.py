@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidloom.cli import main
+from bidloom.plans.bid_star import read_bid_star
 from bidloom.plans.daily_table import read_by_day
 from bidloom.plans.upserts import read_directory, read_summary
 from bidloom.sources.jdbc import read_table
@@ -59,10 +60,30 @@ def test_generated_files_are_counted_landed_and_ingested(spark, deliveries, tmp_
     assert spark.read.parquet(f"{tmp_path}/all").count() == 54
 
 
+def test_ingest_gives_every_control_total(spark, tmp_path, capsys):
+    (tmp_path / "years.csv").write_text("".join(f"{year}-01-01\n" for year in range(1950, 2020)))
+    source = ("--csv-folder", tmp_path / "years.csv")
+    run("ingest", tmp_path / "first", *source)
+    assert capsys.readouterr().out.count("-01-01") == 70
+    run("ingest", tmp_path / "second", *source, "--totals", tmp_path / "totals")
+    assert spark.read.parquet(f"{tmp_path}/totals").count() == 70
+
+
+def test_deliveries_are_loaded_nightly_and_with_their_extra_fields(spark, deliveries, tmp_path):
+    (deliveries / "new.json").write_text('{"dateTime": "2025-03-03", "at": {"slot": 4}}')
+    fields = tmp_path / "fields.json"
+    fields.write_text(json.dumps({"slot": {"kind": "bigint", "path": ["at", "slot"]}}))
+    run("ingest-extra-fields", tmp_path / "all", "--json-folder", deliveries, "--fields", fields)
+    assert spark.read.parquet(f"{tmp_path}/all").groupBy().sum("slot").first()[0] == 4
+    run("nightly-load", deliveries, tmp_path / "warehouse", "--target", tmp_path / "changed")
+    changed = spark.read.parquet(f"{tmp_path}/changed")
+    assert_rows(changed.select("day", "added"), [("2025-03-03", 1)])
+
+
 def test_published_text_with_line_breaks_is_landed_unchanged(spark, tmp_path):
     feed = feed_frame(spark, [{"trader": "first line\nsecond line"}])
     feed.write.parquet(f"{tmp_path}/records")
-    run("publish", tmp_path / "records", tmp_path / "inbox")
+    run("publish", tmp_path / "records", tmp_path / "inbox", "--multi-line")
     run("land", tmp_path / "inbox", tmp_path / "landed", "--multi-line")
     assert_rows(spark.read.parquet(f"{tmp_path}/landed"), feed.drop("file_id", "arrived_at"))
 
@@ -73,10 +94,13 @@ def test_jobs_on_stored_records(spark, tmp_path):
     run("validate", records, tmp_path / "clean", tmp_path / "quarantine")
     run("store-by-day", tmp_path / "clean", tmp_path / "days")
     run("backfill", records, tmp_path / "days", "2025-03-03", "2025-03-03")
+    run("compact", tmp_path / "days", "2025-03-01", "2025-03-31")
+    run("load-star", records, tmp_path / "star")
     run("merge-summary", records, tmp_path / "summary")
     run("merge-directory", records, tmp_path / "directory")
     run("query", "bids_per_exchange", tmp_path, "--target", tmp_path / "totals")
     assert read_by_day(spark, f"{tmp_path}/days").count() == 2
+    assert read_bid_star(spark, f"{tmp_path}/star").count() == 2
     assert read_summary(spark, f"{tmp_path}/summary").first().bids == 10
     assert read_directory(spark, f"{tmp_path}/directory").first().records == 2
     assert_rows(spark.read.parquet(f"{tmp_path}/totals"), [("ALPHA", 10)])

@@ -1,18 +1,28 @@
 """What the batch jobs store, and how they behave when they are repeated or stopped."""
 
+import json
 from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from bidloom.operators.cleaning import clean
 from bidloom.operators.summary import DAILY_SUMMARY, summarize
-from bidloom.plans import daily_table, etl, marts, upserts, validation
+from bidloom.plans import bid_star, daily_table, etl, marts, upserts, validation
+from bidloom.plans.compaction import compact_days
+from bidloom.plans.nightly import load_new_deliveries
 from bidloom.sources.versioned import read_versioned
 from bidloom.tables import load_clean_bids, load_star, load_table
-from tests.support import assert_rows, interrupted_commit, raw_frame, rows_of, utc
+from tests.support import (
+    assert_rows,
+    interrupted_commit,
+    raw_frame,
+    rows_of,
+    stopped_at_rename,
+    utc,
+)
 
 
 def files_under(folder: Path) -> dict[Path, bytes]:
@@ -38,6 +48,83 @@ def test_every_record_lands_in_exactly_one_validation_output(spark, awkward_dir,
     assert_rows(passed.union(clean(quarantine.drop("reasons"))), clean(raw))
 
 
+@pytest.mark.parametrize("stopped_at", ["clean", "quarantine"])
+def test_a_stopped_validation_can_be_repeated_but_not_a_finished_one(spark, tmp_path, stopped_at):
+    raw = raw_frame(spark, [{}, {}, {"revenue": "pending"}])
+    targets = (f"{tmp_path}/clean", f"{tmp_path}/elsewhere/quarantine")
+    with stopped_at_rename(f"/{stopped_at}$"):
+        validation.validate(raw, *targets)
+    assert validation.validate(raw, *targets).count() == 1
+    assert spark.read.parquet(targets[0]).count() == 2
+    for again in (targets, (targets[0], f"{tmp_path}/another")):
+        with pytest.raises(FileExistsError):
+            validation.validate(raw, *again)
+
+
+def test_nightly_loads_store_each_record_once_wherever_they_are_stopped(spark, tmp_path):
+    inbox, warehouse = tmp_path / "inbox", f"{tmp_path}/warehouse"
+    inbox.mkdir()
+
+    def load():
+        summary = load_new_deliveries(spark, str(inbox), warehouse)
+        return summary.select("day", "records", "added", "bids")
+
+    first = [{"dateTime": "2025-03-01", "bids": 1}] * 2 + [{"dateTime": "2025-03-02", "bids": 2}]
+    (inbox / "a.json").write_text(json.dumps(first))
+    (inbox / "cut off.json").write_text('[{"dateTime": "2025-03-01", "bids": 9}')
+    assert_rows(load(), [("2025-03-01", 1, 1, 1), ("2025-03-02", 1, 1, 2)])
+
+    (inbox / "a.json").write_text('{"dateTime": "2025-03-09"}')
+    again = {"dateTime": "2025-03-01T00:00:00Z", "bids": "1"}
+    (inbox / "b.json").write_text(json.dumps([again, {**again, "bids": 4}, {"dateTime": "soon"}]))
+    for table in ("quarantine", "bids", "summary"):
+        with stopped_at_rename(f"/{table}/_commits/", StreamingQueryException):
+            load()
+    assert_rows(load(), [("2025-03-01", 2, 1, 5), ("2025-03-02", 1, 0, 2)])
+    assert_rows(load(), [("2025-03-01", 2, 0, 5), ("2025-03-02", 1, 0, 2)])
+    assert_rows(read_versioned(spark, f"{warehouse}/quarantine").select("datetime"), [("soon",)])
+    assert read_versioned(spark, f"{warehouse}/bids").count() == 3
+
+
+def test_keys_of_the_star_stay_through_later_stopped_and_repeated_loads(spark, tmp_path):
+    first = clean(raw_frame(spark, [{"exchange": "M"}, {"exchange": None}]))
+    second = clean(raw_frame(spark, [{"exchange": x, "load_id": 2} for x in ("A", "M", None)]))
+    bid_star.load_bid_star(first, str(tmp_path), "first")
+    stored_first = rows_of(bid_star.read_bid_star(spark, str(tmp_path)))
+    with stopped_at_rename("/device/_commits/"):
+        bid_star.load_bid_star(second, str(tmp_path), "second")
+    for records, name in ((second, "second"), (first, "first"), (second, "second")):
+        bid_star.load_bid_star(records, str(tmp_path), name)
+
+    star = bid_star.read_bid_star(spark, str(tmp_path))
+    assert_rows(star.where("load_id = 1"), stored_first)
+    later_keys = star.where("load_id = 2").select("exchange", "exchange_key", "site_key")
+    assert_rows(later_keys, [("M", 1, 1), (None, 2, 1), ("A", 3, 1)])
+    assert "exchange" not in read_versioned(spark, f"{tmp_path}/facts").columns
+
+
+@pytest.mark.parametrize("stopped_at", ["/old/day=2025-03-02$", "table/day=2025-03-02$"])
+def test_a_stopped_compaction_loses_no_row_and_spares_other_days(spark, tmp_path, stopped_at):
+    table, last_day = tmp_path / "table", date(2025, 3, 2)
+    rows = spark.range(3000, numPartitions=6).select(
+        F.expr("if(id % 3 = 0, hash(id), 0) AS value"), F.expr("'2025-03-0' || (id % 3 + 1) AS day")
+    )
+    rows.write.partitionBy("day").parquet(str(table))
+    open_day = files_under(table / "day=2025-03-03")
+    target_bytes = sum(map(len, files_under(table / "day=2025-03-01").values())) // 2 + 1
+
+    with stopped_at_rename(stopped_at):
+        compact_days(spark, str(table), last_day=last_day, target_bytes=target_bytes)
+    figures = compact_days(spark, str(table), last_day=last_day, target_bytes=target_bytes)
+    assert [row.files_after for row in figures.sort("day").collect()] == [2, 1, 6]
+    assert_rows(daily_table.read_by_day(spark, str(table)), rows)
+    assert files_under(table / "day=2025-03-03") == open_day
+
+    compacted = files_under(table)
+    compact_days(spark, str(table), last_day=last_day, target_bytes=target_bytes)
+    assert files_under(table) == compacted
+
+
 def test_backfill_replaces_only_its_days_and_can_be_repeated(spark, tmp_path):
     def records(bids: int, *times: str | None):
         return clean(raw_frame(spark, [{"datetime": time, "bids": bids} for time in times]))
