@@ -1,9 +1,10 @@
 """Exact Jaccard join of word n-gram sets by vertical partitioning.
 
-The n-grams of the corpus are ordered by fingerprint, and that order is cut into equal fragments.
-A set falls into one segment per fragment, so the overlap of two sets is the sum of the overlaps of
+The n-grams of the corpus are ordered by fingerprint, and that order is cut into equal fragments. A
+set falls into one segment per fragment, so the overlap of two sets is the sum of the overlaps of
 their segments, each counted on its own (Rong et al., "Fast and Scalable Distributed Set Similarity
-Joins for Big Data Analytics", 2017). Three filters, none of which can lose a link, choose the pairs:
+Joins for Big Data Analytics", 2017). Three filters, none of which can lose a link, choose the
+pairs:
 
 1. A text is out if the leading fragments alone hold more n-grams that no other text has than it
    can afford to lose. Only the other texts, the suspects, go on.
@@ -89,18 +90,15 @@ def _memberships(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         F.xxhash64("text").alias("node"),
         "text",
     )
-    # Twice the share that a set can afford to lose is enough to rule out an ordinary text.
-    leading = min(max(math.ceil(2 * (1 - join.ratio) * join.fragments), 1), join.fragments)
-    rows = stored(_segmented(texts, join, leading), "rows")
-
-    suspects = texts.select("node", "text").dropDuplicates(["node"])
-    suspects = suspects.join(stored(_suspects(rows, join), "suspects"), "node")
+    rows = _screened(texts, join)
+    suspects = stored(rows.where("suspect").select("node").distinct(), "suspects")
+    suspects = texts.select("node", "text").dropDuplicates(["node"]).join(suspects, "node")
     sets = stored(_segmented(suspects, join, join.fragments), "sets")
     roots = linked_groups(
         _postings(sets, join), partial(_plausible, join), partial(_verified, sets, join)
     )
 
-    members = rows.drop("segments").where("size > 0").join(roots, "node", "left")
+    members = rows.drop("suspect").where("size > 0").join(roots, "node", "left")
     members = stored(members.withColumn("root", F.coalesce("root", "node")), "members")
     groups = members.groupBy("root").agg(
         F.min("document").alias("leader"), F.count("*").alias("component_size")
@@ -147,8 +145,12 @@ def _grams(sets: DataFrame) -> DataFrame:
     return sets.select("node", "size", F.explode(F.flatten("segments")).alias("gram"))
 
 
-def _suspects(rows: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The nodes that may link although no other node has some of their n-grams."""
+@stored_result
+def _screened(texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Replace ``text`` by the ``size`` of its set and by whether it is a ``suspect``."""
+    # Twice the share that a set can afford to lose is enough to rule out an ordinary text.
+    leading = min(max(math.ceil(2 * (1 - join.ratio) * join.fragments), 1), join.fragments)
+    rows = stored(_segmented(texts, join, leading), "leading")
     private = (
         _grams(rows)
         .groupBy("gram")
@@ -158,14 +160,9 @@ def _suspects(rows: DataFrame, join: JaccardJoin) -> DataFrame:
         .agg(F.count("*").alias("private"))
     )
     shared = F.col("size") - F.zeroifnull("private")
-    return (
-        rows.where("size > 0")
-        .groupBy("node")
-        .agg(F.max("size").alias("size"))
-        .join(private, "node", "left")
-        .where(join.reached(shared, F.col("size") + shared))
-        .select("node")
-    )
+    suspect = (F.col("size") > 0) & join.reached(shared, F.col("size") + shared)
+    screened = rows.join(stored(private, "private"), "node", "left")
+    return screened.withColumn("suspect", suspect).drop("segments", "private")
 
 
 @stored_result
@@ -223,16 +220,19 @@ def _plausible(join: JaccardJoin, a: Column, b: Column) -> Column:
 def _verified(sets: DataFrame, join: JaccardJoin, pairs: DataFrame) -> DataFrame:
     """Count each pair's overlap in every fragment, and keep the pairs whose sum is enough."""
 
-    def segments(side: str) -> DataFrame:
-        return sets.select(
-            F.col("node").alias(side),
-            F.col("size").alias(f"size_{side}"),
-            F.posexplode("segments").alias("fragment", f"segment_{side}"),
-        ).where(F.size(f"segment_{side}") > 0)
+    def segments(side: str, how: str) -> DataFrame:
+        own = sets.withColumnsRenamed({"node": side, "size": f"size_{side}"})
+        return (
+            own.join(pairs, side, how)
+            .select("*", F.posexplode("segments").alias("fragment", f"segment_{side}"))
+            .where(F.size(f"segment_{side}") > 0)
+            .drop("segments")
+        )
 
+    pairs = stored(pairs, "candidates")
     return (
-        pairs.join(segments("a"), "a")
-        .join(segments("b"), ["b", "fragment"])
+        segments("a", "inner")
+        .join(segments("b", "left_semi"), ["b", "fragment"])
         .groupBy(*pairs.columns, (F.col("size_a") + F.col("size_b")).alias("sizes"))
         .agg(F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("overlap"))
         .where(join.reached(F.col("overlap"), F.col("sizes")))
