@@ -1,14 +1,14 @@
 """Removal of repeated and nearly repeated lines, with built-in expressions only.
 
 Every distinct normalised line gets a 64-bit SimHash of its distinct words. If two fingerprints
-differ in at most ``d`` bits and are cut into ``b`` blocks, then ``b - d`` blocks agree, so lines are
-joined on every choice of that many blocks (Manku et al., "Detecting Near-Duplicates for Web
+differ in at most ``d`` bits and are cut into ``b`` blocks, then ``b - d`` blocks agree, so lines
+are joined on every choice of that many blocks (Manku et al., "Detecting Near-Duplicates for Web
 Crawling", 2007). Only fingerprints are shuffled for this; texts are fetched for the close ones.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +24,8 @@ _SIGN_BIT = -(2**63)
 # Join keys have this many bits more than it takes to number the lines, so few meet by chance.
 _SPARE_KEY_BITS = 3
 
-# An edit distance costs time in proportion to its limit, so small limits are tried first.
-_EDIT_LIMITS = (8, 32, 256, 2048)
+# Long lines are first compared in pieces of about this many characters.
+_PIECE = 1024
 
 
 @dataclass(frozen=True)
@@ -230,15 +230,34 @@ def _plausible(match: LineMatch, a: Column, b: Column) -> Column:
 
 
 def _verified(suspects: DataFrame, match: LineMatch, pairs: DataFrame) -> DataFrame:
-    """The pairs of lines whose edit distance is small enough."""
+    """The pairs of lines whose edit distance is small enough.
+
+    That distance takes quadratic time. Any alignment bounds it from above, so two that take linear
+    time are tried first, and they settle most near copies.
+    """
 
     def side(name: str) -> DataFrame:
         return suspects.select("node", "normal", "length").toDF(name, f"line_{name}", f"n_{name}")
 
-    def within(limit: Column) -> Column:
-        return F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), limit) >= 0
+    a, b, longer = F.col("line_a"), F.col("line_b"), F.greatest("n_a", "n_b")
+
+    def pieces(line: Column, length: str) -> Column:
+        size = F.ceil(F.col(length) / F.ceil(longer / _PIECE))
+        return F.regexp_extract_all(line, F.format_string(".{1,%d}", size), 0)
 
     allowed = match.allowed_edits(F.col("n_a"), F.col("n_b"))
-    attempts = [(allowed > limit) & within(F.lit(limit)) for limit in _EDIT_LIMITS]
-    similar = reduce(lambda found, attempt: found | attempt, [*attempts, within(allowed)])
+    by_words = _edits_part_by_part(F.split(a, " "), F.split(b, " ")) <= allowed
+    by_pieces = _edits_part_by_part(pieces(a, "n_a"), pieces(b, "n_b")) <= allowed
+    exactly = F.call_function("levenshtein", a, b, allowed) >= 0
+    similar = F.when(by_words | (longer > 2 * _PIECE) & by_pieces, True).otherwise(exactly)
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select(*pairs.columns)
+
+
+def _edits_part_by_part(parts_a: Column, parts_b: Column) -> Column:
+    """The edits that turn each part into the one at the same place, and add or drop the rest."""
+
+    def edits(a: Column, b: Column) -> Column:
+        unmatched = F.length(F.coalesce(a, b)) + 1
+        return F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), unmatched))
+
+    return F.aggregate(F.zip_with(parts_a, parts_b, edits), F.lit(0), lambda total, n: total + n)
