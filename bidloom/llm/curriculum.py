@@ -9,6 +9,7 @@ document its position in training.
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +100,23 @@ def training_order(plan: DataFrame) -> DataFrame:
     return uses.drop("positions").orderBy("position", "source", "doc_id")
 
 
+def with_sequence(stored_order: DataFrame) -> DataFrame:
+    """Number the rows of a stored ``training_order`` from 0 in ``sequence``, without sorting them.
+
+    Spark writes a sorted table as files in the order of their names, but reads them in any order.
+    For rows that do not come straight from Parquet files, ``sequence`` is null.
+    """
+    try:
+        rows = packed(stored_order, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    except AnalysisException:
+        return stored_order.withColumn("sequence", F.lit(None).cast("long"))
+    files, by_name = rows.groupBy("file_path").count(), [F.length("file_path"), F.col("file_path")]
+    files = with_running_totals(files, [], by_name, {"n": F.col("count")})
+    starts = files.select("file_path", (F.col("running_n") - F.col("count")).alias("start"))
+    rows = rows.join(stored(starts, "starts"), "file_path")
+    return unpacked(rows, {"sequence": F.col("start") + F.col("row_index")})
+
+
 def _checked(schedule: Schedule) -> list[float]:
     if not schedule or not all(0 <= weight < math.inf for weight in schedule):
         raise ValueError("a schedule needs weights that are finite and not negative")

@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bidloom.llm.curriculum import named_schedules, plan_mix, rotating_schedules, training_order
+from bidloom.llm.curriculum import (
+    named_schedules,
+    plan_mix,
+    rotating_schedules,
+    training_order,
+    with_sequence,
+)
 from tests.llm import brute_force
 from tests.llm.samples import with_clashes
 from tests.support import assert_rows, plan_of
@@ -58,6 +64,14 @@ def test_each_source_arrives_as_its_schedule_demands_however_rows_are_partitione
     assert_rows(order(docs.repartition(7)), ordered, ordered=True)
 
 
+def test_a_stored_order_is_numbered_however_its_files_are_read(spark, tmp_path):
+    uneven = spark.range(0, 700, numPartitions=7).where("id % 100 < id / 10").toDF("n")
+    with_clashes(uneven).write.parquet(f"{tmp_path}/order")
+    numbered = with_sequence(spark.read.parquet(f"{tmp_path}/order").select("row", "n"))
+    assert_rows(numbered.select("sequence", "n"), enumerate(row[0] for row in uneven.collect()))
+    assert_rows(with_sequence(spark.range(1)), [(0, None)])
+
+
 def test_odd_rows(spark):
     rows = [
         *((1, "a", None), (2, "a", ""), (3, "a", "x y"), (3, "a", "x y"), (None, "a", "x\ty\nz")),
