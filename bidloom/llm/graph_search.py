@@ -29,6 +29,9 @@ _SEARCHES_AT_ONCE = 256
 _EXPANDED_PER_STEP = 8
 _ENTRY_POINTS = 32
 
+# A near copy lies within this share of a vector's length from it.
+_NEAR_COPY = 0.3
+
 
 @dataclass(frozen=True)
 class GraphShape:
@@ -53,13 +56,13 @@ def build_graph_index(embeddings: DataFrame, shape: GraphShape = GraphShape()) -
     """Index all ``finite_vectors`` but zero ones. The result is a plain table that can be kept.
 
     It has a row for every distinct vector of a shard: its ``node`` number, the ``vec_ids`` that
-    have it and its ``neighbours``.
+    have it, its ``neighbours`` and whether it lies ``in_clump`` with many near copies.
     """
     shards = sharded(_nonzero_vectors(embeddings), shape.shard_size)
     kept = shards.select("shard", "dimensions", "vector").schema.toDDL()
     return spread_groups(shards, ["shard"], count_shards(shards)).applyInArrow(
         lambda shard: _index_shard(shard, shape),
-        f"{kept}, node long, vec_ids array<long>, neighbours array<int>",
+        f"{kept}, node long, vec_ids array<long>, neighbours array<int>, in_clump boolean",
     )
 
 
@@ -95,17 +98,29 @@ def _index_shard(shard: pa.Table, shape: GraphShape) -> pa.Table:
         "node": np.arange(len(graph)),
         "vec_ids": pa.ListArray.from_arrays(offsets_of(np.bincount(nodes)), ids),
         "neighbours": pa.array(list(graph), pa.list_(pa.int32())),
+        "in_clump": _in_clump(vectors[shuffled], graph),
     }
     kept = {name: shard[name].take(firsts[shuffled]) for name in ("shard", "dimensions", "vector")}
     return pa.table({**kept, **added})
 
 
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors with one more dimension, on which nearest means largest inner product."""
+    """Project vectors stereographically onto a unit sphere, where the graph is built.
+
+    Long vectors, which win most inner products, gather at one pole and so link to each other.
+    """
     vectors = vectors / np.abs(vectors).max()
-    squares = (vectors * vectors).sum(axis=1)
-    points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
-    return (points / np.sqrt(squares.max())).astype(np.float32)
+    squares = (vectors * vectors).sum(axis=1, keepdims=True)
+    equator = max(np.median(squares) / 4, np.finfo(float).tiny)
+    points = np.hstack([2 * np.sqrt(equator) * vectors, squares - equator]) / (squares + equator)
+    return points.astype(np.float32)
+
+
+def _in_clump(vectors: np.ndarray, graph: np.ndarray) -> np.ndarray:
+    """Whether a quarter or more of a node's edges lead to near copies of it."""
+    limits = _NEAR_COPY**2 * (vectors * vectors).sum(axis=1)
+    near = [((vectors[ends] - vectors) ** 2).sum(axis=1) < limits for ends in graph.T]
+    return (np.transpose(near) & (graph != _NO_NODE)).mean(axis=1) >= 0.25
 
 
 def _build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
@@ -175,12 +190,17 @@ def _robust_prune(
 
 
 def _beam_search(
-    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int
+    points: np.ndarray,
+    graph: np.ndarray,
+    queries: np.ndarray,
+    beam: int,
+    avoided: np.ndarray | bool = False,
 ) -> np.ndarray:
     """Per query, the ``beam`` best nodes met by expanding the best until none is unexpanded."""
     rows = np.arange(len(queries))[:, None]
     # The extra column is where ``_NO_NODE`` points, so that empty slots count as visited.
     visited = np.zeros((len(queries), len(points) + 1), bool)
+    visited[:, :-1] = avoided
     entries = min(_ENTRY_POINTS, beam, len(points))
     visited[:, :entries] = visited[:, _NO_NODE] = True
     nodes = np.full((len(queries), beam), _NO_NODE, np.int32)
@@ -213,13 +233,20 @@ def _beam_search(
 def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
     vectors, graph = matrix(nodes["vector"], np.float64), matrix(nodes["neighbours"], np.int32)
     points = vectors / np.abs(vectors).max()
+    in_clump = nodes["in_clump"].to_numpy()
     # However many rows share a vector, only the smallest ids among them can be results.
     holders = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
     hits = []
     for first in range(0, len(block), _SEARCHES_AT_ONCE):
         part = block.slice(first, _SEARCHES_AT_ONCE)
         queries, query_ids = matrix(part["vector"], np.float64), part["vec_id"].to_numpy()
-        found = _beam_search(points, graph, queries / np.abs(queries).max(axis=1)[:, None], beam)
+        directions = queries / np.abs(queries).max(axis=1, keepdims=True)
+        found = _beam_search(points, graph, directions, beam)
+        if in_clump.any():
+            # A clump can fill the beam and hide what lies beyond it, so search around it as well.
+            around = _beam_search(points, graph, directions, beam, avoided=in_clump)
+            found = np.sort(np.hstack([found, around]))
+            found[:, 1:][found[:, 1:] == found[:, :-1]] = _NO_NODE
         query, node = np.nonzero(found != _NO_NODE)[0], found[found != _NO_NODE]
         # A running sum adds in one fixed order, so equal vectors tie exactly in every shard.
         scores = (queries[query] * vectors[node]).cumsum(axis=1)[:, -1]

@@ -23,9 +23,10 @@ UNUSABLE = [
 REPEATED = [(3, [-2.0, 0.25]), (4, [9.0, 0.0])]
 
 
-def test_graph_search_finds_nearly_all_neighbours_despite_clusters_and_uneven_norms(spark):
+@pytest.mark.parametrize("spread", [0.3, 1.0])
+def test_graph_search_finds_nearly_all_neighbours_despite_clusters_and_uneven_norms(spark, spread):
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(6000, 32)) * rng.lognormal(0, 0.3, (6000, 1))
+    points = rng.normal(size=(6000, 32)) * rng.lognormal(0, spread, (6000, 1))
     points[:1000] = points[0]
     points[1000:2000] = points[1000] + rng.normal(0, 0.02, (1000, 32))
     points = rng.permutation(points).astype(np.float32).astype(float)
