@@ -2,6 +2,9 @@
 
 A text is split into pre-tokens by a pattern. A minimal perfect hash resolves, for a whole batch at
 once, those that are tokens themselves. Each other distinct pre-token is merged from its bytes.
+
+Letters and digits are those of the installed ``regex`` package, so a tokenizer with older Unicode
+tables may split the newest characters differently.
 """
 
 import base64

@@ -66,7 +66,7 @@ def score_language(
     """
     texts = documents.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
     vocabulary = stored(_vocabulary(texts.where("NOT held_out")), "vocabulary")
-    frequent = vocabulary.orderBy(F.desc("count"), "token").limit(shape.shipped_counts).toArrow()
+    frequent = _most_frequent(vocabulary, shape.shipped_counts)
     weights, train_tokens, distinct = _symbol_weights(vocabulary, frequent[: shape.own_symbols])
 
     encode = partial(_encode, frequent=frequent.drop_columns("shape"), own=shape.own_symbols)
@@ -139,6 +139,15 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
     return counts.groupBy("token", "shape").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """A histogram first rules out the long tail, so that not every task offers ``limit`` tokens."""
+    magnitude = F.floor(F.log2("count"))
+    histogram = vocabulary.groupBy(magnitude).agg(F.count("*")).collect()
+    enough = (low for low, _ in histogram if sum(n for m, n in histogram if m >= low) >= limit)
+    contenders = vocabulary.where(magnitude >= max(enough, default=0))
+    return contenders.orderBy(F.desc("count"), "token").limit(limit).toArrow()
+
+
 def _symbol_weights(vocabulary: DataFrame, own: pa.Table) -> tuple[np.ndarray, int, int]:
     """Per symbol, the sum of count plus one over its tokens; and all and distinct tokens.
 
