@@ -114,7 +114,12 @@ class VersionedTable:
         if self.keys:
             raise ValueError(f"{self.path} has keys, so rows must be upserted")
         base = self.latest()
-        base = self._publish(base, label, rows, rows=base.rows | self._write_rows(base, rows))
+        added = self._write_rows(base, rows)
+        if self._scan(rows.schema, added).isEmpty():
+            for folder in added:
+                self._data.remove(folder)
+            added = {}
+        base = self._publish(base, label, rows, rows=base.rows | added)
         while small := self._mergeable(base):
             merged = self._read(base._replace(rows=small))
             written = dict.fromkeys(self._write_rows(base, merged), sum(small.values()))
@@ -211,17 +216,13 @@ class VersionedTable:
         return dict.fromkeys(self._write(base, rows), 1)
 
     def _write(self, base: Commit, rows: DataFrame) -> list[str]:
-        """Write a new folder, and return the paths within ``data/`` that hold any rows."""
+        """Write a new folder; return its path within ``data/``, or those of its sections."""
         name = self._data.new_name(f"{base.number + 1:012d}")
-        if _SECTION in rows.columns:
-            rows.write.partitionBy(_SECTION).parquet(f"{self._data.path}/{name}")
-            paths = [f"{name}/{entry}" for entry in self._data.names(name) if "=" in entry]
-        else:
+        if _SECTION not in rows.columns:
             rows.write.parquet(f"{self._data.path}/{name}")
-            paths = [] if self._scan(rows.schema, [name]).isEmpty() else [name]
-        if not paths:
-            self._data.remove(name)
-        return paths
+            return [name]
+        rows.write.partitionBy(_SECTION).parquet(f"{self._data.path}/{name}")
+        return [f"{name}/{entry}" for entry in self._data.names(name) if "=" in entry]
 
     def _publish(self, base: Commit, label: str, like: DataFrame, /, **folders) -> Commit:
         commit = base._replace(

@@ -138,7 +138,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 def _sort_key(row: tuple) -> tuple:
     exact = [(1, str(v)) if v is not None and not isinstance(v, float) else (0, "") for v in row]
     numbers = [v if isinstance(v, float) and not math.isnan(v) else math.inf for v in row]
-    return exact, [v is None for v in row], numbers
+    return exact, [(v is None, v != v) for v in row], numbers
 
 
 def _same(a: object, b: object) -> bool:
