@@ -5,10 +5,12 @@ always point from a node to a smaller one. Each pass lets links skip ahead and l
 with a single parent, so chains shrink geometrically and the number of links never grows.
 """
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.operators.skew import lane
+from bidloom.operators.skew import LANES, lane
 from bidloom.storage import scratch_table
 
 _SKIPS_PER_PASS = 3
@@ -21,23 +23,35 @@ def connected_members(memberships: DataFrame, member: str, shared: str) -> DataF
     for every member that is not itself that smallest one.
     """
     first_links = (
-        _link_siblings(memberships, shared, member)
+        _link_siblings(memberships, shared, member, LANES)
         .where(F.col("sibling") < F.col(member))
         .select(F.col(member).alias("node"), F.col("sibling").alias("parent"))
     )
-    links = scratch_table(_one_parent_each(first_links), "links")
+    return _roots(first_links, LANES).withColumnRenamed("node", member)
+
+
+def connected_nodes(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """``node`` and ``root``, as in ``connected_members``, for linked pairs of different nodes."""
+    links = pairs.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    links = scratch_table(links, "links")
+    # With √n lanes for n links, neither a lane nor a node's lane leaders exceed √n rows.
+    return _roots(links, max(isqrt(links.count()), 1))
+
+
+def _roots(links: DataFrame, lanes: int) -> DataFrame:
+    links = scratch_table(_one_parent_each(links, lanes), "links")
     while not _settled(links):
-        links = scratch_table(_one_parent_each(_skip_ahead(links)), "links")
-    return links.select(F.col("node").alias(member), F.col("parent").alias("root"))
+        links = scratch_table(_one_parent_each(_skip_ahead(links), lanes), "links")
+    return links.select("node", F.col("parent").alias("root"))
 
 
-def _link_siblings(pairs: DataFrame, family: str, member: str) -> DataFrame:
+def _link_siblings(pairs: DataFrame, family: str, member: str, lanes: int) -> DataFrame:
     """Give each distinct pair a smaller ``sibling`` of its family; the smallest gets itself.
 
     Members point to the smallest of their lane, and only those lane leaders meet to find the
     smallest of all. A family is thus connected by one link per member, however large it is.
     """
-    in_lane = Window.partitionBy(family, lane(member))
+    in_lane = Window.partitionBy(family, lane(member, lanes=lanes))
     is_leader = F.col(member) == F.col("sibling")
     among_leaders = Window.partitionBy(family, F.when(~is_leader, F.col(member)))
     return (
@@ -48,10 +62,10 @@ def _link_siblings(pairs: DataFrame, family: str, member: str) -> DataFrame:
     )
 
 
-def _one_parent_each(links: DataFrame) -> DataFrame:
+def _one_parent_each(links: DataFrame, lanes: int) -> DataFrame:
     """Keep each node's smallest parent as its ``chosen`` link and tie its other parents to it."""
     chosen = F.col("parent") == F.col("sibling")
-    return _link_siblings(links, "node", "parent").select(
+    return _link_siblings(links, "node", "parent", lanes).select(
         F.when(chosen, F.col("node")).otherwise(F.col("parent")).alias("node"),
         F.col("sibling").alias("parent"),
         chosen.alias("chosen"),

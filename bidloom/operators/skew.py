@@ -11,9 +11,9 @@ from bidloom.storage import checkpoint
 LANES = 1024
 
 
-def lane(*columns: Column | str) -> Column:
-    """Spread a group's rows over ``LANES`` parts. A retried task picks the same lanes again."""
-    return F.pmod(F.xxhash64(*columns), LANES)
+def lane(*columns: Column | str, lanes: int = LANES) -> Column:
+    """Spread a group's rows over ``lanes`` parts. A retried task picks the same lanes again."""
+    return F.pmod(F.xxhash64(*columns), lanes)
 
 
 def with_group_totals(
