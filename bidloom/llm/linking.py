@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.llm.scratch import stored, stored_result
-from bidloom.operators.components import connected_members
+from bidloom.operators.components import connected_nodes
 
 # Strays meet a bucket in lanes of about this many members, so that no task holds a large one.
 _LANE_MEMBERS = 512
@@ -38,12 +38,12 @@ def linked_groups(
         F.least("entry.node", "hub.node").alias("a"),
         F.greatest("entry.node", "hub.node").alias("b"),
     )
-    roots = _components(verified(spokes.distinct()), "a", "b")
+    roots = connected_nodes(verified(spokes.distinct()), "a", "b")
 
     open_pairs = stored(_open_pairs(members, roots, plausible), "pairs")
     if open_pairs.isEmpty():
         return roots
-    merged = _components(verified(open_pairs), "root_a", "root_b")
+    merged = connected_nodes(verified(open_pairs), "root_a", "root_b")
     moved = roots.join(merged.toDF("root", "merged"), "root", "left")
     return moved.select("node", F.coalesce("merged", "root").alias("root")).unionByName(merged)
 
@@ -79,10 +79,3 @@ def _open_pairs(
         .toDF("a", "root_a", "b", "root_b")
         .distinct()
     )
-
-
-def _components(links: DataFrame, one: str, other: str) -> DataFrame:
-    ends = links.select(
-        F.least(one, other).alias("link"), F.explode(F.array(one, other)).alias("node")
-    )
-    return connected_members(ends, "node", "link")
