@@ -34,14 +34,17 @@ class LineMatch:
 
     The fingerprints may differ in ``max_bits`` bits. The edit similarity, which is one minus the
     edit distance over the longer length, must reach ``min_similarity``.
+
+    One changed word in a hundred flips about 3 bits, one in forty 4.5 and one in twelve 8. So the
+    default finds few edits in short lines; each further bit about triples the size of the join.
     """
 
     max_bits: int = 3
     min_similarity: float = 0.9
 
     def __post_init__(self):
-        if not 0 <= self.max_bits < 32 or not 0 < self.min_similarity <= 1:
-            raise ValueError("max_bits must be from 0 to 31, and min_similarity in (0, 1]")
+        if not 0 <= self.max_bits <= 8 or not 0 < self.min_similarity <= 1:
+            raise ValueError("max_bits must be from 0 to 8, and min_similarity in (0, 1]")
 
     def close(self, a: Column, b: Column) -> Column:
         """Whether two fingerprints are close enough."""

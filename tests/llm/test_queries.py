@@ -11,8 +11,9 @@ import pytest
 
 from bidloom.llm import queries
 from bidloom.llm.recipe import load_corpus_table
+from bidloom.reference_sql import reference_sql
 from tests.llm import brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 QUERIES = [
     function
@@ -54,7 +55,9 @@ def test_nearest_embeddings(spark, data_dir, points):
 def test_top_scoring_embeddings(spark, data_dir, points):
     integers = {key: [math.floor(1024 * x) for x in vector] for key, vector in points.items()}
     true = brute_force.best_matches(integers, [key for key in points if key % 100 == 0], 10)
-    assert_rows(queries.top_scoring_embeddings(spark, data_dir), true, ordered=True)
+    found = queries.top_scoring_embeddings(spark, data_dir)
+    assert_rows(found, true, ordered=True)
+    assert_matches_sql(found, reference_sql(queries.top_scoring_embeddings), data_dir)
 
 
 def test_texts_without_similar_lines(spark, data_dir, texts):
@@ -87,8 +90,9 @@ def test_curriculum_mix(spark, data_dir, texts):
 
 
 def test_near_duplicate_groups(spark, data_dir, texts):
-    expected = brute_force.jaccard_groups(texts, 3, 90)
-    assert_rows(queries.near_duplicate_groups(spark, data_dir), expected)
+    found = queries.near_duplicate_groups(spark, data_dir)
+    assert_rows(found, brute_force.jaccard_groups(texts, 3, 90))
+    assert_matches_sql(found, reference_sql(queries.near_duplicate_groups), data_dir)
 
 
 def test_token_digests(spark, data_dir, texts):
