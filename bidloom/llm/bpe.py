@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.documents import packed, unpacked
+from bidloom.llm.documents import packed, unpacked, use_small_batches
 from bidloom.llm.perfect_hash import PerfectHash
 from bidloom.llm.words import binary_array, bytes_of, offsets_of, text_slices
 
@@ -32,6 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A task remembers how it merged this many pre-tokens of up to this many bytes.
 _REMEMBERED, _REMEMBERED_BYTES = 2**18, 64
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, merge = regex.compile(vocabulary.pattern).findall, _merger(vocabulary)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             ids, offsets = _encode(batch["text"], vocabulary, split, merge)
             if as_bytes:
                 token_ids = binary_array(ids, offsets * ids.itemsize).cast(pa.binary())
@@ -108,6 +109,7 @@ def encode_texts(
             columns = [batch["row"], np.diff(offsets), token_ids, *decoded]
             yield pa.record_batch(columns, names=["row", *results])
 
+    use_small_batches(documents)
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     rows = documents.select(F.struct(*keep).alias("row"), text.alias("text"))
     schema = ", ".join([rows.select("row").schema.toDDL(), *map(" ".join, results.items())])

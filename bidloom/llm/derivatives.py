@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from bidloom.llm.documents import use_small_batches
 from bidloom.llm.pages import Page, read_page
 from bidloom.llm.warc import Message, build_record, digest_matches, digest_of
 from bidloom.llm.words import even_runs
@@ -56,6 +57,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
                 rows = [row for source in sources for row in _derive(source or b"")]
                 yield pa.RecordBatch.from_pylist(rows, _ROWS)
 
+    use_small_batches(records)
     sources = records.select(F.col("record").cast("binary").alias("record"))
     return sources.mapInArrow(derive, from_arrow_schema(_ROWS))
 

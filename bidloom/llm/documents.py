@@ -13,6 +13,18 @@ WORD = r"[^\x20\x09-\x0D]+"
 KEY = ("id", "variant")
 
 _LAST_ID = 2**63 - 1
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(documents: DataFrame) -> None:
+    """Have the session send texts to Python 4 MB at a time, unless it has chosen a size itself.
+
+    The default batch is many times that and is held in several copies outside the executor's heap.
+    The setting is read when a result is computed, so it stays in force.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "4m")
 
 
 def word_count(text: Column) -> Column:

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.documents import KEY, key_columns, packed, unpacked
+from bidloom.llm.documents import KEY, key_columns, packed, unpacked, use_small_batches
 from bidloom.llm.linking import linked_groups
 from bidloom.llm.scratch import stored, stored_result
 from bidloom.llm.words import Words, ngrams, offsets_of, tally, text_slices
@@ -113,6 +113,7 @@ def _memberships(documents: DataFrame, join: JaccardJoin) -> DataFrame:
 
 def _segmented(texts: DataFrame, join: JaccardJoin, wanted: int) -> DataFrame:
     """Replace ``text`` by the ``size`` of its set and its first ``wanted`` ``segments``."""
+    use_small_batches(texts)
     carried = texts.drop("text").schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

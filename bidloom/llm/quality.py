@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.llm.boosting import Boosting, Forest, grow_forest
-from bidloom.llm.documents import packed, unpacked
+from bidloom.llm.documents import packed, unpacked, use_small_batches
 from bidloom.llm.words import (
     Words,
     fingerprints_of,
@@ -49,6 +49,7 @@ def fit_quality_model(
     out of range or without a document are ignored, several for one id count as their mean, and
     repeated rows count once. Without any example, every score is one half.
     """
+    use_small_batches(documents)
     draw = (F.xxhash64("doc_id"), "doc_id")
     chosen = (
         labels.where(F.col("quality").between(0, 1))
@@ -87,6 +88,7 @@ def score_quality(documents: DataFrame, model: Forest) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(_feature_rows(texts)))
 
+    use_small_batches(documents)
     # Marked so that a filter on the score reuses it instead of computing it again.
     scored = documents.withColumn("score", score.asNondeterministic()("text"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from bidloom.llm.documents import KEY, key_columns, packed, unpacked
+from bidloom.llm.documents import KEY, key_columns, packed, unpacked, use_small_batches
 from bidloom.llm.scratch import stored, stored_result
 from bidloom.llm.words import Words, ngram_places, ngrams, owners_of, run_starts, text_slices
 
@@ -63,6 +63,7 @@ def remove_repeated_passages(
     """
     if window < 1 or lane_size < 1:
         raise ValueError("window and lane_size must be positive")
+    use_small_batches(documents)
     spans = _duplicate_spans(documents.select(*key_columns(), "text"), window, lane_size)
     rows = packed(documents, *key_columns()).join(spans, list(KEY), "left")
     rows = rows.select(F.col("row").withField("text", F.lit("")).alias("row"), "row.text", "spans")
