@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidloom.llm.documents import packed, unpacked, word_count
+from bidloom.llm.documents import once, packed, unpacked, word_count
 from bidloom.llm.scratch import stored
 from bidloom.operators.skew import with_running_totals
 
@@ -62,7 +62,7 @@ def plan_mix(
     size = word_count(F.col("text")) if size is None else F.zeroifnull(size).cast("long")
     # As a struct, a null source joins like any other.
     source = F.struct("source").alias("source")
-    rows = packed(documents, source, size.alias("size"))
+    rows = packed(documents, source, once(size).alias("size"))
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id", "size"))
 
     # The n documents of the largest source fall into √n lanes, so no task sums more than √n rows.

@@ -27,6 +27,11 @@ def use_small_batches(documents: DataFrame) -> None:
         settings.set(_BATCH_BYTES_SETTING, "4m")
 
 
+def once(value: Column) -> Column:
+    """Compute a value once per row: the optimiser cannot copy it into a filter or a lambda."""
+    return F.explode(F.array(value))
+
+
 def word_count(text: Column) -> Column:
     """The number of words in a text; 0 for null."""
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long")

@@ -14,7 +14,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.documents import KEY, key_columns, packed, unpacked
+from bidloom.llm.documents import KEY, key_columns, once, packed, unpacked
 from bidloom.llm.linking import linked_groups
 from bidloom.llm.scratch import stored, stored_result
 
@@ -138,16 +138,11 @@ def _kept_lines(documents: DataFrame, match: LineMatch) -> DataFrame:
         .union(group_firsts.select("first.*"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
-        .select(*KEY, _once(F.col("numbers")).alias("numbers"))
+        .select(*KEY, once(F.col("numbers")).alias("numbers"))
         .select(*KEY, _flags(F.col("numbers")).alias("kept"))
     )
 
 
-def _once(value: Column) -> Column:
-    """Compute a value once per row: the optimiser cannot copy it into a filter or a lambda."""
-    return F.explode(F.array(value))
-
-
 def _flags(numbers: Column) -> Column:
     """An array that is true at some ascending positions and ends with the last of them."""
 
@@ -160,7 +155,7 @@ def _flags(numbers: Column) -> Column:
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """One ``node`` per normalised line, with its fingerprint and its ``first`` occurrence."""
-    hashes = _once(F.transform(normal_words(F.col("line")), lambda word: F.xxhash64(word)))
+    hashes = once(F.transform(normal_words(F.col("line")), lambda word: F.xxhash64(word)))
     return (
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .select(F.struct(*KEY, "number").alias("place"), hashes.alias("hashes"))
@@ -219,7 +214,7 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return (
         texts.dropDuplicates(list(KEY))
         .join(wanted, list(KEY))
-        .select("wanted", _once(F.split("text", "\n")).alias("lines"))
+        .select("wanted", once(F.split("text", "\n")).alias("lines"))
         .select(F.inline(with_raw))
         .withColumn("normal", F.array_join(normal_words(F.col("raw")), " "))
         .withColumn("length", F.length("normal"))
