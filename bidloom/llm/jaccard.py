@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.llm.documents import KEY, key_columns, packed, unpacked, use_small_batches
-from bidloom.llm.linking import linked_groups
+from bidloom.llm.linking import linked_groups, plausible_pairs
 from bidloom.llm.scratch import stored, stored_result
 from bidloom.llm.words import Words, ngrams, offsets_of, tally, text_slices
 
@@ -71,6 +71,32 @@ def similar_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> D
     )
 
 
+@stored_result
+def similar_pairs(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """The links themselves: ``doc_id_a``, ``doc_id_b``, their ``overlap`` and ``similarity``.
+
+    Each distinct text is represented by its first row, and every link between two representatives
+    is listed once. A further row with the same text is paired with its representative only. Odd
+    rows count as in ``similar_groups``, which is far cheaper where groups of near copies are large.
+    """
+    rows, sets = _rows_and_suspects(documents, join)
+    rows = rows.where("size > 0")
+    firsts = stored(rows.groupBy("node").agg(F.min("document").alias("first")), "firsts")
+    links = (
+        _verified(sets, join, plausible_pairs(_postings(sets, join), partial(_plausible, join)))
+        .join(firsts.toDF("a", "first"), "a")
+        .join(firsts.toDF("b", "document"), "b")
+        .select("first", "document", "overlap", "sizes")
+    )
+    copies = rows.join(firsts, "node").where("document != first")
+    return links.union(copies.selectExpr("first", "document", "size", "2 * size")).select(
+        F.least("first", "document")["doc_id"].alias("doc_id_a"),
+        F.greatest("first", "document")["doc_id"].alias("doc_id_b"),
+        "overlap",
+        (F.col("overlap") / (F.col("sizes") - F.col("overlap"))).alias("similarity"),
+    )
+
+
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Keep one row, with all its columns, of each of the ``similar_groups``.
 
@@ -82,9 +108,8 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     return unpacked(rows.join(leaders.distinct(), list(KEY)), {})
 
 
-@stored_result
-def _memberships(documents: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Every row with the ``leader`` of its group. A node is a distinct text: copies are one."""
+def _rows_and_suspects(documents: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
+    """Every row with its ``node``, which is its distinct text, and the sets of suspect nodes."""
     texts = documents.select(
         F.struct(*key_columns(), "doc_id").alias("document"),
         F.xxhash64("text").alias("node"),
@@ -93,12 +118,18 @@ def _memberships(documents: DataFrame, join: JaccardJoin) -> DataFrame:
     rows = _screened(texts, join)
     suspects = stored(rows.where("suspect").select("node").distinct(), "suspects")
     suspects = texts.select("node", "text").dropDuplicates(["node"]).join(suspects, "node")
-    sets = stored(_segmented(suspects, join, join.fragments), "sets")
+    return rows.drop("suspect"), stored(_segmented(suspects, join, join.fragments), "sets")
+
+
+@stored_result
+def _memberships(documents: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Every row with the ``leader`` of its group."""
+    rows, sets = _rows_and_suspects(documents, join)
     roots = linked_groups(
         _postings(sets, join), partial(_plausible, join), partial(_verified, sets, join)
     )
 
-    members = rows.drop("suspect").where("size > 0").join(roots, "node", "left")
+    members = rows.where("size > 0").join(roots, "node", "left")
     members = stored(members.withColumn("root", F.coalesce("root", "node")), "members")
     groups = members.groupBy("root").agg(
         F.min("document").alias("leader"), F.count("*").alias("component_size")
@@ -237,5 +268,4 @@ def _verified(sets: DataFrame, join: JaccardJoin, pairs: DataFrame) -> DataFrame
         .groupBy(*pairs.columns, (F.col("size_a") + F.col("size_b")).alias("sizes"))
         .agg(F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("overlap"))
         .where(join.reached(F.col("overlap"), F.col("sizes")))
-        .select(*pairs.columns)
     )

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from bidloom.llm.scratch import stored, stored_result
 from bidloom.operators.components import connected_nodes
 
+Plausible = Callable[[Column, Column], Column]
+
 # Strays meet a bucket in lanes of about this many members, so that no task holds a large one.
 _LANE_MEMBERS = 512
 
 
 @stored_result
 def linked_groups(
-    postings: DataFrame,
-    plausible: Callable[[Column, Column], Column],
-    verified: Callable[[DataFrame], DataFrame],
+    postings: DataFrame, plausible: Plausible, verified: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """``node`` and ``root``, the smallest node of its group, for all linked nodes but the roots.
 
@@ -31,14 +31,8 @@ def linked_groups(
     hub. ``verified`` filters distinct pairs of nodes ``a`` and ``b`` to the linked ones, keeping
     any other columns.
     """
-    hubs = postings.groupBy("bucket").agg(F.min("entry").alias("hub"), F.count("*").alias("crowd"))
-    members = postings.join(stored(hubs.where("crowd > 1"), "hubs"), "bucket")
-    members = stored(members.where("entry.node != hub.node"), "members")
-    spokes = members.where(plausible(F.col("entry"), F.col("hub"))).select(
-        F.least("entry.node", "hub.node").alias("a"),
-        F.greatest("entry.node", "hub.node").alias("b"),
-    )
-    roots = connected_nodes(verified(spokes.distinct()), "a", "b")
+    members = _members(postings)
+    roots = connected_nodes(verified(_spokes(members, plausible).distinct()), "a", "b")
 
     open_pairs = stored(_open_pairs(members, roots, plausible), "pairs")
     if open_pairs.isEmpty():
@@ -48,9 +42,29 @@ def linked_groups(
     return moved.select("node", F.coalesce("merged", "root").alias("root")).unionByName(merged)
 
 
-def _open_pairs(
-    members: DataFrame, roots: DataFrame, plausible: Callable[[Column, Column], Column]
-) -> DataFrame:
+def plausible_pairs(postings: DataFrame, plausible: Plausible) -> DataFrame:
+    """All candidates ``a`` < ``b``, for a caller that needs every link and not only the groups."""
+    members = _members(postings)
+    no_roots = members.selectExpr("entry.node", "entry.node AS root").limit(0)
+    between_members = _open_pairs(members, no_roots, plausible).select("a", "b")
+    return _spokes(members, plausible).union(between_members).distinct()
+
+
+def _members(postings: DataFrame) -> DataFrame:
+    """The postings but the hubs, each with its bucket's ``hub`` and number of postings."""
+    hubs = postings.groupBy("bucket").agg(F.min("entry").alias("hub"), F.count("*").alias("crowd"))
+    members = postings.join(stored(hubs.where("crowd > 1"), "hubs"), "bucket")
+    return stored(members.where("entry.node != hub.node"), "members")
+
+
+def _spokes(members: DataFrame, plausible: Plausible) -> DataFrame:
+    return members.where(plausible(F.col("entry"), F.col("hub"))).select(
+        F.least("entry.node", "hub.node").alias("a"),
+        F.greatest("entry.node", "hub.node").alias("b"),
+    )
+
+
+def _open_pairs(members: DataFrame, roots: DataFrame, plausible: Plausible) -> DataFrame:
     """The plausible pairs that would join two of the groups found so far."""
     labelled = (
         members.select("bucket", "entry", "crowd", "entry.node", F.col("hub.node").alias("hub"))

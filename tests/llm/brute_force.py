@@ -30,18 +30,19 @@ def groups(items: Sequence, linked: Callable) -> list[int]:
     return group
 
 
+def shingles(text: str | None, n: int) -> set[str]:
+    found = words(text, lower=True)
+    return {" ".join(found[at : at + n]) for at in range(max(len(found) - n + 1, 1)) if found}
+
+
 def jaccard_groups(rows: Sequence[tuple], n: int, percent: int) -> list[tuple]:
     """Per row: id, shingles, smallest id of its group and size of its group."""
 
-    def shingles(text: str | None) -> set:
-        found = words(text, lower=True)
-        return {" ".join(found[at : at + n]) for at in range(max(len(found) - n + 1, 1)) if found}
-
     def linked(a: set, b: set) -> bool:
         possible = a and b and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
         return possible and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
 
-    sets = [shingles(text) for _, text in rows]
+    sets = [shingles(text, n) for _, text in rows]
     group = groups(sets, linked)
     ids = {number: [] for number in group}
     for (doc_id, _), number in zip(rows, group, strict=True):

@@ -1,10 +1,12 @@
 """The Jaccard join, and the linking behind it, against comparing all pairs."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from bidloom.llm import linking
-from bidloom.llm.jaccard import JaccardJoin, drop_near_duplicates, similar_groups
+from bidloom.llm.jaccard import JaccardJoin, drop_near_duplicates, similar_groups, similar_pairs
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, numbered, prose, with_clashes
 from tests.support import assert_rows
@@ -23,6 +25,20 @@ def test_groups_equal_those_of_all_pairs(spark, n, percent, fragments):
     assert_rows(found, brute_force.jaccard_groups(rows, n, percent))
 
 
+def test_every_link_between_distinct_texts_is_listed_and_copies_hang_on_the_first(spark):
+    texts = {" ".join(edited(prose(seed % 2, 90), seed, 1 + seed % 4)) for seed in range(60)}
+    rows = list(enumerate(sorted(texts)))
+    sets = [brute_force.shingles(text, 3) for _, text in rows]
+    expected = [
+        (i, j, len(a & b), len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    ]
+    odd = [(99, rows[0][1]), (None, rows[0][1]), rows[1], (100, None), (101, None)]
+    expected += [(0, copy, len(sets[0]), 1.0) for copy in (99, None)]
+    assert_rows(similar_pairs(documents(spark, rows + odd), JaccardJoin(3, 0.8)), expected)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long, ten = prose(1, 60_000), prose(2, 12)
     rows = [
