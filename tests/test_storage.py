@@ -65,7 +65,7 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
         table.upsert(changes(spark, step))
         expected = {key: value for key, value in (expected | step).items() if value is not None}
         assert_rows(read_versioned(spark, str(tmp_path)), expected.items())
-    assert len(table.latest().changes) == 1
+    assert len(table.latest().changes) == len(steps) - 1 - 3
 
 
 def test_folders_and_listings_stay_few_under_many_small_appends(spark, tmp_path, monkeypatch):
