@@ -46,7 +46,7 @@ def key_columns() -> list[Column]:
     """The ``KEY`` of a document. Null ids come last; a hash orders the texts that share an id."""
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.hash("text").alias("variant"),
+        F.xxhash64("text").alias("variant"),
     ]
 
 

@@ -36,7 +36,7 @@ _BLOCK_WORDS = 250_000
 # A longer copy simply continues as the next factor.
 _LONGEST_EXTENSION = 4096
 
-_PLACE = {"id": pa.int64(), "variant": pa.int32(), "start": pa.int32()}
+_PLACE = {"id": pa.int64(), "variant": pa.int64(), "start": pa.int32()}
 _ANCHORS = pa.schema(_PLACE | {"windows": pa.int32(), "anchor": pa.int64(), "uses": pa.int8()})
 _PASSAGES = pa.schema(_PLACE | {"block": pa.int64(), "laned": pa.bool_(), "text": pa.binary()})
 _FINDINGS = pa.schema(_PLACE | {"end": pa.int32(), "digest": pa.binary()})

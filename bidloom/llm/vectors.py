@@ -78,7 +78,8 @@ def search_shards(
 
 def spread_groups(frame: DataFrame, keys: list[str], groups: int) -> GroupedData:
     """Group by ``keys`` and dimensions, with enough tasks for groups that are small but costly."""
-    return frame.repartition(2 * groups, *keys, "dimensions").groupBy(*keys, "dimensions")
+    tasks = min(2 * groups, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(tasks, *keys, "dimensions").groupBy(*keys, "dimensions")
 
 
 def matrix(lists: pa.ChunkedArray, dtype: type) -> np.ndarray:
