@@ -18,14 +18,7 @@ from pyspark.sql import functions as F
 
 from bidloom.llm.hmm import SYMBOL, train_hmm
 from bidloom.llm.scratch import stored, stored_result
-from bidloom.llm.words import (
-    Words,
-    binary_array,
-    bytes_of,
-    fingerprints_of,
-    offsets_of,
-    text_slices,
-)
+from bidloom.llm.words import Words, binary_array, bytes_of, fingerprints_of, text_slices
 
 _SHAPES = 2048
 _SLICE_BYTES = 4 << 20
