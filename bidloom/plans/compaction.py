@@ -10,6 +10,7 @@ import math
 from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ _WORK = "_compaction"
 _FIGURES = "day string, bytes_before bigint, files_before bigint, files_after bigint"
 
 
+class _DayFiles(NamedTuple):
+    files: int
+    size: int
+
+
 def compact_days(
     spark: SparkSession,
     path: str,
@@ -43,11 +49,11 @@ def compact_days(
 
     days = [name.removeprefix("day=") for name in table.names() if name.startswith("day=")]
     before = {day: _data_files(table, day) for day in days}
-    wanted = {day: math.ceil(sum(sizes.values()) / target_bytes) for day, sizes in before.items()}
+    wanted = {day: math.ceil(before[day].size / target_bytes) for day in days}
     crowded = {
         day: files
         for day, files in wanted.items()
-        if str(first_day) <= day <= str(last_day) and len(before[day]) > files > 0
+        if str(first_day) <= day <= str(last_day) and before[day].files > files > 0
     }
     if crowded:
         run = f"{_WORK}/{table.new_name('run')}"
@@ -59,14 +65,16 @@ def compact_days(
             _move_in(table, run)
 
     after = before | {day: _data_files(table, day) for day in crowded}
-    figures = [(day, sum(before[day].values()), len(before[day]), len(after[day])) for day in days]
+    figures = [(day, before[day].size, before[day].files, after[day].files) for day in days]
     return spark.createDataFrame(figures, _FIGURES)
 
 
-def _data_files(table: Folder, day: str) -> dict[str, int]:
-    """The size of each of a day's files."""
-    names = (name for name in table.names(f"day={day}") if not name.startswith(("_", ".")))
-    return {name: table.size(f"day={day}/{name}") for name in names}
+def _data_files(table: Folder, day: str) -> _DayFiles:
+    folder = f"day={day}"
+    names = set(table.names(folder))
+    hidden = {name for name in names if name.startswith(("_", "."))}
+    hidden_bytes = sum(table.size(f"{folder}/{name}") for name in hidden)
+    return _DayFiles(len(names - hidden), table.size(folder) - hidden_bytes)
 
 
 def _write_merged(spark: SparkSession, path: str, files: Mapping[str, int], target: str) -> None:
