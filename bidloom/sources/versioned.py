@@ -97,12 +97,18 @@ class VersionedTable:
         """Whether a commit with this label was published."""
         return label in self.labels()
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later commits do not change the returned frame."""
+    def read(self, from_section: str = "") -> DataFrame:
+        """The table as it is now; later commits do not change the returned frame.
+
+        With ``from_section``, the folders of earlier sections are not even listed.
+        """
         latest = self.latest()
         if not latest.number:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self._read(latest)
+        if not from_section:
+            return self._read(latest)
+        later = {path: n for path, n in latest.rows.items() if _section_of(path) >= from_section}
+        return self._read(latest._replace(rows=later)).where(self._section >= from_section)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -201,7 +207,7 @@ class VersionedTable:
         if self._section is not None:
             changes = self._scan(StructType.fromJson(base.schema), base.changes)
             changed = {row[0] for row in changes.select(self._section).distinct().collect()}
-            stale = {path: n for path, n in stale.items() if path.rpartition("=")[2] in changed}
+            stale = {path: n for path, n in stale.items() if _section_of(path) in changed}
         folded = self._read(base._replace(rows=stale)).repartitionByRange(*self.keys)
         untouched = {path: n for path, n in base.rows.items() if path not in stale}
         rows = untouched | self._write_rows(base, folded)
@@ -250,6 +256,10 @@ def short_label(name: str) -> str:
     return sha256(name.encode()).hexdigest()
 
 
+def _section_of(path: str) -> str:
+    return path.rpartition("=")[2]
+
+
 def _marker_of(commit: Commit) -> str:
     folder = commit.number // _MARKERS_PER_FOLDER
     return f"{folder:010d}/{commit.number:012d}.{quote(commit.label, safe='')}"

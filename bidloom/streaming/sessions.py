@@ -37,7 +37,7 @@ def start_sessions(
         spans = _spans(batch, gap).withColumn("stored", F.lit(False))
         if table.latest().number:
             spans = scratch_table(spans, "spans")
-            touched = _within_reach(table.read(), spans, gap)
+            touched = _within_reach(table, spans, gap)
             spans = spans.unionByName(touched.withColumn("stored", F.lit(True)))
         table.upsert(_session_changes(spans, gap), label)
 
@@ -66,7 +66,7 @@ def _spans(records: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _within_reach(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+def _within_reach(sessions: VersionedTable, spans: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that one of the spans overlaps or comes within ``gap`` of."""
     reach = spans.select(
         F.col("traderid").alias("reach_of"),
@@ -78,11 +78,11 @@ def _within_reach(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> Data
         F.col("last_seen") >= F.col("reach_from"),
         F.col("first_seen") <= F.col("reach_to"),
     ]
-    return sessions.where(_near_in_time(reach)).join(reach, touches, "left_semi")
+    return _near_in_time(sessions, reach).join(reach, touches, "left_semi")
 
 
-def _near_in_time(reach: DataFrame) -> Column:
-    """A filter, by which scans skip files, that every session within ``reach`` passes."""
+def _near_in_time(sessions: VersionedTable, reach: DataFrame) -> DataFrame:
+    """All traders' sessions at the times of ``reach``, by filters that skip folders and files."""
     extent = (F.unix_micros(F.min("reach_from")), F.unix_micros(F.max("reach_to")))
     days = sorted(reach.groupBy(utc_date(F.col("reach_from"))).agg(*extent).collect())
     longest_pauses = sorted(range(1, len(days)), key=lambda at: days[at - 1][2] - days[at][1])
@@ -92,7 +92,8 @@ def _near_in_time(reach: DataFrame) -> Column:
         & (F.col("first_seen") <= F.timestamp_micros(F.lit(max(day[2] for day in days[first:end]))))
         for first, end in pairwise(cuts)
     )
-    return reduce(Column.__or__, overlaps, F.lit(False))
+    not_ended_before = sessions.read(from_section=str(days[0][0]) if days else "")
+    return not_ended_before.where(reduce(Column.__or__, overlaps, F.lit(False)))
 
 
 def _session_changes(spans: DataFrame, gap: timedelta) -> DataFrame:
