@@ -8,7 +8,7 @@ Crawling", 2007). Only fingerprints are shuffled for this; texts are fetched for
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,11 @@ from bidloom.llm.linking import linked_groups
 from bidloom.llm.scratch import stored, stored_result
 
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
-_SIGN_BIT = -(2**63)
+
+# The lowest bit of every counter, in an integer that holds sixteen of them or two.
+_NARROW_ONES, _WIDE_ONES = 0x1111_1111_1111_1111, 0x1_0000_0001
+# So many hashes can be added in narrow counters before the highest one reaches the sign bit.
+_CHUNK = 7
 
 # Join keys have this many bits more than it takes to number the lines, so few meet by chance.
 _SPARE_KEY_BITS = 3
@@ -86,32 +90,51 @@ def remove_similar_lines(documents: DataFrame, match: LineMatch = LineMatch()) -
 
 def normal_words(line: Column) -> Column:
     """A line's runs of letters and digits, in lower case."""
-    return F.array_remove(F.split(F.lower(line), f"[^{_WORD_CHARACTERS}]+"), "")
-
+    # The middle part changes no match; it spares most letters a lookup in the Unicode tables.
+    word = f"[{_WORD_CHARACTERS}][a-z]*+[{_WORD_CHARACTERS}]*+"
+    return F.regexp_extract_all(F.lower(line), F.lit(word), 0)
 
-def simhash(hashes: Column) -> Column:
-    """The bits that are set in more than half of an array of 64-bit hashes."""
-    return F.when(F.size(hashes) < 256, _majority(hashes, 8)).otherwise(_majority(hashes, 32))
 
+def simhashed(rows: DataFrame) -> DataFrame:
+    """Replace a non-empty array of ``hashes`` by ``simhash``, the bits set in over half of them.
 
-def _majority(hashes: Column, width: int) -> Column:
-    """Count many bits per addition, in counters of ``width`` bits that share one integer.
-
-    Each counter starts so high that a majority sets its top bit. The sign bit is flipped while
-    counting, so that the highest counter cannot overflow the integer.
+    Rows that agree in the other columns must agree in their hashes, and may be folded into one.
+    Bits are counted many per addition, in counters that share an integer. That is an aggregation
+    over chunks of the array, because Spark compiles those but interprets functions over arrays.
     """
-    ones = sum(1 << low for low in range(0, 64, width))
-    head_start = (2 ** (width - 1) - 1 - F.shiftright(F.size(hashes), 1)).cast("long")
-    start = (head_start * ones).bitwiseXOR(_SIGN_BIT)
-
-    def add_bits(found: Column, shift: Column) -> Column:
-        def count(counters: Column, value: Column) -> Column:
-            return counters + F.call_function("shiftright", value, shift).bitwiseAND(ones)
+    keys = rows.drop("hashes").columns
+    starts = F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(_CHUNK))
+    chunk = {f"hash_{n}": F.zeroifnull(F.get("hashes", F.col("start") + n)) for n in range(_CHUNK)}
+    narrow = {
+        f"narrow_{bit}": sum(F.shiftright(name, bit).bitwiseAND(_NARROW_ONES) for name in chunk)
+        for bit in range(4)
+    }
+    wide = [
+        F.sum(F.shiftright(f"narrow_{bit % 4}", bit - bit % 4).bitwiseAND(15 * _WIDE_ONES))
+        for bit in range(32)
+    ]
+    counted = (
+        rows.withColumn("start", F.explode(starts))
+        .withColumns(chunk)
+        .withColumns(narrow)
+        # Only the copies in one partition add up, so no number of them overflows a counter.
+        .withColumn("partition", F.spark_partition_id())
+        .groupBy(*keys, "partition")
+        .agg(
+            F.sum(F.least(F.size("hashes") - F.col("start"), F.lit(_CHUNK))).alias("size"),
+            *(counters.alias(f"wide_{bit}") for bit, counters in enumerate(wide)),
+        )
+        .withColumn("halves", F.shiftright("size", 1) * _WIDE_ONES + 2**31)
+    )
 
-        counters = F.aggregate(hashes, start, count).bitwiseXOR(_SIGN_BIT)
-        return F.shiftleft(found, 1).bitwiseOR(F.shiftright(counters, width - 1).bitwiseAND(ones))
+    # Half the size minus a majority is negative, which flips the top bit of that counter. The low
+    # counter starts with this bit set, so that it never borrows from the high one.
+    def top_bits(bit: int) -> Column:
+        margins = F.col("halves") - F.col(f"wide_{bit}")
+        return F.shiftleft(F.shiftright(margins, 31).bitwiseAND(_WIDE_ONES), bit)
 
-    return F.aggregate(F.lit(list(reversed(range(width)))), F.lit(0).cast("long"), add_bits)
+    majority = reduce(lambda a, b: a.bitwiseXOR(b), map(top_bits, range(32)), F.lit(2**32 - 1))
+    return counted.select(*keys, majority.alias("simhash"))
 
 
 @stored_result
@@ -156,14 +179,16 @@ def _flags(numbers: Column) -> Column:
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """One ``node`` per normalised line, with its fingerprint and its ``first`` occurrence."""
     hashes = once(F.transform(normal_words(F.col("line")), lambda word: F.xxhash64(word)))
-    return (
+    lines = (
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select(F.struct(*KEY, "number").alias("place"), hashes.alias("hashes"))
+        .select(*KEY, "number", hashes.alias("hashes"))
         .where(F.size("hashes") > 0)
-        .withColumns({"node": F.xxhash64("hashes"), "features": F.array_distinct("hashes")})
-        .select("place", "node", simhash(F.col("features")).alias("simhash"))
+        .withColumns({"node": F.xxhash64("hashes"), "hashes": F.array_distinct("hashes")})
+    )
+    return (
+        simhashed(lines)
         .groupBy("node", "simhash")
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct(*KEY, "number")).alias("first"), F.count("*").alias("copies"))
     )
 
 

@@ -7,7 +7,7 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from bidloom.llm.fuzzy_lines import LineMatch, block_masks, remove_similar_lines, simhash
+from bidloom.llm.fuzzy_lines import LineMatch, block_masks, remove_similar_lines, simhashed
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, prose, with_clashes
 from tests.support import assert_rows
@@ -39,12 +39,14 @@ def without_similar_lines(rows, max_bits: int, percent: int) -> list[tuple]:
 
 
 def test_fingerprints_hold_the_majority_of_every_bit_for_any_number_of_words(spark):
-    rng, sizes = random.Random(0), (1, 2, 7, 254, 255, 256, 999)
+    rng, sizes = random.Random(0), (1, 2, 7, 8, 14, 254, 255, 256, 999)
     arrays = [[rng.getrandbits(64) - 2**63 for _ in range(n)] for n in sizes]
     arrays += [[value] * n for value in (0, -1) for n in (255, 256, 70_000)]
-    frame = spark.createDataFrame(list(zip(arrays)), "hashes array<long>")
-    found = [row[0] % 2**64 for row in frame.select(simhash(F.col("hashes"))).collect()]
-    assert found == [majority_bits(hashes) for hashes in arrays]
+    frame = spark.createDataFrame(list(enumerate(arrays)), "number int, hashes array<long>")
+    expected = list(enumerate(map(majority_bits, arrays)))
+    for rows in (frame, frame.union(frame).union(frame).coalesce(1)):
+        found = [(number, bits % 2**64) for number, bits in simhashed(rows).collect()]
+        assert sorted(found) == expected
 
 
 @pytest.mark.parametrize("lines", [0, 10**4, 10**6, 10**11])
