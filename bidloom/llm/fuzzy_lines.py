@@ -253,27 +253,56 @@ def _plausible(match: LineMatch, a: Column, b: Column) -> Column:
 
 
 def _verified(suspects: DataFrame, match: LineMatch, pairs: DataFrame) -> DataFrame:
-    """The pairs of lines whose edit distance is small enough.
-
-    That distance takes quadratic time. Any alignment bounds it from above, so two that take linear
-    time are tried first, and they settle most near copies.
-    """
+    """The pairs of lines whose edit distance is small enough."""
 
     def side(name: str) -> DataFrame:
-        return suspects.select("node", "normal", "length").toDF(name, f"line_{name}", f"n_{name}")
+        return suspects.select("node", "normal").toDF(name, f"line_{name}")
+
+    lines = pairs.join(side("a"), "a").join(side("b"), "b")
+    return within_edits(lines, match.allowed_edits(F.length("line_a"), F.length("line_b")))
+
 
-    a, b, longer = F.col("line_a"), F.col("line_b"), F.greatest("n_a", "n_b")
+def within_edits(pairs: DataFrame, allowed: Column) -> DataFrame:
+    """The other columns of the rows whose ``line_a`` is ``allowed`` edits from ``line_b`` at most.
 
-    def pieces(line: Column, length: str) -> Column:
-        size = F.ceil(F.col(length) / F.ceil(longer / _PIECE))
+    That distance takes quadratic time, so the words with which both lines begin and end are cut
+    off, which does not change it. Any alignment bounds it from above, so two that take linear time
+    are tried first, and they settle most near copies.
+    """
+    kept = pairs.drop("line_a", "line_b").columns
+    a, b, most = F.col("middles")[0], F.col("middles")[1], F.col("allowed")
+    longer = F.greatest(F.length(a), F.length(b))
+
+    def pieces(line: Column) -> Column:
+        size = F.greatest(F.ceil(F.length(line) / F.ceil(longer / _PIECE)), F.lit(1))
         return F.regexp_extract_all(line, F.format_string(".{1,%d}", size), 0)
 
-    allowed = match.allowed_edits(F.col("n_a"), F.col("n_b"))
-    by_words = _edits_part_by_part(F.split(a, " "), F.split(b, " ")) <= allowed
-    by_pieces = _edits_part_by_part(pieces(a, "n_a"), pieces(b, "n_b")) <= allowed
-    exactly = F.call_function("levenshtein", a, b, allowed) >= 0
+    by_words = _edits_part_by_part(F.split(a, " "), F.split(b, " ")) <= most
+    by_pieces = _edits_part_by_part(pieces(a), pieces(b)) <= most
+    exactly = F.call_function("levenshtein", a, b, most) >= 0
     similar = F.when(by_words | (longer > 2 * _PIECE) & by_pieces, True).otherwise(exactly)
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select(*pairs.columns)
+    return _with_middles(pairs.withColumn("allowed", allowed)).where(similar).select(*kept)
+
+
+def _with_middles(pairs: DataFrame) -> DataFrame:
+    """Add the two lines' ``middles``: the words between their common ends, a space after each."""
+    a, b, head, tail = map(F.col, ("line_a", "line_b", "head", "tail"))
+
+    def agreeing(one: Column, other: Column) -> Column:
+        equal = F.zip_with(one, other, lambda x, y: x.eqNullSafe(y))
+        return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+
+    def middle(words: Column) -> Column:
+        between = F.slice(words, head + 1, F.size(words) - head - tail)
+        return F.array_join(F.array_append(between, ""), " ")
+
+    room = F.least(F.size(a), F.size(b)) - head
+    return (
+        pairs.withColumns({"line_a": F.split(a, " "), "line_b": F.split(b, " ")})
+        .withColumn("head", agreeing(a, b))
+        .withColumn("tail", F.least(agreeing(F.reverse(a), F.reverse(b)), room))
+        .withColumn("middles", once(F.array(middle(a), middle(b))))
+    )
 
 
 def _edits_part_by_part(parts_a: Column, parts_b: Column) -> Column:

@@ -7,7 +7,13 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from bidloom.llm.fuzzy_lines import LineMatch, block_masks, remove_similar_lines, simhashed
+from bidloom.llm.fuzzy_lines import (
+    LineMatch,
+    block_masks,
+    remove_similar_lines,
+    simhashed,
+    within_edits,
+)
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, prose, with_clashes
 from tests.support import assert_rows
@@ -58,6 +64,21 @@ def test_close_fingerprints_agree_under_some_mask_at_every_size(lines, max_bits)
         assert any(difference & mask == 0 for mask in masks)
 
 
+def test_lines_are_within_their_edit_distance_and_within_no_less(spark):
+    rng, words = random.Random(2), ["a", "b", "ab", "ba", "éß", "abc"]
+    lines = [rng.choices(words, k=rng.randint(4, 12)) for _ in range(400)]
+    pairs = [(line, edited(line, seed, seed % 4)) for seed, line in enumerate(lines)]
+    pairs += [*zip(lines, lines[1:100]), (["a"] * 3, ["a"] * 5), (["a"], ["a", *prose(3, 400)])]
+    rows = []
+    for number, pair in enumerate(pairs):
+        a, b = map(" ".join, pair)
+        distance = brute_force.edit_distance(a, b)
+        rows += [(number, lack, distance - lack, a, b) for lack in (0, 1) if lack <= distance]
+    schema = "number int, lack int, edits int, line_a string, line_b string"
+    found = within_edits(spark.createDataFrame(rows, schema), F.col("edits"))
+    assert_rows(found.drop("edits"), [(number, 0) for number in range(len(pairs))])
+
+
 @pytest.mark.parametrize(("max_bits", "percent"), [(3, 90), (8, 96)])
 def test_kept_lines_equal_those_of_all_pairs(spark, max_bits, percent):
     rng = random.Random(1)
