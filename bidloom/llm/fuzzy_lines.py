@@ -1,6 +1,9 @@
 """Removal of repeated and nearly repeated lines, with built-in expressions only.
 
-Every distinct normalised line gets a 64-bit SimHash of its distinct words. If two fingerprints
+Lines link by their edit distance. The candidates come from ``segments``, which misses no pair, so
+the groups are those that comparing all pairs would give.
+
+A caller may also demand close fingerprints: 64-bit SimHashes of the lines' distinct words. If two
 differ in at most ``d`` bits and are cut into ``b`` blocks, then ``b - d`` blocks agree, so lines
 are joined on every choice of that many blocks (Manku et al., "Detecting Near-Duplicates for Web
 Crawling", 2007). Only fingerprints are shuffled for this; texts are fetched for the close ones.
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 from bidloom.llm.documents import KEY, key_columns, once, packed, unpacked
 from bidloom.llm.linking import linked_groups
 from bidloom.llm.scratch import stored, stored_result
+from bidloom.llm.segments import candidate_pairs
+from bidloom.operators.components import connected_nodes
 
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 
@@ -31,23 +36,26 @@ _SPARE_KEY_BITS = 3
 # Long lines are first compared in pieces of about this many characters.
 _PIECE = 1024
 
+# Lines that begin or end with the same so many characters are likely near copies.
+_END = 24
+
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Two normalised lines link if their fingerprints and their characters are both close.
+    """Two normalised lines link if their edit similarity reaches ``min_similarity``.
 
-    The fingerprints may differ in ``max_bits`` bits. The edit similarity, which is one minus the
-    edit distance over the longer length, must reach ``min_similarity``.
+    That is one minus the edit distance over the longer length.
 
-    One changed word in a hundred flips about 3 bits, one in forty 4.5 and one in twelve 8. So the
-    default finds few edits in short lines; each further bit about triples the size of the join.
+    With ``max_bits``, their fingerprints must also differ in at most so many bits. That is cheaper
+    but misses most edited lines: one changed word in a hundred flips about 3 bits, one in forty 4.5
+    and one in twelve 8, and each further bit about triples the size of the join.
     """
 
-    max_bits: int = 3
+    max_bits: int | None = None
     min_similarity: float = 0.9
 
     def __post_init__(self):
-        if not 0 <= self.max_bits <= 8 or not 0 < self.min_similarity <= 1:
+        if not 0 <= (self.max_bits or 0) <= 8 or not 0 < self.min_similarity <= 1:
             raise ValueError("max_bits must be from 0 to 8, and min_similarity in (0, 1]")
 
     def close(self, a: Column, b: Column) -> Column:
@@ -141,6 +149,38 @@ def simhashed(rows: DataFrame) -> DataFrame:
 def _kept_lines(documents: DataFrame, match: LineMatch) -> DataFrame:
     """Per document, flags that say which of its lines are the first of their group."""
     texts = documents.select(*key_columns(), "text")
+    search = _firsts_by_edits if match.max_bits is None else _firsts_by_fingerprints
+    return (
+        search(texts, match)
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+        .select(*KEY, once(F.col("numbers")).alias("numbers"))
+        .select(*KEY, _flags(F.col("numbers")).alias("kept"))
+    )
+
+
+def _firsts_by_edits(texts: DataFrame, match: LineMatch) -> DataFrame:
+    """The first line of each group, where the edit similarity alone decides."""
+    lines = _roughly_grouped(texts, match)
+    pairs = candidate_pairs(lines, round(1 - match.min_similarity, 9))
+    known = lines.where("node != root").select("node", "root")
+    links = _verified(lines, match, pairs).select("a", "b").union(known)
+    return _group_firsts(lines.drop("root"), connected_nodes(links, "a", "b"))
+
+
+@stored_result
+def _roughly_grouped(texts: DataFrame, match: LineMatch) -> DataFrame:
+    """The distinct lines. Obvious near copies share a ``root``, so their pairs are not listed."""
+    lines = stored(_normal_lines(texts), "lines")
+    roots = connected_nodes(_verified(lines, match, _pairs_by_ends(lines, match)), "a", "b")
+    edits = match.allowed_edits(F.col("length"), F.col("length"))
+    return lines.join(roots, "node", "left").withColumns(
+        {"edits": edits, "root": F.coalesce("root", "node")}
+    )
+
+
+def _firsts_by_fingerprints(texts: DataFrame, match: LineMatch) -> DataFrame:
+    """The first line of each group, where only lines with close fingerprints link."""
     lines = stored(_distinct_lines(texts), "lines")
     masks = block_masks(lines.count(), match.max_bits)
     suspects = stored(_with_text(_suspects(lines, masks, match), texts), "suspects")
@@ -150,19 +190,49 @@ def _kept_lines(documents: DataFrame, match: LineMatch) -> DataFrame:
     postings = suspects.select(_buckets(masks), entry.alias("entry"))
     roots = linked_groups(postings, partial(_plausible, match), partial(_verified, suspects, match))
 
-    group_firsts = (
-        suspects.join(roots, "node", "left")
+    alone = lines.join(suspects, "node", "left_anti").select("first.*")
+    return alone.union(_group_firsts(suspects, roots))
+
+
+def _group_firsts(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    return (
+        lines.join(roots, "node", "left")
         .groupBy(F.coalesce("root", "node"))
         .agg(F.min("first").alias("first"))
+        .select("first.*")
     )
+
+
+def _normal_lines(texts: DataFrame) -> DataFrame:
+    """One ``node`` per ``normal`` line, with its ``length`` and its ``first`` occurrence."""
+    normal = once(F.array_join(normal_words(F.col("line")), " "))
     return (
-        lines.join(suspects, "node", "left_anti")
-        .select("first.*")
-        .union(group_firsts.select("first.*"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
-        .select(*KEY, once(F.col("numbers")).alias("numbers"))
-        .select(*KEY, _flags(F.col("numbers")).alias("kept"))
+        texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .select(*KEY, "number", normal.alias("normal"))
+        .where("normal != ''")
+        .groupBy(F.xxhash64("normal").alias("node"))
+        .agg(
+            F.any_value("normal").alias("normal"),
+            F.min(F.struct(*KEY, "number")).alias("first"),
+            F.count("*").alias("copies"),
+        )
+        .withColumn("length", F.length("normal"))
+    )
+
+
+def _pairs_by_ends(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Each line with the most frequent one that begins like it, and that ends like it."""
+    ends = (F.xxhash64(end("normal", F.lit(_END))) for end in (F.left, F.right))
+    postings = lines.select(F.explode(F.array(*ends)).alias("bucket"), "node", "length", "copies")
+    hub = F.min(F.struct((-F.col("copies")).alias("rarity"), "node", "length"))
+    hubs = postings.groupBy("bucket").agg(hub.alias("hub"), F.count("*").alias("crowd"))
+    own, other = F.col("length"), F.col("hub.length")
+    return (
+        postings.join(hubs.where("crowd > 1"), "bucket")
+        .where("node != hub.node")
+        .where(F.abs(own - other) <= match.allowed_edits(own, other))
+        .select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
+        .distinct()
     )
 
 

@@ -1,12 +1,14 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import random
+from itertools import combinations
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from bidloom.llm import segments
 from bidloom.llm.fuzzy_lines import (
     LineMatch,
     block_masks,
@@ -95,6 +97,45 @@ def test_kept_lines_equal_those_of_all_pairs(spark, max_bits, percent):
     assert found.agg(F.sum("n_removed")).first()[0] > len(lines) - len(set(lines))
 
 
+def misspelt(line: str, rng: random.Random, edits: int) -> str:
+    """Made-up damage: evenly spread or random edits, of one kind or mixed."""
+    even = [(2 * n + 1) * len(line) // (2 * edits) for n in range(edits)]
+    places = rng.choice([even, range(edits), rng.sample(range(len(line)), edits)])
+    kinds, letters = rng.choice([[0], [1], [2], [0, 1, 2]]), list(line)
+    for at in places:
+        letters[at] = ("z", "z" + line[at], "")[rng.choice(kinds)]
+    return "".join(letters)
+
+
+def test_by_default_the_edit_similarity_alone_decides(spark):
+    rng, lines = random.Random(3), []
+    for seed in range(45):
+        line = " ".join(prose(seed, 2 + seed % 15))
+        lines += [line, misspelt(line, rng, len(line) // 10 + (seed % 4 == 0))]
+    rows = list(enumerate(lines))
+    expected = without_similar_lines(rows, 64, 90)
+    assert 30 <= sum(not text for _, text in expected) < 45
+    assert_rows(remove_similar_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize(("percent", "task_segments"), [(10, 200), (4, 10**6), (60, 10**6)])
+def test_candidates_hold_every_pair_within_its_edits(spark, monkeypatch, percent, task_segments):
+    monkeypatch.setattr(segments, "_TASK_SEGMENTS", task_segments)
+    rng, nodes, true = random.Random(percent), {}, set()
+    for length in (*range(1, 130), *range(130, 8000 // max(percent, 10), 23)):
+        line = "".join(rng.choices(rng.choice(["ab", "abcdeéß语𐐨 "]), k=length))
+        family = {line, *(misspelt(line, rng, length * percent // 100) for _ in range(3))}
+        for text in sorted(family):
+            nodes.setdefault(text, len(nodes))
+        for a, b in combinations(family, 2):
+            if brute_force.edit_distance(a, b) <= max(len(a), len(b)) * percent // 100:
+                true.add(frozenset((nodes[a], nodes[b])))
+    rows = [(n, n, text, len(text), len(text) * percent // 100) for text, n in nodes.items()]
+    schema = "node long, root long, normal string, length int, edits int"
+    found = segments.candidate_pairs(spark.createDataFrame(rows, schema), percent / 100)
+    assert len(true) > 300 and true <= set(map(frozenset, found.collect()))
+
+
 def test_odd_rows(spark):
     long, many = " ".join(prose(1, 30_000)), "\n".join(f"line {n} of {-n}" for n in range(3000))
     cases = [
