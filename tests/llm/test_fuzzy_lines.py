@@ -8,7 +8,7 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from bidloom.llm import segments
+from bidloom.llm import fuzzy_lines, segments
 from bidloom.llm.fuzzy_lines import (
     LineMatch,
     block_masks,
@@ -136,6 +136,34 @@ def test_candidates_hold_every_pair_within_its_edits(spark, monkeypatch, percent
     assert len(true) > 300 and true <= set(map(frozenset, found.collect()))
 
 
+def line_table(spark, texts):
+    rows = [(n, n, text, len(text), len(text) // 10) for n, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "node long, root long, normal string, length int, edits int")
+
+
+def test_a_common_phrase_does_not_make_candidates_of_unrelated_lines(spark):
+    rng, letters = random.Random(4), "abcdefghijklmnopqrstuvwxy"
+    ends = (["".join(rng.choices(letters, k=100)) for _ in range(2)] for _ in range(200))
+    texts = [" for further information see ".join(pair) for pair in ends]
+    lines = line_table(spark, [*texts, texts[0][5:]])
+    assert_rows(segments.candidate_pairs(lines, 0.1), [(0, 200)])
+
+
+def test_pairs_that_carry_much_text_are_verified_in_passes(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_LEAST_PASS_CHARACTERS", 3000)
+    texts = [" ".join(edited(prose(n % 2, 15), n, n % 3)) for n in range(12)]
+    pairs = list(combinations(range(len(texts)), 2))
+    links = fuzzy_lines._verified_in_passes(
+        line_table(spark, texts), LineMatch(), spark.createDataFrame(pairs, "a long, b long")
+    )
+
+    def linked(a: str, b: str) -> bool:
+        return brute_force.edit_distance(a, b) <= max(len(a), len(b)) // 10
+
+    assert_rows(links, [(a, b) for a, b in pairs if linked(texts[a], texts[b])])
+    assert len({file.rpartition("/")[0] for file in links.inputFiles()}) == 3
+
+
 def test_odd_rows(spark):
     long, many = " ".join(prose(1, 30_000)), "\n".join(f"line {n} of {-n}" for n in range(3000))
     cases = [
