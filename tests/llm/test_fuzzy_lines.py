@@ -164,6 +164,14 @@ def test_pairs_that_carry_much_text_are_verified_in_passes(spark, monkeypatch):
     assert len({file.rpartition("/")[0] for file in links.inputFiles()}) == 3
 
 
+def test_beginnings_rule_out_unrelated_lines_but_no_close_ones(spark):
+    line, unrelated = (" ".join(prose(seed, 60))[:400] for seed in (1, 2))
+    close = [line[40:], line[:-40], "z" * 40 + line[40:], "z" * 20 + line[:-20]]
+    rows = [(line, other) for other in (*close, unrelated)]
+    pairs = spark.createDataFrame(rows, "line_a string, line_b string")
+    assert_rows(pairs.where(fuzzy_lines._begin_alike(F.lit(40))), rows[:-1])
+
+
 def test_odd_rows(spark):
     long, many = " ".join(prose(1, 30_000)), "\n".join(f"line {n} of {-n}" for n in range(3000))
     cases = [
