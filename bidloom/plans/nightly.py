@@ -14,7 +14,8 @@ from bidloom.operators.cleaning import clean
 from bidloom.operators.relational import join_groups
 from bidloom.operators.summary import DAILY_SUMMARY, added_up, finish, subtotals
 from bidloom.schema import RAW_FIELDS
-from bidloom.sources.inbox import BATCH_BYTES, watch
+from bidloom.session import session_settings
+from bidloom.sources.inbox import BATCH_BYTES, small_file_settings, watch
 from bidloom.sources.json_files import raw_json_records
 from bidloom.sources.versioned import VersionedTable
 from bidloom.storage import scratch_table
@@ -46,7 +47,8 @@ def load_new_deliveries(spark: SparkSession, json_folder: str, warehouse: str) -
     if not summary.latest().number:
         summary.replace(_totals(clean(spark.createDataFrame([], delivered.schema).limit(0))))
     before = summary.read().select(*summary.keys, F.col("records").alias("earlier"))
-    commit_batches(delivered, summary, load).awaitTermination()
+    with session_settings(spark, small_file_settings(spark)):
+        commit_batches(delivered, summary, load).awaitTermination()
 
     after = join_groups(finish(summary.read(), DAILY_SUMMARY), before, summary.keys, "left")
     added = (F.col("records") - F.zeroifnull("earlier")).alias("added")

@@ -11,6 +11,18 @@ BATCH_BYTES = 256 * 2**30
 _ANY_AGE = "36500d"
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a task of a stream takes many small files instead of a few.
+
+    By default Spark counts 4 MB for opening a file, and looks up each new file in its own task.
+    """
+    lookups = 4 * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookups),
+    }
+
+
 def watch(spark: SparkSession, schema: StructType | str, batch_bytes: int) -> DataStreamReader:
     """A reader that takes every new file once, however late it arrives."""
     return spark.readStream.schema(schema).options(

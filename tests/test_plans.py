@@ -14,6 +14,7 @@ from bidloom.plans import bid_star, daily_table, etl, marts, upserts, validation
 from bidloom.plans.compaction import compact_days
 from bidloom.plans.nightly import load_new_deliveries
 from bidloom.sources.versioned import read_versioned
+from bidloom.storage import scratch_table
 from bidloom.tables import load_clean_bids, load_star, load_table
 from tests.support import (
     assert_rows,
@@ -86,6 +87,22 @@ def test_nightly_loads_store_each_record_once_wherever_they_are_stopped(spark, t
     assert read_versioned(spark, f"{warehouse}/bids").count() == 3
 
 
+def test_a_nightly_load_reads_many_small_files_in_each_task(spark, tmp_path, monkeypatch):
+    inbox, tasks = tmp_path / "inbox", []
+    inbox.mkdir()
+    for n in range(640):
+        (inbox / f"{n}.json").write_text(json.dumps({"dateTime": "2025-03-01", "bids": n}))
+
+    def counting_tasks(frame, name):
+        tasks.append(frame.rdd.getNumPartitions())
+        return scratch_table(frame, name)
+
+    monkeypatch.setattr("bidloom.plans.nightly.scratch_table", counting_tasks)
+    summary = load_new_deliveries(spark, str(inbox), f"{tmp_path}/warehouse")
+    assert_rows(summary.select("records", "bids"), [(640, sum(range(640)))])
+    assert 0 < sum(tasks) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_keys_of_the_star_stay_through_later_stopped_and_repeated_loads(spark, tmp_path):
     first = clean(raw_frame(spark, [{"exchange": "M"}, {"exchange": None}]))
     second = clean(raw_frame(spark, [{"exchange": x, "load_id": 2} for x in ("A", "M", None)]))
