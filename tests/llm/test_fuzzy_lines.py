@@ -149,6 +149,20 @@ def test_a_common_phrase_does_not_make_candidates_of_unrelated_lines(spark):
     assert_rows(segments.candidate_pairs(lines, 0.1), [(0, 200)])
 
 
+def test_lines_are_searched_as_one_byte_per_character(spark):
+    texts = ["plain 12", "größe", "语言 𐐨x", "éß语𐐨" * 3]
+    found = line_table(spark, texts).select("normal", F.hex(segments._codes()))
+    codes = (bytes(character.encode()[-1] for character in text) for text in texts)
+    assert_rows(found, [(text, code.hex().upper()) for text, code in zip(texts, codes)])
+
+
+def test_characters_that_share_a_byte_do_not_link_lines(spark):
+    rows = [(1, "ééééé ééééé"), (2, "ũũũũũ ũũũũũ")]
+    assert "é".encode()[-1] == "ũ".encode()[-1]
+    assert_rows(remove_similar_lines(documents(spark, rows)).select("doc_id", "text"), rows)
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_pairs_that_carry_much_text_are_verified_in_passes(spark, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "_LEAST_PASS_CHARACTERS", 3000)
     texts = [" ".join(edited(prose(n % 2, 15), n, n % 3)) for n in range(12)]
