@@ -49,6 +49,23 @@ def test_strays_link_to_any_line_of_the_core_and_to_each_other(spark):
     assert_rows(families.family_links(lines, 0.9), [(3, 0), (4, 5)])
 
 
+def test_long_lines_link_although_every_edit_changes_two_bigrams(spark):
+    line = letters(random.Random(8), 600)
+    texts = [line, *("".join(z + line[n + 1 : n + 10] for n in range(0, 600, 10)) for z in "z𐐨")]
+    lines = line_table(spark, texts).withColumn("family", F.lit(1))
+    assert set(map(frozenset, families.family_links(lines, 0.9).collect())) == {
+        frozenset(pair) for pair in [(0, 1), (0, 2), (1, 2)]
+    }
+
+
+def test_long_lines_with_other_bigrams_are_not_aligned(spark, monkeypatch):
+    rng = random.Random(9)
+    passage = letters(rng, 80)
+    lines = line_table(spark, [passage + letters(rng, 13) * 40 for _ in range(12)])
+    monkeypatch.setattr(F, "call_function", lambda name, a, *_: F.raise_error(a).cast("int"))
+    assert_rows(families.family_links(lines.withColumn("family", F.lit(1)), 0.9), [])
+
+
 def test_a_crowd_meets_all_other_lines_but_not_itself(spark, monkeypatch):
     monkeypatch.setattr(segments, "_promising", lambda: F.lit(True))
     rng = random.Random(7)

@@ -186,6 +186,49 @@ def test_beginnings_rule_out_unrelated_lines_but_no_close_ones(spark):
     assert_rows(pairs.where(fuzzy_lines._begin_alike(F.lit(40))), rows[:-1])
 
 
+def test_few_substrings_of_unrelated_lines_become_rows_of_the_join(spark, monkeypatch):
+    rng, joined = random.Random(8), {}
+    texts = ["".join(rng.choices("abcdefgh", k=400)) for _ in range(100)]
+    lines = line_table(spark, [*texts, texts[0][7:]])
+    alias = type(lines).alias
+
+    def noted(frame, name):
+        joined[name] = frame.count()
+        return alias(frame, name)
+
+    monkeypatch.setattr(type(lines), "alias", noted)
+    assert_rows(segments.candidate_pairs(lines, 0.1), [(0, 100)])
+    assert joined["a"] <= joined["b"] < 1.2 * joined["a"]
+
+
+def test_unrelated_long_lines_are_ruled_out_before_any_alignment(spark, monkeypatch):
+    refused = F.raise_error("aligned").cast("int")
+    monkeypatch.setattr(fuzzy_lines, "_edits_part_by_part", lambda a, b: refused)
+    # Made-up spam, in which every word is repeated.
+    pair = [" ".join(word for word in prose(seed, 300) for _ in range(9))[:6000] for seed in (1, 2)]
+    pairs = spark.createDataFrame([pair], "line_a string, line_b string")
+    assert within_edits(pairs, F.lit(600)).count() == 0
+
+
+def test_snippets_allow_exactly_the_edits_that_each_spoil_one(spark):
+    line = "".join(random.Random(9).choices("abcdeéß语𐐨 ", k=60)) * 50
+    # Made-up damage: one substitution or one insertion in each of the first 300 snippets.
+    spoiled = (regex.sub("(..)(.)(...)", edit, line, count=300) for edit in (r"\1z\3", r"\1z\2\3"))
+    rows = [(n, other, line) for n, other in enumerate(spoiled)]
+    pairs = spark.createDataFrame(rows, "number int, line_a string, line_b string")
+    assert_rows(pairs.where(fuzzy_lines._share_snippets(F.lit(299))), [])
+    assert_rows(within_edits(pairs, F.lit(300)), [(0,), (1,)])
+
+
+def test_the_normal_form_is_the_words_joined_by_single_spaces(spark):
+    rng = random.Random(10)
+    lines = ["".join(rng.choices("aZé7语𐐀\u0301   \t,-", k=n % 30)) for n in range(600)]
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    forms = (" ".join(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower())) for line in lines)
+    found = frame.select("line", fuzzy_lines._normal_form(F.col("line")))
+    assert_rows(found, list(zip(lines, forms)))
+
+
 def test_odd_rows(spark):
     long, many = " ".join(prose(1, 30_000)), "\n".join(f"line {n} of {-n}" for n in range(3000))
     cases = [
