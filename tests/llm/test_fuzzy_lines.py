@@ -220,6 +220,48 @@ def test_snippets_allow_exactly_the_edits_that_each_spoil_one(spark):
     assert_rows(within_edits(pairs, F.lit(300)), [(0,), (1,)])
 
 
+def test_near_copies_with_added_and_dropped_words_are_compared_in_short_parts(spark, monkeypatch):
+    compare = F.call_function
+
+    def only_short(name, a, *others):
+        refused = F.raise_error("compared at length").cast("int")
+        return F.when(F.length(a) > 400, refused).otherwise(compare(name, a, *others))
+
+    monkeypatch.setattr(F, "call_function", only_short)
+    monkeypatch.setattr(F, "levenshtein", lambda a, b: only_short("levenshtein", a, b))
+    rows = []
+    # Made-up near copies, of prose and of one sentence that is said over and over.
+    for number, words in enumerate([prose(1, 600), prose(2, 25) * 100]):
+        copy = [word for n, word in enumerate(words) if n % 70 != 5]
+        copy[300:300] = ["some", "added", "words"]
+        rows.append((number, " ".join(words), " ".join(copy)))
+    pairs = spark.createDataFrame(rows, "number int, line_a string, line_b string")
+    allowed = LineMatch().allowed_edits(F.length("line_a"), F.length("line_b"))
+    assert_rows(within_edits(pairs, allowed), [(0,), (1,)])
+
+
+def test_the_edits_between_anchors_are_never_fewer_than_the_distance(spark):
+    rng, pairs = random.Random(11), [("", ""), ("", "ab"), ("ab" * 40, "")]
+    for length in range(20, 220, 2):
+        line = "".join(rng.choices(rng.choice(["a", "ab", "abcdeéß语𐐨 "]), k=length))
+        pairs += [(line, misspelt(line, rng, length // 20)), (line, line[17:] + line[:17])]
+    rows = [(a, b, brute_force.edit_distance(a, b)) for a, b in pairs]
+    frame = spark.createDataFrame(rows, "a string, b string, distance int")
+    edits = fuzzy_lines._edits_between_anchors(F.col("a"), F.col("b"))
+    assert frame.where(edits >= F.col("distance")).count() == len(rows)
+
+
+def test_a_match_needs_few_edits_in_the_segments_right_after_it(spark):
+    rng, letters = random.Random(12), "abcdefghijklmnopqrstuvwxy"
+    line, unrelated = ("".join(rng.choices(letters, k=400)) for _ in range(2))
+    # Made-up damage: a shared passage with seven edits soon after its first segment.
+    passage = line[180:194] + "z" * 4 + line[198:204] + "z" * 3 + line[207:211]
+    passage += "".join("z" + line[at + 1 : at + 9] for at in range(211, 238, 9))
+    lines = line_table(spark, [line, unrelated[:180] + passage + unrelated[238:], line[7:]])
+    found = set(map(tuple, segments.candidate_pairs(lines, 0.1).collect()))
+    assert (0, 2) in found and (0, 1) not in found
+
+
 def test_the_normal_form_is_the_words_joined_by_single_spaces(spark):
     rng = random.Random(10)
     lines = ["".join(rng.choices("aZé7语𐐀\u0301   \t,-", k=n % 30)) for n in range(600)]
