nearest_embeddings: make each step of the graph walk cheaper

Symptom: Building and searching the vector index took 2,964 CPU seconds a GB, nine tenths of them in Python.
Evidence: In a line profile of one shard, the costliest lines pick out each query's unvisited neighbours with boolean masks and look them up by row and column.
Fix: Pick the unvisited neighbours once for all queries of a step, and use flat indices. The same products are computed, so the index and the results do not change.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 285 -> 210 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 7226 -> 3205 s, shuffle 5.19 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 79 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 222 -> 204 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -6,6 +6,7 @@ Points are inserted in growing batches, and all searches of a batch advance toge
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -210,24 +211,43 @@ def _beam_search(
 
     while waiting.any():
         best = np.where(waiting, costs, np.inf).argsort(axis=1)[:, :_EXPANDED_PER_STEP]
-        reached = np.where(waiting[rows, best][:, :, None], graph[nodes[rows, best]], _NO_NODE)
+        reached = graph.take(nodes[rows, best], axis=0)
+        reached[~waiting[rows, best]] = _NO_NODE
         waiting[rows, best] = False
-        fresh = np.empty(reached.shape, bool)
-        for slot in range(reached.shape[1]):
-            fresh[:, slot] = ~visited[rows, reached[:, slot]]
-            visited[rows, reached[:, slot]] = True
-        fresh = fresh.reshape(len(queries), -1)
-        reached = np.where(fresh, reached.reshape(fresh.shape), _NO_NODE)
-        new_costs = np.full(fresh.shape, np.inf, points.dtype)
-        for row in np.flatnonzero(fresh.any(axis=1)):
-            new_costs[row, fresh[row]] = -(points.take(reached[row, fresh[row]], 0) @ queries[row])
-
-        costs = np.hstack([costs, new_costs])
-        kept = costs.argpartition(beam - 1, axis=1)[:, :beam]
-        costs = costs[rows, kept]
-        nodes = np.hstack([nodes, reached])[rows, kept]
-        waiting = np.hstack([waiting, fresh])[rows, kept]
-    return nodes
+        fresh = np.hstack([_visit(visited, ends) for ends in reached.swapaxes(0, 1)])
+        reached = reached.reshape(fresh.shape)
+
+        costs = np.hstack([costs, _fresh_costs(points, queries, reached, fresh)])
+        kept = costs.argpartition(beam - 1, axis=1)[:, :beam] + rows * costs.shape[1]
+        costs = costs.take(kept)
+        nodes = np.hstack([nodes, reached]).take(kept)
+        waiting = np.hstack([waiting, fresh]).take(kept)
+    return np.where(costs < np.inf, nodes, _NO_NODE)
+
+
+def _visit(visited: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Mark a row of nodes for each query as visited, and tell which of them were not before."""
+    # One flat index is much faster than a row and a column. ``_NO_NODE`` still finds a last column.
+    cells = nodes + np.arange(0, visited.size, visited.shape[1])[:, None]
+    fresh = ~visited.take(cells)
+    visited.ravel()[cells] = True
+    return fresh
+
+
+def _fresh_costs(
+    points: np.ndarray, queries: np.ndarray, nodes: np.ndarray, fresh: np.ndarray
+) -> np.ndarray:
+    """Each query's negated inner products with its ``fresh`` nodes; infinity for its others."""
+    cells = np.flatnonzero(fresh)
+    wanted = nodes.take(cells).astype(np.intp)
+    bounds = cells.searchsorted(np.arange(len(queries) + 1) * fresh.shape[1])
+    products = np.empty(len(cells), points.dtype)
+    for row, (start, end) in enumerate(pairwise(bounds.tolist())):
+        if start < end:
+            products[start:end] = points.take(wanted[start:end], axis=0).dot(queries[row])
+    costs = np.full(fresh.size, np.inf, points.dtype)
+    costs[cells] = -products
+    return costs.reshape(fresh.shape)
 
 
 def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
