nearest_embeddings: search around near copies only where it matters

Symptom: One clump of near copies in a shard made every query search that shard twice.
Evidence: In a profiled shard, 107 of 7,401 vectors lie in a clump. All 2,565 queries were searched again, though 1,848 of them never step onto the clump and so repeat the same walk.
Fix: Search again only for queries that expanded a node of a clump or had to choose between equally good nodes. The results do not change.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 285 -> 210 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 7226 -> 3205 s, shuffle 5.19 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 79 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 222 -> 204 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -131,7 +131,7 @@ def _build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
     done = 1
     while done < len(points):
         new = np.arange(done, min(2 * done, done + _SEARCHES_AT_ONCE, len(points)))
-        proposed = _beam_search(points[:done], graph, points[new], shape.beam)
+        proposed, _ = _beam_search(points[:done], graph, points[new], shape.beam)
         graph[new, : shape.degree] = _robust_prune(points, new, proposed, shape)
         _add_reverse_edges(points, graph, new, shape)
         done += len(new)
@@ -196,8 +196,13 @@ def _beam_search(
     queries: np.ndarray,
     beam: int,
     avoided: np.ndarray | bool = False,
-) -> np.ndarray:
-    """Per query, the ``beam`` best nodes met by expanding the best until none is unexpanded."""
+    watched: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the ``beam`` best nodes met by expanding the best until none is unexpanded.
+
+    Also tells which searches could end elsewhere if they avoided the ``watched`` nodes: those that
+    expanded one of them, and those that had to choose between equally good nodes.
+    """
     rows = np.arange(len(queries))[:, None]
     # The extra column is where ``_NO_NODE`` points, so that empty slots count as visited.
     visited = np.zeros((len(queries), len(points) + 1), bool)
@@ -208,21 +213,35 @@ def _beam_search(
     costs = np.full((len(queries), beam), np.inf, points.dtype)
     nodes[:, :entries], costs[:, :entries] = np.arange(entries), -(queries @ points[:entries].T)
     waiting = nodes != _NO_NODE
+    swayed = np.zeros(len(queries), bool)
 
     while waiting.any():
-        best = np.where(waiting, costs, np.inf).argsort(axis=1)[:, :_EXPANDED_PER_STEP]
-        reached = graph.take(nodes[rows, best], axis=0)
-        reached[~waiting[rows, best]] = _NO_NODE
+        waiting_costs = np.where(waiting, costs, np.inf)
+        best = waiting_costs.argsort(axis=1)[:, :_EXPANDED_PER_STEP]
+        expanded, due = nodes[rows, best], waiting[rows, best]
+        reached = graph.take(expanded, axis=0)
+        reached[~due] = _NO_NODE
         waiting[rows, best] = False
         fresh = np.hstack([_visit(visited, ends) for ends in reached.swapaxes(0, 1)])
         reached = reached.reshape(fresh.shape)
 
-        costs = np.hstack([costs, _fresh_costs(points, queries, reached, fresh)])
-        kept = costs.argpartition(beam - 1, axis=1)[:, :beam] + rows * costs.shape[1]
-        costs = costs.take(kept)
+        all_costs = np.hstack([costs, _fresh_costs(points, queries, reached, fresh)])
+        kept = all_costs.argpartition(beam - 1, axis=1)[:, :beam] + rows * all_costs.shape[1]
+        costs = all_costs.take(kept)
         nodes = np.hstack([nodes, reached]).take(kept)
         waiting = np.hstack([waiting, fresh]).take(kept)
-    return np.where(costs < np.inf, nodes, _NO_NODE)
+        if watched is not None:
+            swayed |= (watched[expanded] & due).any(axis=1)
+            swayed |= _splits_a_tie(waiting_costs, waiting_costs[rows, best], points.shape[1])
+            swayed |= _splits_a_tie(all_costs, costs, points.shape[1])
+    return np.where(costs < np.inf, nodes, _NO_NODE), swayed
+
+
+def _splits_a_tie(costs: np.ndarray, lowest: np.ndarray, dimensions: int) -> np.ndarray:
+    """Per query, whether a cost outside the ``lowest`` equals one of them but for rounding."""
+    # No component exceeds 1, which bounds the error of an inner product in any order of adding.
+    rounding = 2 * dimensions**2 * np.finfo(costs.dtype).eps
+    return (costs < lowest.max(axis=1, keepdims=True) + rounding).sum(axis=1) > lowest.shape[1]
 
 
 def _visit(visited: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -254,6 +273,7 @@ def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
     vectors, graph = matrix(nodes["vector"], np.float64), matrix(nodes["neighbours"], np.int32)
     points = vectors / np.abs(vectors).max()
     in_clump = nodes["in_clump"].to_numpy()
+    clumps = in_clump if in_clump.any() else None
     # However many rows share a vector, only the smallest ids among them can be results.
     holders = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
     hits = []
@@ -261,10 +281,11 @@ def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
         part = block.slice(first, _SEARCHES_AT_ONCE)
         queries, query_ids = matrix(part["vector"], np.float64), part["vec_id"].to_numpy()
         directions = queries / np.abs(queries).max(axis=1, keepdims=True)
-        found = _beam_search(points, graph, directions, beam)
-        if in_clump.any():
+        found, swayed = _beam_search(points, graph, directions, beam, watched=clumps)
+        if swayed.any():
             # A clump can fill the beam and hide what lies beyond it, so search around it as well.
-            around = _beam_search(points, graph, directions, beam, avoided=in_clump)
+            around = np.full_like(found, _NO_NODE)
+            around[swayed], _ = _beam_search(points, graph, directions[swayed], beam, in_clump)
             found = np.sort(np.hstack([found, around]))
             found[:, 1:][found[:, 1:] == found[:, :-1]] = _NO_NODE
         query, node = np.nonzero(found != _NO_NODE)[0], found[found != _NO_NODE]

@@ -1,9 +1,33 @@
 """The array steps of the graph search against versions that handle one node at a time."""
 
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bidloom.llm import graph_search
+from bidloom.llm.graph_search import GraphShape
+
+
+def shard_of(points: np.ndarray) -> pa.Table:
+    size, dimensions = points.shape
+    alike = {"shard": [0] * size, "dimensions": [dimensions] * size}
+    return pa.table({"vec_id": np.arange(size), "vector": list(points), **alike})
+
+
+def points_with_a_clump() -> np.ndarray:
+    rng = np.random.default_rng(0)
+    points = rng.normal(size=(1000, 16))
+    points[:50] = points[0] + rng.normal(0, 0.02, (50, 16))
+    return points
+
+
+def signs_with_a_clump() -> np.ndarray:
+    """Vectors of 1 and -1, whose inner products often tie."""
+    points = np.random.default_rng(0).choice([-1.0, 1.0], (1000, 128))
+    points[:50] = points[0] * (1 - 2 * np.eye(50, 128))
+    return points
 
 
 def plain_beam_search(points, graph, query, beam: int) -> list[int]:
@@ -24,7 +48,7 @@ def test_searches_that_advance_together_end_where_each_would_alone(size, beam):
     points, queries = rng.normal(size=(size, 8)), rng.normal(size=(30, 8))
     graph = np.array([rng.permutation(size)[:6] for _ in points], np.int32)
     graph[rng.random(graph.shape) < 0.3] = -1
-    found = graph_search._beam_search(points, graph, queries, beam)
+    found, _ = graph_search._beam_search(points, graph, queries, beam)
     for nodes, query in zip(found, queries, strict=True):
         assert sorted(nodes) == sorted(plain_beam_search(points, graph, query, beam))
 
@@ -35,3 +59,22 @@ def test_only_fresh_nodes_are_read_and_scored(fresh):
     nodes, fresh = np.array([[99, 1], [0, -1], [0, 99]]), np.array(fresh, bool)
     costs = graph_search._fresh_costs(points, queries, nodes, fresh)
     assert np.array_equal(costs, np.where(fresh, [[0, -3], [0, 0], [-2, 0]], np.inf))
+
+
+def test_queries_that_pass_a_clump_by_are_searched_only_once():
+    shard = shard_of(points_with_a_clump())
+    index = graph_search._index_shard(shard, GraphShape())
+    with patch.object(graph_search, "_beam_search", wraps=graph_search._beam_search) as search:
+        graph_search._search_shard(index, shard, k=5, beam=16)
+    searched = sum(len(call.args[2]) for call in search.call_args_list)
+    assert len(shard) < searched < 1.5 * len(shard)
+
+
+@pytest.mark.parametrize("points", [points_with_a_clump, signs_with_a_clump])
+def test_a_second_search_is_skipped_only_where_it_would_find_nothing_new(points):
+    shard = shard_of(points())
+    index = graph_search._index_shard(shard, GraphShape())
+    assert index["in_clump"].to_numpy().any()
+    with patch.object(graph_search, "_splits_a_tie", return_value=True):
+        searched_twice = graph_search._search_shard(index, shard, k=10, beam=12)
+    assert graph_search._search_shard(index, shard, k=10, beam=12).equals(searched_twice)
