nearest_embeddings: prune edges with fewer passes over memory

Symptom: Choosing each node's edges took two fifths of the time to build the vector index.
Evidence: A line profile shows repeated passes over the pairwise distances of 256 nodes at once, including a triangular mask that the strict rule never needs.
Fix: Compute the distances for a few nodes at a time and apply both rules to them at once. Mark the chosen edges in a short loop and place them once at the end. The index does not change.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 285 -> 210 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 7226 -> 3205 s, shuffle 5.19 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 79 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 222 -> 204 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -27,6 +27,7 @@ from bidloom.llm.words import offsets_of
 
 _NO_NODE = -1
 _SEARCHES_AT_ONCE = 256
+_COMPARED_AT_ONCE = 16
 _EXPANDED_PER_STEP = 8
 _ENTRY_POINTS = 32
 
@@ -170,26 +171,44 @@ def _robust_prune(
     for first in range(0, len(nodes), _SEARCHES_AT_ONCE):
         part = slice(first, first + _SEARCHES_AT_ONCE)
         ends = candidates[part]
-        lengths = 1 - np.einsum("nd,ncd->nc", points[nodes[part]], points[ends])
+        lengths = 1 - np.einsum("nd,ncd->nc", points[nodes[part]], points.take(ends, axis=0))
         lengths[ends == _NO_NODE] = np.inf
         order = lengths.argsort(axis=1)[:, : (ends != _NO_NODE).sum(axis=1).max()]
         ends, lengths = (np.take_along_axis(values, order, axis=1) for values in (ends, lengths))
-        far_points = points[ends]
-        between = 1 - far_points @ far_points.transpose(0, 2, 1)
 
-        chosen, taken = np.zeros(ends.shape, bool), np.zeros(len(ends), int)
-        for relaxation in (1, shape.relaxation):
-            covers = relaxation * between <= lengths[:, None, :]
-            barred = (ends == _NO_NODE) | chosen | np.triu(covers & chosen[:, :, None]).any(axis=1)
-            for place in range(ends.shape[1]):
-                rows = np.flatnonzero(~barred[:, place] & (taken < shape.degree))
-                edges[first + rows, taken[rows]] = ends[rows, place]
-                chosen[rows, place] = True
-                taken[rows] += 1
-                barred[rows] |= covers[rows, place]
+        strict_covers, relaxed_covers = _covers(points, ends, lengths, shape.relaxation)
+        strict = _uncovered(strict_covers, ends != _NO_NODE, chosen=np.zeros(ends.shape, bool))
+        chosen = _uncovered(relaxed_covers, ends != _NO_NODE, chosen=strict)
+        places = np.lexsort((~chosen, ~strict))[:, : shape.degree]
+        ends = np.where(chosen, ends, _NO_NODE)
+        edges[part, : places.shape[1]] = np.take_along_axis(ends, places, axis=1)
     return edges
 
 
+def _covers(
+    points: np.ndarray, ends: np.ndarray, lengths: np.ndarray, relaxation: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node and pair of its edges, whether the first prunes the second: strictly and relaxed."""
+    strict, relaxed = np.empty((2, *ends.shape, ends.shape[1]), bool)
+    # The distances of a few nodes stay in the processor's cache until both rules have read them.
+    for first in range(0, len(ends), _COMPARED_AT_ONCE):
+        part = slice(first, first + _COMPARED_AT_ONCE)
+        far_points = points.take(ends[part], axis=0)
+        between = 1 - far_points @ far_points.transpose(0, 2, 1)
+        strict[part] = between <= lengths[part, None, :]
+        relaxed[part] = relaxation * between <= lengths[part, None, :]
+    return strict, relaxed
+
+
+def _uncovered(covers: np.ndarray, offered: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The ``chosen`` edges and, in turn, each ``offered`` one that no earlier choice covers."""
+    chosen, barred = chosen.copy(), ~offered
+    for place in range(chosen.shape[1]):
+        chosen[:, place] |= ~barred[:, place]
+        barred |= covers[:, place] & chosen[:, place, None]
+    return chosen
+
+
 def _beam_search(
     points: np.ndarray,
     graph: np.ndarray,

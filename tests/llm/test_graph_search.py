@@ -1,5 +1,6 @@
 """The array steps of the graph search against versions that handle one node at a time."""
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -30,6 +31,26 @@ def signs_with_a_clump() -> np.ndarray:
     return points
 
 
+def peak_bytes(step, *arguments) -> int:
+    tracemalloc.start()
+    try:
+        step(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def plain_prune(points, node: int, candidates, shape: GraphShape) -> list[int]:
+    distances, chosen = 1 - points @ points.T, []
+    lengths = distances[node]
+    for relaxation in (1, shape.relaxation):
+        for end in sorted(set(candidates) - {-1, *chosen}, key=lambda end: lengths[end]):
+            nearer = [other for other in chosen if lengths[other] < lengths[end]]
+            if (relaxation * distances[nearer, end] > lengths[end]).all():
+                chosen.append(end)
+    return (chosen + [-1] * shape.degree)[: shape.degree]
+
+
 def plain_beam_search(points, graph, query, beam: int) -> list[int]:
     scores = points @ query
     met, expanded = set(range(min(graph_search._ENTRY_POINTS, beam, len(points)))), set()
@@ -78,3 +99,24 @@ def test_a_second_search_is_skipped_only_where_it_would_find_nothing_new(points)
     with patch.object(graph_search, "_splits_a_tie", return_value=True):
         searched_twice = graph_search._search_shard(index, shard, k=10, beam=12)
     assert graph_search._search_shard(index, shard, k=10, beam=12).equals(searched_twice)
+
+
+@pytest.mark.parametrize("shape", [GraphShape(), GraphShape(3), GraphShape(8, relaxation=2)])
+def test_pruning_takes_strict_edges_first_and_fills_up_with_relaxed_ones(shape):
+    rng = np.random.default_rng(0)
+    points = rng.normal(size=(300, 6))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    nodes = np.arange(300)
+    candidates = (nodes[:, None] + np.arange(1, 31)) % 300
+    candidates[rng.random(candidates.shape) < 0.2] = -1
+    candidates[7] = -1
+    edges = graph_search._robust_prune(points, nodes, candidates, shape)
+    assert edges.tolist() == [plain_prune(points, node, candidates[node], shape) for node in nodes]
+
+
+def test_pruning_never_holds_the_distances_of_a_whole_batch():
+    points = graph_search._on_sphere(np.random.default_rng(0).normal(size=(256, 8)))
+    nodes = np.arange(256)
+    candidates = (nodes[:, None] + np.arange(1, 129)) % 256
+    peak = peak_bytes(graph_search._robust_prune, points, nodes, candidates, GraphShape())
+    assert peak < 256 * 128 * 128 * points.itemsize
