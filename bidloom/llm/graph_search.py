nearest_embeddings: score candidates without copying their vectors

Symptom: The exact scores at the end of a search took most of its Python memory, and their cost grew steeply with wider vectors.
Evidence: For every candidate the code copied the query and the vector and kept all running sums, only to read the last one. That line took a ninth of the search in a line profile.
Fix: Add one dimension at a time into one number per candidate. The order of adding is the same, so the scores do not change.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 285 -> 210 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 7226 -> 3205 s, shuffle 5.19 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 79 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 222 -> 204 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -289,8 +289,9 @@ def _fresh_costs(
 
 
 def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
-    vectors, graph = matrix(nodes["vector"], np.float64), matrix(nodes["neighbours"], np.int32)
-    points = vectors / np.abs(vectors).max()
+    points, graph = matrix(nodes["vector"], np.float64), matrix(nodes["neighbours"], np.int32)
+    components = points.T.copy()
+    points /= np.abs(points).max()
     in_clump = nodes["in_clump"].to_numpy()
     clumps = in_clump if in_clump.any() else None
     # However many rows share a vector, only the smallest ids among them can be results.
@@ -308,8 +309,7 @@ def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
             found = np.sort(np.hstack([found, around]))
             found[:, 1:][found[:, 1:] == found[:, :-1]] = _NO_NODE
         query, node = np.nonzero(found != _NO_NODE)[0], found[found != _NO_NODE]
-        # A running sum adds in one fixed order, so equal vectors tie exactly in every shard.
-        scores = (queries[query] * vectors[node]).cumsum(axis=1)[:, -1]
+        scores = _exact_scores(components, queries, found)[found != _NO_NODE]
 
         held = holders.take(node)
         pair, ids = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
@@ -320,3 +320,15 @@ def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
         columns = [query_ids[query[pair[order]]], ids[order], scores[pair[order]]]
         hits.append(pa.table(columns, names=["query_id", "vec_id", "score"]))
     return pa.concat_tables(hits)
+
+
+def _exact_scores(components: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Each query's inner products with a row of nodes; ``components`` has a row per dimension.
+
+    The dimensions are added in one fixed order, so equal vectors tie exactly in every shard.
+    """
+    nodes = nodes.astype(np.intp)
+    scores = queries[:, :1] * components[0].take(nodes)
+    for dimension in range(1, len(components)):
+        scores += queries[:, dimension, None] * components[dimension].take(nodes)
+    return scores

@@ -120,3 +120,20 @@ def test_pruning_never_holds_the_distances_of_a_whole_batch():
     candidates = (nodes[:, None] + np.arange(1, 129)) % 256
     peak = peak_bytes(graph_search._robust_prune, points, nodes, candidates, GraphShape())
     assert peak < 256 * 128 * 128 * points.itemsize
+
+
+def test_scores_add_the_dimensions_in_order():
+    points = points_with_a_clump()[:100]
+    shard = shard_of(points)
+    index = graph_search._index_shard(shard, GraphShape())
+    hits = graph_search._search_shard(index, shard, k=5, beam=128).to_pydict()
+    products = points[hits["query_id"]] * points[hits["vec_id"]]
+    assert len(products) == 5 * len(points)
+    assert hits["score"] == products.cumsum(axis=1)[:, -1].tolist()
+
+
+def test_a_search_does_not_copy_a_vector_for_every_candidate():
+    points = np.random.default_rng(0).normal(size=(256, 128))
+    shard = shard_of(points)
+    index = graph_search._index_shard(shard, GraphShape())
+    assert peak_bytes(graph_search._search_shard, index, shard, 5, 128) < 128 * points.nbytes

@@ -60,6 +60,17 @@ def test_graph_search_on_odd_rows(spark):
         assert_rows(search_graph_index(index, table, k), expected)
 
 
+def test_graph_search_on_odd_rows_beside_a_clump_and_on_no_rows(spark):
+    clump = {100 + i: [4.0, 4 + i / 256] for i in range(8)}
+    table = embeddings(spark, [*clump.items(), *USABLE.items(), *UNUSABLE, *REPEATED])
+    index = build_graph_index(table, GraphShape(degree=3))
+    assert index.where("in_clump").count() > 0
+    usable = {**clump, **USABLE}
+    assert_rows(search_graph_index(index, table, 3), brute_force.best_matches(usable, usable, 3))
+    assert_rows(search_graph_index(index, embeddings(spark, UNUSABLE), 3), [])
+    assert_rows(search_graph_index(build_graph_index(embeddings(spark, [])), table, 3), [])
+
+
 @settings(max_examples=300)
 @given(st.lists(st.tuples(*[st.integers(-3, 3)] * 3), min_size=1, max_size=80), st.integers(1, 5))
 def test_sorted_lists_give_the_exact_top_with_ties_to_the_smaller_id(points, k):
