dedupe_bids: shuffle each record as one delimited key

Symptom: Removing repeated deliveries shuffled 180 MB for 34 MB of input.
Evidence: 1,765,328 of 1,800,000 records cross the one shuffle, at 102 bytes each. Spark gives each of the twelve short key fields a slot of eight bytes and pads every text.
Fix: Group by one delimited line of the fields and split it once afterwards. Records whose text would not survive that keep their columns. Nothing is broadcast, and the results do not change.
Effect: at 1 GB of input CPU 407 -> 450 s, shuffle 1.91 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 1695 -> 1762 s, shuffle 11.31 -> 7.54 GB, spill 7.54 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 456 -> 407 s, shuffle 1.92 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from bidloom.schema import RAW_FIELDS
 
+_SEPARATOR = "\x1f"
+_NULL = "\x00"
+
 
 def first_deliveries(
     records: DataFrame,
@@ -17,9 +21,41 @@ def first_deliveries(
 
     This is an aggregation and not a window, so each task folds its own copies before the shuffle
     and a record that was sent a billion times costs no more than any other.
+
+    Spark gives each column of a shuffled row eight bytes and pads its text, which doubles a record
+    of short values. So texts and integers are grouped as one delimited line. A filter on the result
+    does not reach the scan through that line: filter ``records`` instead.
     """
-    return (
-        records.groupBy(*fields)
+    kinds = dict(zip(fields, (f.dataType for f in records.select(*fields).schema), strict=True))
+    texts = [name for name in fields if kinds[name] == StringType()]
+    joined = [name for name in fields if kinds[name] in (StringType(), LongType())]
+    others = [name for name in fields if name not in joined]
+    firsts = (
+        records.withColumn("_unjoined", F.when(_would_break_a_line(texts), F.struct(*joined)))
+        .withColumn("_line", F.when(F.col("_unjoined").isNull(), _line_of(joined)))
+        .groupBy("_line", "_unjoined", *others)
         .agg(F.min(F.struct(*arrival)).alias("_first"), F.count("*").alias("copies"))
-        .select(*fields, "_first.*", "copies")
     )
+    restored = _with_fields(firsts, records.select(*joined).schema)
+    return restored.select(*fields, "_first.*", "copies")
+
+
+def _line_of(fields: Sequence[str]) -> Column:
+    parts = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL)) for name in fields)
+    return F.concat_ws(_SEPARATOR, *parts)
+
+
+def _would_break_a_line(texts: Sequence[str]) -> Column:
+    """Whether splitting a line would not give these texts back, byte for byte."""
+    text = F.concat_ws(" ", *texts)
+    return text.contains(_SEPARATOR) | text.contains(_NULL) | ~F.is_valid_utf8(text)
+
+
+def _with_fields(groups: DataFrame, joined: StructType) -> DataFrame:
+    """Restore the ``joined`` fields from ``_line``, or from ``_unjoined`` where there is none."""
+    restored = {}
+    for place, field in enumerate(joined):
+        unjoined, part = F.col("_unjoined"), F.col("_parts")[place]
+        value = F.when(part != _NULL, part.cast(field.dataType))
+        restored[field.name] = F.when(unjoined.isNull(), value).otherwise(unjoined[field.name])
+    return groups.withColumn("_parts", F.split("_line", _SEPARATOR)).withColumns(restored)
